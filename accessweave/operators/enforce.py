@@ -88,6 +88,28 @@ def request_status(requests: DataFrame, resolved: DataFrame, hot: DataFrame | No
     return matched.unionByName(unmatched)
 
 
+def record_decision_expr(granted: Column) -> Column:
+    """Record decision from ``status``, request fields and whether the record is granted at ``level``."""
+    in_scope = (F.col("api_version") == F.lit(4)) & (F.col("entity") == F.lit("Contact"))
+    return (
+        F.when(~in_scope | ~F.col("status").isin(CHECKED, UNKNOWN), F.lit(ABSTAIN))
+        .when((F.col("status") == F.lit(CHECKED)) & F.coalesce(granted, F.lit(False)), F.lit(ALLOW))
+        .otherwise(F.lit(DENY))
+    )
+
+
+def metadata_decision_expr(holds_view: Column) -> Column:
+    """Metadata decision: allow listings to checked principals holding any VIEW grant; never deny."""
+    allowed = (
+        (F.col("api_version") == F.lit(4))
+        & F.col("action").isin(*X.METADATA_ACTIONS)
+        & F.col("entity").isin(*X.METADATA_ENTITIES)
+        & (F.col("status") == F.lit(CHECKED))
+        & F.coalesce(holds_view, F.lit(False))
+    )
+    return F.when(allowed, F.lit(ALLOW)).otherwise(F.lit(ABSTAIN))
+
+
 def record_decision(
     requests: DataFrame, grants: DataFrame, grant_key: str = "record_id"
 ) -> DataFrame:
@@ -96,19 +118,14 @@ def record_decision(
     ``requests`` carries ``status`` and ``level``.  Checked principals are
     allowed when the record is granted at the required level; checked
     principals without that grant, unknown principals and missing record ids
-    are denied; everything else abstains.
+    are denied; everything else abstains.  Grants are unique per key, so the
+    left join never multiplies requests.
     """
     granted = grants.select(
         "principal_id", "level", F.col("contact_id").alias(grant_key), F.lit(True).alias("_granted")
     )
     joined = requests.join(granted, on=["principal_id", "level", grant_key], how="left")
-    in_scope = (F.col("api_version") == F.lit(4)) & (F.col("entity") == F.lit("Contact"))
-    decision = (
-        F.when(~in_scope | ~F.col("status").isin(CHECKED, UNKNOWN), F.lit(ABSTAIN))
-        .when((F.col("status") == F.lit(CHECKED)) & F.col("_granted").isNotNull(), F.lit(ALLOW))
-        .otherwise(F.lit(DENY))
-    )
-    return joined.withColumn("record_decision", decision).drop("_granted")
+    return joined.withColumn("record_decision", record_decision_expr(F.col("_granted"))).drop("_granted")
 
 
 def view_holders(grants: DataFrame) -> DataFrame:
@@ -120,16 +137,7 @@ def metadata_decision(requests: DataFrame, grants: DataFrame) -> DataFrame:
     """Adds ``metadata_decision``: allow field and action listings to checked VIEW holders; never deny."""
     holders = view_holders(grants).withColumn("_holds_view", F.lit(True))
     joined = requests.join(holders, on="principal_id", how="left")
-    allowed = (
-        (F.col("api_version") == F.lit(4))
-        & F.col("action").isin(*X.METADATA_ACTIONS)
-        & F.col("entity").isin(*X.METADATA_ENTITIES)
-        & (F.col("status") == F.lit(CHECKED))
-        & F.col("_holds_view").isNotNull()
-    )
-    return joined.withColumn("metadata_decision", F.when(allowed, F.lit(ALLOW)).otherwise(F.lit(ABSTAIN))).drop(
-        "_holds_view"
-    )
+    return joined.withColumn("metadata_decision", metadata_decision_expr(F.col("_holds_view"))).drop("_holds_view")
 
 
 def authorize(

@@ -212,5 +212,18 @@ def grant_counts(grants: DataFrame, principals: DataFrame, levels: tuple[str, ..
     )
 
 
+def diff_grants(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Grants present on one side only: ``added`` (only after) or ``revoked`` (only before).
+
+    One shuffle on the grant key; neither side is collected.
+    """
+    tagged = before.select(*GRANT_KEYS, F.lit(1).alias("_side")).unionByName(
+        after.select(*GRANT_KEYS, F.lit(2).alias("_side"))
+    )
+    sides = tagged.groupBy(*GRANT_KEYS).agg(F.min("_side").alias("_lo"), F.max("_side").alias("_hi"))
+    change = F.when(F.col("_lo") == F.lit(2), F.lit("added")).otherwise(F.lit("revoked"))
+    return sides.filter(F.col("_lo") == F.col("_hi")).select(*GRANT_KEYS, change.alias("change"))
+
+
 def persist(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
