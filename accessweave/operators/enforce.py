@@ -69,23 +69,19 @@ def request_status(requests: DataFrame, resolved: DataFrame, hot: DataFrame | No
     keys of ``requests``; ``hot`` (from :func:`skew.hot_keys` on
     ``principal_id``) spreads them.
     """
-    known = resolved.select("principal_id", "edit_all", F.col("status").alias("_resolved"))
-    right = known.withColumn("_has_principal", F.lit(True))
-    # A left join keeps every request; the salted path needs an inner join,
-    # so requests without a principal row are added back separately.
-    matched = skew.spread_join(requests, right, ["principal_id"], "inner", hot, F.col("request_id"))
-    unmatched = requests.join(right.select("principal_id"), on="principal_id", how="left_anti")
-    matched = matched.withColumn(
-        "status",
-        F.when(F.col("principal_id") == F.lit(0), F.lit(ANONYMOUS)).otherwise(F.col("_resolved")),
-    ).drop("_resolved", "_has_principal", "edit_all")
-    unmatched = unmatched.withColumn(
-        "status",
-        F.when(F.col("principal_id").isNull() | (F.col("principal_id") == F.lit(0)), F.lit(ANONYMOUS)).otherwise(
-            F.lit(UNKNOWN)
-        ),
-    )
-    return matched.unionByName(unmatched)
+    known = resolved.select("principal_id", F.col("status").alias("_resolved"))
+    anonymous = F.col("principal_id").isNull() | (F.col("principal_id") == F.lit(0))
+    status = F.when(anonymous, F.lit(ANONYMOUS)).otherwise(F.coalesce(F.col("_resolved"), F.lit(UNKNOWN)))
+    if hot is None:
+        # Principals hold one row per id, so this left join never multiplies requests.
+        return requests.join(known, on="principal_id", how="left").withColumn("status", status).drop("_resolved")
+    # The salted path needs an inner join, so requests without a principal
+    # row are added back separately.
+    matched = skew.spread_join(requests, known, ["principal_id"], "inner", hot, F.col("request_id"))
+    unmatched = requests.join(known.select("principal_id"), on="principal_id", how="left_anti")
+    matched = matched.withColumn("status", status).drop("_resolved")
+    unmatched = unmatched.withColumn("_resolved", F.lit(None).cast("string")).withColumn("status", status)
+    return matched.unionByName(unmatched.drop("_resolved"))
 
 
 def record_decision_expr(granted: Column) -> Column:
