@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 
 from accessweave.functions import expressions as X
 from accessweave.operators import enforce as E
+from accessweave.operators.components import connected_components
 from accessweave.operators import grants as G
 from accessweave.operators import graph as GR
 from accessweave.plans.common import DEFAULT_AS_OF, Tables, access_graph, as_date, compute_grants, rank_top
@@ -277,3 +278,18 @@ def delegator_fanout(spark: SparkSession, root: str, as_of: dt.date | str = DEFA
     t = Tables(spark, root)
     graph = access_graph(t.contacts(), t.relationships(), as_date(as_of))
     return graph.relay.groupBy("contact_id", "level").agg(F.count(F.lit(1)).cast("long").alias("n_targets"))
+
+
+def delegator_components(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Access domains: delegators linked, either way, by VIEW relay edges between them."""
+    t = Tables(spark, root)
+    graph = access_graph(t.contacts(), t.relationships(), as_date(as_of))
+    vertices = GR.delegators(t.contacts()).select(F.col("contact_id").alias("id"))
+    links = graph.relay.filter(F.col("level") == F.lit(X.VIEW)).select(
+        F.col("contact_id").alias("src"), F.col("target").alias("dst")
+    )
+    labels = connected_components(vertices, links)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
+    return labels.join(sizes, on="component", how="inner").select(
+        F.col("id").alias("contact_id"), F.col("component").alias("component_id"), "component_size"
+    )

@@ -212,3 +212,21 @@ QUALIFY rank <= 100
 """,
     transitive=True,
 )
+
+DELEGATOR_COMPONENTS_SQL = f"""WITH RECURSIVE {GRAPH_CTES},
+link AS (
+  SELECT src, dst FROM relay
+  WHERE level = 'VIEW' AND dst IN (SELECT contact_id FROM delegator) AND src <> dst
+),
+undirected AS (SELECT src, dst FROM link UNION SELECT dst, src FROM link),
+label(id, component) USING KEY (id) AS (
+  SELECT contact_id, contact_id FROM delegator
+  UNION
+  SELECT u.dst, min(l.component) FROM label l JOIN undirected u ON u.src = l.id
+  WHERE l.component < (SELECT k.component FROM recurring.label k WHERE k.id = u.dst)
+  GROUP BY u.dst
+)
+SELECT id AS contact_id, component AS component_id,
+  CAST(count(*) OVER (PARTITION BY component) AS BIGINT) AS component_size
+FROM label
+"""

@@ -77,19 +77,22 @@ def stream_authorize_requests(
     grants = compute_grants(t.contacts(), t.relationships(), t.principals(), day)
     stored = snapshots.load_grants(spark, snapshot_at, snapshots.save_grants(grants, snapshot_at))
     resolved = E.resolve_principals(t.principals(), t.contacts())
-    requests = read_stream(spark, root, "access_requests").dropDuplicates(["request_id"])
+    requests = first_deliveries_stream(read_stream(spark, root, "access_requests"))
     decided = E.authorize(requests, stored, resolved).select(*DECISION_COLUMNS)
     _run(decided.writeStream.format("parquet").option("path", sink), checkpoint)
     return spark.read.parquet(sink).select(*DECISION_COLUMNS)
 
 
-def stream_dedup_requests(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
-    """Drop redelivered requests, keeping each request's first delivery; returns the sink table."""
-    sink, checkpoint = _folders(spark, location, "stream_first_deliveries")
+def first_deliveries_stream(requests: DataFrame) -> DataFrame:
+    """Each request's earliest-received copy, emitted once, however late its other copies come.
+
+    Arbitrary state per request id (a flag) remembers what was emitted; within
+    a micro-batch the copy with the smallest ``received_ts`` wins, so the
+    choice does not depend on how a batch's rows are ordered.
+    """
 
     # Defined here so that it ships to the Python workers by value.
     def first_delivery(key, frames, state: GroupState):
-        """Emit a request's earliest-received copy the first time its id is seen; never again."""
         if state.exists:
             for _ in frames:
                 pass
@@ -104,10 +107,15 @@ def stream_dedup_requests(spark: SparkSession, root: str, location: str | None =
             yield best
 
     state_schema = T.StructType([T.StructField("emitted", T.BooleanType(), False)])
-    requests = read_stream(spark, root, "access_requests")
-    first = requests.groupBy("request_id").applyInPandasWithState(
+    return requests.groupBy("request_id").applyInPandasWithState(
         first_delivery, schemas.ACCESS_REQUESTS, state_schema, "append", GroupStateTimeout.NoTimeout
     )
+
+
+def stream_dedup_requests(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Drop redelivered requests, keeping each request's first delivery; returns the sink table."""
+    sink, checkpoint = _folders(spark, location, "stream_first_deliveries")
+    first = first_deliveries_stream(read_stream(spark, root, "access_requests"))
     _run(first.writeStream.format("parquet").option("path", sink), checkpoint)
     return spark.read.schema(schemas.ACCESS_REQUESTS).parquet(sink)
 
@@ -126,8 +134,8 @@ def stream_decision_counts_hourly(
 ) -> DataFrame:
     """Hourly counts of record decisions by event time, correct under late and repeated arrivals.
 
-    Redeliveries are dropped by streaming deduplication (state per request
-    id), so each request reaches the counts once, however late.  Each batch
+    Redeliveries are dropped by :func:`first_deliveries_stream` (state per
+    request id), so each request reaches the counts once, however late.  Each batch
     adds its counts to the stored table and records a new version.
     """
     t = Tables(spark, root)
@@ -153,7 +161,7 @@ def stream_decision_counts_hourly(
         )
         counts.write(merged.coalesce(1), batch_id)
 
-    requests = read_stream(spark, root, "access_requests").dropDuplicates(["request_id"])
+    requests = first_deliveries_stream(read_stream(spark, root, "access_requests"))
     _run(requests.writeStream.foreachBatch(add_batch), checkpoint)
     result = counts.read(HOURLY_SCHEMA)
     return result if result is not None else spark.createDataFrame([], HOURLY_SCHEMA)
