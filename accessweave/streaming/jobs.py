@@ -16,7 +16,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from accessweave.operators import enforce as E
 from accessweave.operators import grants as G
@@ -26,22 +25,44 @@ from accessweave.plans.common import DEFAULT_AS_OF, Tables, as_date, compute_gra
 from accessweave.plans.request_jobs import DECISION_COLUMNS
 from accessweave.plans.write_jobs import touched_contacts
 from accessweave.sources import schemas, snapshots
-from accessweave.streaming.state import VersionedTable
+from accessweave.sources.tables import table_path
+from accessweave.streaming.state import AppendTable, VersionedTable
 from accessweave.workspace import new_folder
 
+DECISION_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType(), True),
+        T.StructField("principal_id", T.LongType(), True),
+        T.StructField("status", T.StringType(), True),
+        T.StructField("level", T.StringType(), True),
+        T.StructField("record_decision", T.StringType(), True),
+        T.StructField("metadata_decision", T.StringType(), True),
+    ]
+)
+
 WRITE_COLUMNS = ["write_id", "entity", "op", "type_key", "is_permission_a_b", "is_permission_b_a", "changed"]
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` under ``root`` in arrival order, with its declared schema."""
-    reader = (
-        spark.readStream.format("parquet")
-        .schema(schemas.TABLES[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-    )
+    """Stream table ``name`` under ``root`` in arrival order, with its declared schema.
+
+    The table is either a folder ``<name>.parquet/`` whose files arrive over
+    time, or a single file ``<name>.parquet`` directly under ``root``.
+    """
+    reader = spark.readStream.format("parquet").schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(root)
+    folder = table_path(root, name)
+    if _is_folder(spark, folder):
+        return reader.load(folder)
+    return reader.option("pathGlobFilter", f"{name}.parquet").load(root)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -67,7 +88,11 @@ def stream_apply_write_policies(spark: SparkSession, root: str, location: str |
 
 
 def stream_authorize_requests(
-    spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, location: str | None = None
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+    location: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Decide requests as they arrive against a stored grant snapshot; redeliveries add nothing."""
     t = Tables(spark, root)
@@ -77,47 +102,59 @@ def stream_authorize_requests(
     grants = compute_grants(t.contacts(), t.relationships(), t.principals(), day)
     stored = snapshots.load_grants(spark, snapshot_at, snapshots.save_grants(grants, snapshot_at))
     resolved = E.resolve_principals(t.principals(), t.contacts())
-    requests = first_deliveries_stream(read_stream(spark, root, "access_requests"))
-    decided = E.authorize(requests, stored, resolved).select(*DECISION_COLUMNS)
-    _run(decided.writeStream.format("parquet").option("path", sink), checkpoint)
-    return spark.read.parquet(sink).select(*DECISION_COLUMNS)
+    table = AppendTable(spark, sink)
 
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        if table.applied(batch_id):
+            return
+        table.append(E.authorize(new_requests(batch), stored, resolved).select(*DECISION_COLUMNS), batch_id)
 
-def first_deliveries_stream(requests: DataFrame) -> DataFrame:
-    """Each request's earliest-received copy, emitted once, however late its other copies come.
+    arrivals = request_arrivals(read_stream(spark, root, "access_requests", max_files_per_trigger))
+    _run_updates(arrivals, decide, checkpoint)
+    return table.read(DECISION_SCHEMA)
 
-    Arbitrary state per request id (a flag) remembers what was emitted; within
-    a micro-batch the copy with the smallest ``received_ts`` wins, so the
-    choice does not depend on how a batch's rows are ordered.
-    """
 
-    # Defined here so that it ships to the Python workers by value.
-    def first_delivery(key, frames, state: GroupState):
-        if state.exists:
-            for _ in frames:
-                pass
-            return
-        best = None
-        for frame in frames:
-            row = frame.loc[[frame["received_ts"].idxmin()]]
-            if best is None or row["received_ts"].iloc[0] < best["received_ts"].iloc[0]:
-                best = row
-        state.update((True,))
-        if best is not None:
-            yield best
-
-    state_schema = T.StructType([T.StructField("emitted", T.BooleanType(), False)])
-    return requests.groupBy("request_id").applyInPandasWithState(
-        first_delivery, schemas.ACCESS_REQUESTS, state_schema, "append", GroupStateTimeout.NoTimeout
+def request_arrivals(requests: DataFrame) -> DataFrame:
+    """Per request id: its earliest-received copy so far, and when it was first and last seen.
+
+    A streaming aggregation in update mode: each micro-batch emits the ids it
+    touched.  ``current_timestamp()`` is the micro-batch time in a stream, so
+    an id whose first and last sighting are this batch is new in this batch.
+    State per id lives in the state store, not in Python.
+    """
+    cols = [c for c in requests.columns if c != "request_id"]
+    order = F.struct("received_ts", *[c for c in cols if c != "received_ts"])
+    seen = requests.withColumn("_seen", F.current_timestamp())
+    return seen.groupBy("request_id").agg(
+        F.min_by(F.struct(*cols), order).alias("_copy"),
+        F.min("_seen").alias("_first_seen"),
+        F.max("_seen").alias("_last_seen"),
     )
 
 
-def stream_dedup_requests(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+def new_requests(arrivals_batch: DataFrame) -> DataFrame:
+    """Requests of a micro-batch of :func:`request_arrivals` that were never seen before, as stored."""
+    fresh = arrivals_batch.filter(F.col("_first_seen") == F.col("_last_seen"))
+    return fresh.select("request_id", "_copy.*").select(*schemas.ACCESS_REQUESTS.names)
+
+
+def _run_updates(arrivals: DataFrame, handle, checkpoint: str) -> None:
+    _run(arrivals.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+
+
+def stream_dedup_requests(
+    spark: SparkSession, root: str, location: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Drop redelivered requests, keeping each request's first delivery; returns the sink table."""
     sink, checkpoint = _folders(spark, location, "stream_first_deliveries")
-    first = first_deliveries_stream(read_stream(spark, root, "access_requests"))
-    _run(first.writeStream.format("parquet").option("path", sink), checkpoint)
-    return spark.read.schema(schemas.ACCESS_REQUESTS).parquet(sink)
+    table = AppendTable(spark, sink)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        table.append(new_requests(batch), batch_id)
+
+    arrivals = request_arrivals(read_stream(spark, root, "access_requests", max_files_per_trigger))
+    _run_updates(arrivals, emit, checkpoint)
+    return table.read(schemas.ACCESS_REQUESTS)
 
 
 HOURLY_SCHEMA = T.StructType(
@@ -130,12 +167,16 @@ HOURLY_SCHEMA = T.StructType(
 
 
 def stream_decision_counts_hourly(
-    spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, location: str | None = None
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+    location: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Hourly counts of record decisions by event time, correct under late and repeated arrivals.
 
-    Redeliveries are dropped by :func:`first_deliveries_stream` (state per
-    request id), so each request reaches the counts once, however late.  Each batch
+    Redeliveries are dropped by :func:`request_arrivals` (state per request
+    id), so each request reaches the counts once, however late.  Each batch
     adds its counts to the stored table and records a new version.
     """
     t = Tables(spark, root)
@@ -150,7 +191,7 @@ def stream_decision_counts_hourly(
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         if counts.applied(batch_id):
             return
-        decided = E.authorize(batch, stored, resolved)
+        decided = E.authorize(new_requests(batch), stored, resolved)
         fresh = decided.groupBy(F.window("ts", "1 hour").start.alias("window_start"), "record_decision").agg(
             F.count(F.lit(1)).cast("long").alias("n_requests")
         )
@@ -161,8 +202,8 @@ def stream_decision_counts_hourly(
         )
         counts.write(merged.coalesce(1), batch_id)
 
-    requests = first_deliveries_stream(read_stream(spark, root, "access_requests"))
-    _run(requests.writeStream.foreachBatch(add_batch), checkpoint)
+    arrivals = request_arrivals(read_stream(spark, root, "access_requests", max_files_per_trigger))
+    _run_updates(arrivals, add_batch, checkpoint)
     result = counts.read(HOURLY_SCHEMA)
     return result if result is not None else spark.createDataFrame([], HOURLY_SCHEMA)
 
@@ -235,7 +276,9 @@ def _start_state(spark: SparkSession, t: Tables, state: _RelationshipState, base
         state.alerts.write(spark.createDataFrame([], ALERT_SCHEMA), -1)
 
 
-def stream_merge_relationship_writes(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+def stream_merge_relationship_writes(
+    spark: SparkSession, root: str, location: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Upsert arriving relationship writes into the stored relationship table; returns that table."""
     t = Tables(spark, root)
     sink, checkpoint = _folders(spark, location, "stream_merged_relationships")
@@ -247,12 +290,13 @@ def stream_merge_relationship_writes(spark: SparkSession, root: str, location: s
     def fold(batch: DataFrame, batch_id: int) -> None:
         _fold_writes(spark, t, state, policies, base, batch, batch_id)
 
-    _run(read_stream(spark, root, "relationship_writes").writeStream.foreachBatch(fold), checkpoint)
+    writes = read_stream(spark, root, "relationship_writes", max_files_per_trigger)
+    _run(writes.writeStream.foreachBatch(fold), checkpoint)
     return state.relationships.read(schemas.RELATIONSHIPS).select(*M.RELATIONSHIP_COLUMNS)
 
 
 def _refresh(
-    spark: SparkSession, root: str, as_of: dt.date, location: str | None
+    spark: SparkSession, root: str, as_of: dt.date, location: str | None, max_files_per_trigger: int | None = None
 ) -> _RelationshipState:
     t = Tables(spark, root)
     sink, checkpoint = _folders(spark, location, "stream_live_grants")
@@ -281,12 +325,17 @@ def _refresh(
         new_alerts = revoked.select(*G.GRANT_KEYS, F.lit(batch_id).cast("long").alias("batch_id"))
         state.alerts.write(alerts_before.unionByName(new_alerts), batch_id)
 
-    _run(read_stream(spark, root, "relationship_writes").writeStream.foreachBatch(fold), checkpoint)
+    writes = read_stream(spark, root, "relationship_writes", max_files_per_trigger)
+    _run(writes.writeStream.foreachBatch(fold), checkpoint)
     return state
 
 
 def stream_grant_refresh(
-    spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, location: str | None = None
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+    location: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep a live grant table current as relationship writes arrive; returns the live table.
 
@@ -294,7 +343,7 @@ def stream_grant_refresh(
     those whose own relationships changed and those holding a contact whose
     relationships changed.
     """
-    state = _refresh(spark, root, as_date(as_of), location)
+    state = _refresh(spark, root, as_date(as_of), location, max_files_per_trigger)
     return state.grants.read(schemas.GRANTS).select(*G.GRANT_KEYS)
 
 
