@@ -4,7 +4,7 @@ Min-label propagation, semi-naively: every vertex starts with its own id as
 label, and each round only vertices whose label dropped in the round before
 send it to their neighbours.  The loop stops when no label changes, so the
 number of rounds is bounded by the graph's diameter, not its size.  Labels
-are checkpointed each round to cut lineage.
+are written to the shared checkpoint folder each round to cut lineage.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accessweave.workspace import checkpoint_root
+from accessweave.workspace import materialize
 
 
 class ComponentsDidNotConverge(RuntimeError):
@@ -25,7 +25,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     ``vertices`` has column ``id``; ``edges`` has ``src`` and ``dst`` (direction
     ignored).  Edges touching a vertex not in ``vertices`` are ignored.
     """
-    checkpoint_root(vertices.sparkSession)
     ids = vertices.select("id").distinct()
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     adjacency = (
@@ -33,9 +32,9 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         .join(ids.withColumnRenamed("id", "src"), on="src", how="left_semi")
         .join(ids.withColumnRenamed("id", "dst"), on="dst", how="left_semi")
         .distinct()
-        .checkpoint(eager=True)
     )
-    labels = ids.select("id", F.col("id").alias("component")).checkpoint(eager=True)
+    adjacency = materialize(adjacency, "component-edges")
+    labels = materialize(ids.select("id", F.col("id").alias("component")), "component-labels")
     frontier = labels
     rounds = 0
     while True:
@@ -48,17 +47,18 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             .groupBy(F.col("dst").alias("id"))
             .agg(F.min("component").alias("_offer"))
         )
-        improved = (
+        improved = materialize(
             labels.join(offers, on="id", how="inner")
             .filter(F.col("_offer") < F.col("component"))
-            .select("id", F.col("_offer").alias("component"))
-            .checkpoint(eager=True)
+            .select("id", F.col("_offer").alias("component")),
+            "component-changes",
         )
         if improved.isEmpty():
             return labels
-        labels = (
-            labels.join(improved.withColumnRenamed("component", "_new"), on="id", how="left")
-            .select("id", F.coalesce(F.col("_new"), F.col("component")).alias("component"))
-            .checkpoint(eager=True)
+        labels = materialize(
+            labels.join(improved.withColumnRenamed("component", "_new"), on="id", how="left").select(
+                "id", F.coalesce(F.col("_new"), F.col("component")).alias("component")
+            ),
+            "component-labels",
         )
         frontier = improved

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from accessweave.functions import expressions as X
 from accessweave.operators import skew
 from accessweave.operators.graph import AccessGraph
-from accessweave.workspace import checkpoint_root
+from accessweave.workspace import materialize
 
 GRANT_KEYS = ["principal_id", "level", "contact_id"]
 
@@ -95,9 +95,8 @@ def effective_grants(graph: AccessGraph, principals: DataFrame) -> DataFrame:
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize to the shared checkpoint folder, cutting lineage (survives lost executors)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write to the shared checkpoint folder and read back, cutting lineage (survives lost executors)."""
+    return materialize(df, "grant-round")
 
 
 def closure(
@@ -112,7 +111,7 @@ def closure(
     Each round joins only the rows added in the round before (the frontier),
     removes rows already known and stops when nothing is new.  Cycles end
     because a row is never added twice.  Every round's new rows are
-    checkpointed, so the plan never grows with depth.  If ``max_rounds`` is
+    written to the shared checkpoint folder, so the plan never grows with depth.  If ``max_rounds`` is
     given and reached before convergence, :class:`RoundLimitReached` is raised;
     the result is never truncated.
 

@@ -133,7 +133,7 @@ def build_access_graph(
     """Edges of ``as_of`` and their deduplicated relay edges, persisted for repeated use."""
     extra = ("relationship_id",) if with_relationship_id else ()
     edges = directed_edges(relationships, as_of, levels, extra)
-    edges_hot = skew.hot_keys(edges, ["src"], min_rows=min_hot_rows) if salted else None
+    edges_hot = skew.resolve_hot(skew.hot_keys(edges, ["src"], min_rows=min_hot_rows)) if salted else None
     relay = relay_edges(edges, contacts, edges_hot).select(
         F.col("src").alias("contact_id"), "level", F.col("dst").alias("target"), *extra
     )
@@ -143,5 +143,7 @@ def build_access_graph(
     else:
         relay = relay.distinct()
     relay = relay.persist(StorageLevel.MEMORY_AND_DISK)
-    relay_hot = skew.hot_keys(relay, ["contact_id", "level"], min_rows=min_hot_rows) if salted else None
+    relay_hot = (
+        skew.resolve_hot(skew.hot_keys(relay, ["contact_id", "level"], min_rows=min_hot_rows)) if salted else None
+    )
     return AccessGraph(edges, relay, edges_hot, relay_hot, contacts)

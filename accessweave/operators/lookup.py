@@ -33,7 +33,10 @@ def lookup_endpoint(
         *[F.col(src).alias(dst) for src, dst in columns.items()],
         F.lit(True).alias(found),
     )
-    hot = skew.hot_keys(rows, [endpoint], min_rows=min_hot_rows).select(endpoint)
+    hot = skew.resolve_hot(skew.hot_keys(rows, [endpoint], min_rows=min_hot_rows))
+    if hot is None:
+        return rows.join(right, on=endpoint, how="left")
+    hot = hot.select(endpoint)
     hot_rows = rows.join(F.broadcast(hot), on=endpoint, how="left_semi")
     cold_rows = rows.join(F.broadcast(hot), on=endpoint, how="left_anti")
     hot_contacts = right.join(F.broadcast(hot), on=endpoint, how="left_semi")

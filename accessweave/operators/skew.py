@@ -44,6 +44,19 @@ def hot_keys(
     return heaviest.select(*keys, n_salt.alias(N_SALT))
 
 
+def resolve_hot(hot: DataFrame) -> DataFrame | None:
+    """Evaluate a hot-key table once; None when no key is hot.
+
+    The table has at most ``max_keys`` rows by construction, so bringing it to
+    the driver and back as a local relation is bounded, and later joins
+    broadcast it without recomputing the count each time.
+    """
+    rows = hot.collect()
+    if not rows:
+        return None
+    return hot.sparkSession.createDataFrame(rows, hot.schema)
+
+
 def _with_n_salt(df: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
     # ``hot`` has at most max_keys rows by construction, so broadcasting it is safe.
     return df.join(F.broadcast(hot), on=keys, how="left").withColumn(

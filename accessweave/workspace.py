@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT_CONF = "spark.accessweave.outputDir"
 
@@ -41,3 +41,16 @@ def output_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder for one run of a job."""
     return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the checkpoint folder and read it back.
+
+    This cuts lineage like a reliable checkpoint but runs a single job, and
+    the read-back carries file statistics for adaptive planning.  A lost
+    executor cannot lose the data: it lives in shared storage.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/accessweave-materialized/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
