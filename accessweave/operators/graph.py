@@ -146,4 +146,10 @@ def build_access_graph(
     relay_hot = (
         skew.resolve_hot(skew.hot_keys(relay, ["contact_id", "level"], min_rows=min_hot_rows)) if salted else None
     )
+    if relay_hot is None:
+        # No hub to spread: keep the relay edges hash-partitioned on the join
+        # key, so every inheritance round shuffles only its (small) frontier.
+        clustered = relay.repartition("contact_id", "level").persist(StorageLevel.MEMORY_AND_DISK)
+        relay.unpersist()
+        relay = clustered
     return AccessGraph(edges, relay, edges_hot, relay_hot, contacts)
