@@ -106,10 +106,10 @@ def metadata_decision_expr(holds_view: Column) -> Column:
     return F.when(allowed, F.lit(ALLOW)).otherwise(F.lit(ABSTAIN))
 
 
-def record_decision(
+def authorize_records(
     requests: DataFrame, grants: DataFrame, grant_key: str = "record_id"
 ) -> DataFrame:
-    """Adds ``record_decision`` for version 4 requests on Contact records.
+    """Adds ``record_decision`` (allow, deny or abstain) for version 4 requests on Contact records.
 
     ``requests`` carries ``status`` and ``level``.  Checked principals are
     allowed when the record is granted at the required level; checked
@@ -129,7 +129,7 @@ def view_holders(grants: DataFrame) -> DataFrame:
     return grants.filter(F.col("level") == F.lit(X.VIEW)).select("principal_id").distinct()
 
 
-def metadata_decision(requests: DataFrame, grants: DataFrame) -> DataFrame:
+def authorize_metadata(requests: DataFrame, grants: DataFrame) -> DataFrame:
     """Adds ``metadata_decision``: allow field and action listings to checked VIEW holders; never deny."""
     holders = view_holders(grants).withColumn("_holds_view", F.lit(True))
     joined = requests.join(holders, on="principal_id", how="left")
@@ -146,7 +146,7 @@ def authorize(
     """Record and metadata decisions for deduplicated requests."""
     with_status = request_status(requests, resolved, hot)
     leveled = required_level(with_status, edit_actions)
-    return metadata_decision(record_decision(leveled, grants), grants)
+    return authorize_metadata(authorize_records(leveled, grants), grants)
 
 
 def permitted_rows(
