@@ -80,7 +80,12 @@ def authorize_requests_point_in_time(spark: SparkSession, root: str) -> DataFram
         .distinct()
         .withColumn("_granted", F.lit(True))
     )
-    view_islands = TM.merged_intervals(dated.filter(F.col("level") == F.lit(X.VIEW)), ["principal_id"])
+    # A principal holds some VIEW grant on a day exactly when one of its own
+    # VIEW edges is active that day: inherited grants need a direct one first.
+    own_view = TM.dated_direct_edges(t.relationships(), seeds, span["lo"], span["hi"]).filter(
+        F.col("level") == F.lit(X.VIEW)
+    )
+    view_islands = TM.merged_intervals(own_view, ["principal_id"])
     holder_days = (
         decided.select("principal_id", "_day")
         .distinct()
