@@ -6,6 +6,8 @@ small tables and compare with the Spark jobs; they are never used to compute
 results.  The evaluation date is 2026-06-30 throughout.
 """
 
+import re
+
 AS_OF = "DATE '2026-06-30'"
 
 # Shared building blocks: active rows, directed edges per level, delegators,
@@ -230,3 +232,13 @@ SELECT id AS contact_id, component AS component_id,
   CAST(count(*) OVER (PARTITION BY component) AS BIGINT) AS component_size
 FROM label
 """
+
+_GRAPH_CTE_NAMES = ("active", "halves", "edges", "delegator", "relay", "eligible", "direct", "inherited", "effective")
+
+
+def graph_ctes_over(source: str, suffix: str) -> str:
+    """The graph CTEs computed over table ``source``, with every CTE name ending in ``suffix``."""
+    text = GRAPH_CTES.replace("SELECT * FROM relationships", f"SELECT * FROM {source}", 1)
+    for name in _GRAPH_CTE_NAMES:
+        text = re.sub(rf"\b{name}\b", f"{name}{suffix}", text)
+    return text

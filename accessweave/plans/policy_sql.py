@@ -4,7 +4,7 @@ Used only by the tests.  Policies come from ``POLICY_CTES``: raw attributes
 of the access-policy field group, parsed to integers and pivoted per type.
 """
 
-from accessweave.plans.grant_sql import GRAPH_CTES
+from accessweave.plans.grant_sql import GRAPH_CTES, graph_ctes_over
 
 POLICY_CTES = """
 policy_field AS (
@@ -175,3 +175,12 @@ FROM (
 )
 WHERE rk = 1
 """
+
+BACKFILL_ACCESS_IMPACT_SQL = f"""
+WITH {POLICY_CTES},
+{graph_ctes_over("relationships", "_before")},
+{graph_ctes_over("backfilled", "_after")}
+SELECT *, 'added' AS change FROM (SELECT * FROM effective_after EXCEPT SELECT * FROM effective_before)
+UNION ALL
+SELECT *, 'revoked' AS change FROM (SELECT * FROM effective_before EXCEPT SELECT * FROM effective_after)
+"""
