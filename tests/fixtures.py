@@ -1,4 +1,4 @@
-"""Small hand-worked inputs: a graph with every access rule in it, requests and policies."""
+"""Small hand-worked inputs, made up for the tests: a graph with every access rule in it, requests and policies."""
 
 import datetime as dt
 
