@@ -154,19 +154,20 @@ def permitted_rows(
     grants: DataFrame,
     level: str,
     key: str = "contact_id",
-    min_hot_rows: int = skew.DEFAULT_MIN_HOT_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Row-level filter: for each principal, the rows whose ``key`` it is granted at ``level``.
 
     No grants means no rows.  Returns ``principal_id`` plus the row's columns.
     Unrestricted (bypass) principals are not listed; they see the table as is.
-    A contact granted to very many principals (a hub) is spread over salt
-    buckets so its rows do not land in one task.
+    ``hot`` (keys with their salt counts, see :func:`skew.hot_keys`) spreads
+    contacts granted to very many principals over salt buckets; without it the
+    join relies on adaptive execution to split skewed partitions, which avoids
+    computing the grants twice just to find their hubs.
     """
     granted = grants.filter(F.col("level") == F.lit(level)).select(
         "principal_id", F.col("contact_id").alias(key)
     )
-    hot = skew.resolve_hot(skew.hot_keys(granted, [key], min_rows=min_hot_rows))
     return skew.spread_join(granted, rows, [key], "inner", hot, F.col("principal_id"))
 
 

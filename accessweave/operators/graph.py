@@ -133,6 +133,8 @@ def build_access_graph(
     """Edges of ``as_of`` and their deduplicated relay edges, persisted for repeated use."""
     extra = ("relationship_id",) if with_relationship_id else ()
     edges = directed_edges(relationships, as_of, levels, extra)
+    # Each relationship row yields at most two directions times two levels.
+    salted = salted and skew.may_have_hot_keys(relationships, min_hot_rows, rows_per_input=4)
     edges_hot = skew.resolve_hot(skew.hot_keys(edges, ["src"], min_rows=min_hot_rows)) if salted else None
     relay = relay_edges(edges, contacts, edges_hot).select(
         F.col("src").alias("contact_id"), "level", F.col("dst").alias("target"), *extra

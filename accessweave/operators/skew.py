@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 N_SALT = "_n_salt"
 
-# A key is hot when it holds at least this many rows of the skewed side.
-DEFAULT_MIN_HOT_ROWS = 200_000
+# A key is hot when it holds at least this many rows of the skewed side: about
+# what one task handles comfortably (tens of MB of join rows).
+DEFAULT_MIN_HOT_ROWS = 1_000_000
 # Upper bound on the number of hot keys; this bounds the broadcast table.
 DEFAULT_MAX_HOT_KEYS = 2_000
 # Upper bound on the buckets one hot key is spread over.
@@ -44,6 +45,15 @@ def hot_keys(
     return heaviest.select(*keys, n_salt.alias(N_SALT))
 
 
+def may_have_hot_keys(df: DataFrame, min_rows: int, rows_per_input: int = 1) -> bool:
+    """False when ``df`` is too small for any key to reach ``min_rows``.
+
+    ``df`` is typically a scan (whose count comes from file metadata) and
+    ``rows_per_input`` bounds how many rows each input row becomes downstream.
+    """
+    return df.count() * rows_per_input >= min_rows
+
+
 def resolve_hot(hot: DataFrame) -> DataFrame | None:
     """Evaluate a hot-key table once; None when no key is hot.
 
