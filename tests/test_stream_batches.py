@@ -7,6 +7,7 @@ import time
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from oracle import normalize, spark_rows
 
 from accessweave.operators import enforce as E
@@ -47,6 +48,16 @@ def test_request_streams_over_several_batches(spark, small_tables):
     assert normalize(spark_rows(decided)) == normalize(spark_rows(request_jobs.authorize_requests(spark, root)))
 
 
+def test_hourly_counts_over_several_batches(spark, small_tables):
+    root = staged(small_tables)
+    counts = S.stream_decision_counts_hourly(spark, root, max_files_per_trigger=1)
+    decided = request_jobs.decide(Tables(spark, root), request_jobs.DEFAULT_AS_OF)
+    want = decided.groupBy(F.window("ts", "1 hour").start.alias("window_start"), "record_decision").agg(
+        F.count(F.lit(1)).cast("long").alias("n_requests")
+    )
+    assert normalize(spark_rows(counts)) == normalize(spark_rows(want))
+
+
 def test_write_streams_over_several_batches(spark, small_tables):
     root = staged(small_tables)
     merged = S.stream_merge_relationship_writes(spark, root, max_files_per_trigger=1)
