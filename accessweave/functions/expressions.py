@@ -91,7 +91,3 @@ def required_level(action: Column, edit_actions: tuple[str, ...] = EDIT_ACTIONS)
 def differs(a: Column, b: Column) -> Column:
     """NULL-safe inequality."""
     return ~a.eqNullSafe(b)
-
-
-def levels_frame_expr() -> Column:
-    return F.array(*[F.lit(level) for level in LEVELS])

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from accessweave.functions import expressions as X
 from accessweave.operators import skew
-from accessweave.operators.grants import GRANT_KEYS
 
 ANONYMOUS = "anonymous"
 BYPASS = "bypass"
@@ -204,7 +203,3 @@ def own_record_or_granted(
 ) -> DataFrame:
     """Each principal's own row (``key`` equal to its id) plus every row granted to it at ``level``."""
     return permitted_rows_or(rows, grants, principals, level, F.col(key) == F.col("principal_id"), key)
-
-
-def grant_keys_only(grants: DataFrame) -> DataFrame:
-    return grants.select(*GRANT_KEYS)

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -222,7 +221,3 @@ def diff_grants(before: DataFrame, after: DataFrame) -> DataFrame:
     sides = tagged.groupBy(*GRANT_KEYS).agg(F.min("_side").alias("_lo"), F.max("_side").alias("_hi"))
     change = F.when(F.col("_lo") == F.lit(2), F.lit("added")).otherwise(F.lit("revoked"))
     return sides.filter(F.col("_lo") == F.col("_hi")).select(*GRANT_KEYS, change.alias("change"))
-
-
-def persist(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from accessweave.functions import expressions as X
 from accessweave.operators import grants as G
 from accessweave.operators import policies as P
 from accessweave.operators.graph import AccessGraph, build_access_graph
@@ -83,10 +82,6 @@ def compute_grants(
     return G.effective_grants(graph, seeds)
 
 
-def grants_of(tables: Tables, as_of: dt.date, transitive: bool = False) -> DataFrame:
-    return compute_grants(tables.contacts(), tables.relationships(), tables.principals(), as_of, transitive)
-
-
 def rank_top(df: DataFrame, value: str, tie: str, k: int) -> DataFrame:
     """The ``k`` rows with the largest ``value``, ties to the smaller ``tie``, ranked 1..k.
 
@@ -98,4 +93,3 @@ def rank_top(df: DataFrame, value: str, tie: str, k: int) -> DataFrame:
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "*")
 
 
-LEVELS = X.LEVELS
