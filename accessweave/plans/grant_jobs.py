@@ -104,6 +104,13 @@ def grant_counts(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_
     return G.grant_counts(grants, G.eligible_principals(t.principals()))
 
 
+def transitive_grant_counts(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Size of each principal's set per level with second-degree inheritance on, zeros included."""
+    t = Tables(spark, root)
+    grants = _grants(t, as_date(as_of), transitive=True)
+    return G.grant_counts(grants, G.eligible_principals(t.principals()))
+
+
 def second_degree_gain(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Effective and transitive set sizes per principal and level, and the difference."""
     t = Tables(spark, root)

@@ -114,6 +114,16 @@ GROUP BY p.principal_id, l.level
 """
 )
 
+TRANSITIVE_GRANT_COUNTS_SQL = with_graph(
+    """
+SELECT p.principal_id, l.level, CAST(count(g.contact_id) AS BIGINT) AS n_contacts
+FROM eligible p CROSS JOIN (VALUES ('VIEW'), ('EDIT')) AS l(level)
+LEFT JOIN hops g ON g.principal_id = p.principal_id AND g.level = l.level
+GROUP BY p.principal_id, l.level
+""",
+    transitive=True,
+)
+
 PENDING_DELEGATORS_SQL = with_graph(
     """
 SELECT s.principal_id, s.level, CAST(count(DISTINCT r.dst) AS BIGINT) AS n_pending
