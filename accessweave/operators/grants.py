@@ -26,6 +26,13 @@ from accessweave.workspace import materialize
 
 GRANT_KEYS = ["principal_id", "level", "contact_id"]
 
+# When the known grants reach LARGE_KNOWN_ROWS and the frontier has at most
+# SMALL_FRONTIER_ROWS rows, the frontier's principals (at most that many ids)
+# are broadcast to pre-filter the known grants before the round's anti-join,
+# so late rounds do not shuffle every known grant again.
+LARGE_KNOWN_ROWS = 20_000_000
+SMALL_FRONTIER_ROWS = 1_000_000
+
 
 class RoundLimitReached(RuntimeError):
     """The transitive closure had not converged within the allowed rounds."""
@@ -109,10 +116,10 @@ def closure(
 
     Each round joins only the rows added in the round before (the frontier),
     removes rows already known and stops when nothing is new.  Cycles end
-    because a row is never added twice.  Every round's new rows are
-    written to the shared checkpoint folder, so the plan never grows with depth.  If ``max_rounds`` is
-    given and reached before convergence, :class:`RoundLimitReached` is raised;
-    the result is never truncated.
+    because a row is never added twice.  Every round's new rows are written
+    to the shared checkpoint folder, so the plan never grows with depth.  If
+    ``max_rounds`` is given and reached before convergence,
+    :class:`RoundLimitReached` is raised; the result is never truncated.
 
     ``dedupe`` reduces candidate rows to one per grant (default: distinct
     grants), and ``on_round`` decorates the new rows of round ``n`` (direct
@@ -122,9 +129,10 @@ def closure(
     decorate = on_round or (lambda df, n: df)
     first = _checkpoint(decorate(dedupe(direct), 1))
     rounds = [first]
-    frontier = first
+    frontier, frontier_rows = first, first.count()
+    known_rows = frontier_rows
     n = 1
-    while True:
+    while frontier_rows > 0:
         n += 1
         if max_rounds is not None and n > max_rounds:
             raise RoundLimitReached(f"transitive grants did not converge within {max_rounds} rounds")
@@ -132,12 +140,16 @@ def closure(
         known = rounds[0].select(*GRANT_KEYS)
         for r in rounds[1:]:
             known = known.unionByName(r.select(*GRANT_KEYS))
-        new = candidates.join(known, on=GRANT_KEYS, how="left_anti")
-        new = _checkpoint(decorate(new, n))
-        if new.isEmpty():
-            break
-        rounds.append(new)
-        frontier = new
+        if known_rows >= LARGE_KNOWN_ROWS and frontier_rows <= SMALL_FRONTIER_ROWS:
+            # Only grants of principals still spreading can collide.
+            spreading = frontier.select("principal_id").distinct()
+            known = known.join(F.broadcast(spreading), on="principal_id", how="left_semi")
+        new = _checkpoint(decorate(candidates.join(known, on=GRANT_KEYS, how="left_anti"), n))
+        # Counting a written table reads file footers only.
+        frontier, frontier_rows = new, new.count()
+        known_rows += frontier_rows
+        if frontier_rows:
+            rounds.append(new)
     result = rounds[0]
     for r in rounds[1:]:
         result = result.unionByName(r)

@@ -86,3 +86,13 @@ def test_duplicate_rows_change_nothing(spark):
     g2 = build_access_graph(fx.contacts(spark), fx.relationships(spark, doubled), fx.AS_OF)
     seeds = G.eligible_principals(fx.principals(spark))
     assert as_sets(G.transitive_grants(g1, seeds)) == as_sets(G.transitive_grants(g2, seeds))
+
+
+def test_frontier_filter_keeps_the_closure_exact(spark, monkeypatch):
+    monkeypatch.setattr(G, "LARGE_KNOWN_ROWS", 0)
+    g = graph(spark)
+    seeds = G.eligible_principals(fx.principals(spark))
+    transitive = as_sets(G.transitive_grants(g, seeds))
+    assert transitive[(1, "VIEW")] == {1, 2, 3, 4, 5, 7, 9, 99}
+    assert transitive[(1, "EDIT")] == {2, 3, 7, 99}
+    assert transitive[(10, "EDIT")] == {1}
