@@ -21,11 +21,13 @@ def lookup_endpoint(
     contacts: DataFrame,
     endpoint: str,
     columns: dict[str, str],
-    min_hot_rows: int = skew.DEFAULT_MIN_HOT_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join ``contacts`` on ``rows[endpoint] == contact_id``, adding ``columns`` (source -> new name).
 
-    A ``_found_<endpoint>`` flag tells whether the contact exists.
+    A ``_found_<endpoint>`` flag tells whether the contact exists.  ``hot``
+    lists hub endpoints (for example :func:`skew.hot_keys_of_scan` on the
+    relationship table); without it this is a plain left join.
     """
     found = f"_found_{endpoint}"
     right = contacts.select(
@@ -33,7 +35,6 @@ def lookup_endpoint(
         *[F.col(src).alias(dst) for src, dst in columns.items()],
         F.lit(True).alias(found),
     )
-    hot = skew.resolve_hot(skew.hot_keys(rows, [endpoint], min_rows=min_hot_rows))
     if hot is None:
         return rows.join(right, on=endpoint, how="left")
     hot = hot.select(endpoint)

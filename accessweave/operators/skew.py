@@ -67,6 +67,20 @@ def resolve_hot(hot: DataFrame) -> DataFrame | None:
     return hot.sparkSession.createDataFrame(rows, hot.schema)
 
 
+def hot_keys_of_scan(
+    scan: DataFrame, keys: list[str], min_rows: int = DEFAULT_MIN_HOT_ROWS, rows_per_input: int = 1
+) -> DataFrame | None:
+    """Hot keys found on a table scan, or None when the table is too small to have any.
+
+    Counting on the raw scan (before deduplication or filters) over-counts,
+    so it finds every hot key of anything derived from it; salting a key that
+    turns out lukewarm only costs a few copied rows.
+    """
+    if not may_have_hot_keys(scan, min_rows, rows_per_input):
+        return None
+    return resolve_hot(hot_keys(scan, keys, min_rows=min_rows))
+
+
 def _with_n_salt(df: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
     # ``hot`` has at most max_keys rows by construction, so broadcasting it is safe.
     return df.join(F.broadcast(hot), on=keys, how="left").withColumn(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accessweave.functions import expressions as X
+from accessweave.operators import skew
 from accessweave.operators.lookup import lookup_endpoint
 from accessweave.plans.common import DEFAULT_AS_OF, Tables, as_date
 
@@ -24,6 +25,15 @@ def _distinct(t: Tables, *columns: str) -> DataFrame:
     return t.read("relationships").select("relationship_id", *columns).dropDuplicates(["relationship_id"])
 
 
+def _endpoint_hubs(t: Tables) -> tuple[DataFrame | None, DataFrame | None]:
+    """Hub contacts on either end of the stored relationships, found on the raw scan."""
+    raw = t.read("relationships")
+    return (
+        skew.hot_keys_of_scan(raw.select("contact_id_a"), ["contact_id_a"]),
+        skew.hot_keys_of_scan(raw.select("contact_id_b"), ["contact_id_b"]),
+    )
+
+
 def invalid_relationship_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every relationship breaking a rule, with the sorted names of all rules it breaks."""
     t = Tables(spark, root)
@@ -62,7 +72,8 @@ def dangling_relationship_endpoints(spark: SparkSession, root: str) -> DataFrame
     t = Tables(spark, root)
     rels = _distinct(t, "contact_id_a", "contact_id_b", "is_active")
     ids = t.contacts().select("contact_id")
-    both = lookup_endpoint(lookup_endpoint(rels, ids, "contact_id_a", {}), ids, "contact_id_b", {})
+    hot_a, hot_b = _endpoint_hubs(t)
+    both = lookup_endpoint(lookup_endpoint(rels, ids, "contact_id_a", {}, hot_a), ids, "contact_id_b", {}, hot_b)
     miss_a = F.col("_found_contact_id_a").isNull()
     miss_b = F.col("_found_contact_id_b").isNull()
     missing = F.when(miss_a & miss_b, F.lit("both")).when(miss_a, F.lit("a")).when(miss_b, F.lit("b"))
@@ -88,8 +99,9 @@ def relationship_type_mismatch(spark: SparkSession, root: str) -> DataFrame:
     types = t.read("relationship_types").select("relationship_type_id", "contact_type_a", "contact_type_b")
     typed = rels.join(types, on="relationship_type_id", how="inner")
     contacts = t.contacts()
-    looked = lookup_endpoint(typed, contacts, "contact_id_a", {"contact_type": "_type_a"})
-    looked = lookup_endpoint(looked, contacts, "contact_id_b", {"contact_type": "_type_b"})
+    hot_a, hot_b = _endpoint_hubs(t)
+    looked = lookup_endpoint(typed, contacts, "contact_id_a", {"contact_type": "_type_a"}, hot_a)
+    looked = lookup_endpoint(looked, contacts, "contact_id_b", {"contact_type": "_type_b"}, hot_b)
 
     def mismatch(side: str):
         expected = F.col(f"contact_type_{side}")

@@ -48,7 +48,7 @@ def decide(t: Tables, as_of: dt.date) -> DataFrame:
     requests = E.first_deliveries(t.requests())
     grants = request_grants(t, requests, as_of)
     resolved = E.resolve_principals(t.principals(), t.contacts())
-    hot = skew.resolve_hot(skew.hot_keys(requests, ["principal_id"]))
+    hot = skew.hot_keys_of_scan(t.requests().select("principal_id"), ["principal_id"])
     return E.authorize(requests, grants, resolved, hot=hot)
 
 
