@@ -40,3 +40,13 @@ def test_backfill_is_idempotent(spark, small_tables):
     once = P.backfill_policies(t.read("relationships"), policies).drop("changed")
     again = P.backfill_policies(once, policies)
     assert again.filter(F.col("changed")).count() == 0
+
+
+def test_repeated_principal_fails(spark):
+    import pytest
+
+    # Made-up principals table with one id twice.
+    principals = spark.createDataFrame([(1, False), (1, True), (2, None)], "principal_id long, edit_all boolean")
+    with pytest.raises(ValueError, match="repeats"):
+        G.assert_unique(principals, ["principal_id"], "principals")
+    G.assert_unique(principals.filter("principal_id = 2"), ["principal_id"], "principals")
