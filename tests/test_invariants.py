@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from accessweave.operators import grants as G
@@ -43,8 +45,6 @@ def test_backfill_is_idempotent(spark, small_tables):
 
 
 def test_repeated_principal_fails(spark):
-    import pytest
-
     # Made-up principals table with one id twice.
     principals = spark.createDataFrame([(1, False), (1, True), (2, None)], "principal_id long, edit_all boolean")
     with pytest.raises(ValueError, match="repeats"):
