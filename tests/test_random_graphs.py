@@ -32,6 +32,34 @@ def levels(code):
     return {1: {"VIEW", "EDIT"}, 2: {"VIEW"}}.get(code, set())
 
 
+def distances(types, deleted, rows):
+    """Breadth-first hop counts of every transitive grant."""
+    exists = set(range(1, N + 1))
+    delegator = {i for i in exists if types[i - 1] in ("Organization", "Household") and not deleted[i - 1]}
+    edges, relay = set(), set()
+    for a, b, ab, ba, active in rows:
+        if not active:
+            continue
+        for src, dst, code, direction in ((a, b, ab, "a_b"), (b, a, ba, "b_a")):
+            for level in levels(code):
+                edges.add((src, dst, level))
+                if src in delegator and (direction == "b_a" or dst in exists):
+                    relay.add((src, dst, level))
+    out = {}
+    for p in range(1, N + 2):
+        for level in ("VIEW", "EDIT"):
+            dist = {d: 1 for s, d, lv in edges if s == p and lv == level}
+            queue = deque(sorted(dist))
+            while queue:
+                node = queue.popleft()
+                for s, d, lv in sorted(relay):
+                    if s == node and lv == level and d not in dist:
+                        dist[d] = dist[node] + 1
+                        queue.append(d)
+            out.update({(p, level, c): h for c, h in dist.items()})
+    return out
+
+
 def expected(types, deleted, rows, transitive):
     exists = set(range(1, N + 1))
     delegator = {i for i in exists if types[i - 1] in ("Organization", "Household") and not deleted[i - 1]}
@@ -81,3 +109,5 @@ def test_grants_match_breadth_first_search(spark, graph):
     got_tr = {tuple(r) for r in G.transitive_grants(g, seeds).select(*G.GRANT_KEYS).collect()}
     assert got_eff == expected(types, deleted, rows, transitive=False)
     assert got_tr == expected(types, deleted, rows, transitive=True)
+    got_hops = {(r[0], r[1], r[2]): r[3] for r in G.grants_with_hops(g, seeds).collect()}
+    assert got_hops == distances(types, deleted, rows)
