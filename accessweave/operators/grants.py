@@ -100,6 +100,22 @@ def effective_grants(graph: AccessGraph, principals: DataFrame) -> DataFrame:
     return direct.unionByName(step(graph, direct).select(*GRANT_KEYS)).distinct()
 
 
+def grant_sources(graph: AccessGraph, principals: DataFrame) -> DataFrame:
+    """Effective grants labeled ``direct``, ``inherited`` or ``both`` by how they are given.
+
+    One shuffle on the grant key combines the two kinds; nothing is collected.
+    """
+    direct = direct_grants(graph, principals)
+    tagged = direct.withColumn("_direct", F.lit(True)).withColumn("_inherited", F.lit(False)).unionByName(
+        step(graph, direct).select(*GRANT_KEYS).withColumn("_direct", F.lit(False)).withColumn("_inherited", F.lit(True))
+    )
+    kinds = tagged.groupBy(*GRANT_KEYS).agg(F.max("_direct").alias("_d"), F.max("_inherited").alias("_i"))
+    source = F.when(F.col("_d") & F.col("_i"), F.lit("both")).when(F.col("_d"), F.lit("direct")).otherwise(
+        F.lit("inherited")
+    )
+    return kinds.select(*GRANT_KEYS, source.alias("source"))
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     """Write to the shared checkpoint folder and read back, cutting lineage (survives lost executors)."""
     return materialize(df, "grant-round")

@@ -87,6 +87,17 @@ def transitive_grant_snapshot(
     return _snapshot(spark, root, as_of, True, location)
 
 
+def grant_sources(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Each effective grant with how it is given: direct, inherited through a delegator, or both.
+
+    Revoking a grant labeled ``both`` needs two changes; auditors use the label
+    to find the relationship to look at.
+    """
+    t = Tables(spark, root)
+    graph = access_graph(t.contacts(), t.relationships(), as_date(as_of))
+    return G.grant_sources(graph, G.eligible_principals(t.principals()))
+
+
 def pending_delegators(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Organizations and households one more step would add to each effective grant set."""
     t = Tables(spark, root)

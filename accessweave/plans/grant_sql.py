@@ -97,6 +97,17 @@ INHERITED_GRANTS_SQL = with_graph("SELECT principal_id, level, contact_id FROM i
 
 GRANT_SNAPSHOT_SQL = with_graph("SELECT principal_id, level, contact_id FROM effective")
 
+GRANT_SOURCES_SQL = with_graph(
+    """
+SELECT e.principal_id, e.level, e.contact_id,
+  CASE WHEN d.contact_id IS NOT NULL AND i.contact_id IS NOT NULL THEN 'both'
+       WHEN d.contact_id IS NOT NULL THEN 'direct' ELSE 'inherited' END AS source
+FROM effective e
+LEFT JOIN direct d ON d.principal_id = e.principal_id AND d.level = e.level AND d.contact_id = e.contact_id
+LEFT JOIN inherited i ON i.principal_id = e.principal_id AND i.level = e.level AND i.contact_id = e.contact_id
+"""
+)
+
 TRANSITIVE_GRANT_SNAPSHOT_SQL = with_graph(
     "SELECT principal_id, level, contact_id FROM hops", transitive=True
 )

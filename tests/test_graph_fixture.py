@@ -96,3 +96,10 @@ def test_frontier_filter_keeps_the_closure_exact(spark, monkeypatch):
     assert transitive[(1, "VIEW")] == {1, 2, 3, 4, 5, 7, 9, 99}
     assert transitive[(1, "EDIT")] == {2, 3, 7, 99}
     assert transitive[(10, "EDIT")] == {1}
+
+
+def test_grant_sources(spark):
+    g = graph(spark)
+    rows = G.grant_sources(g, G.eligible_principals(fx.principals(spark))).collect()
+    got = {r["contact_id"]: r["source"] for r in rows if r["principal_id"] == 1 and r["level"] == "VIEW"}
+    assert got == {2: "direct", 7: "direct", 9: "direct", 1: "inherited", 3: "inherited", 99: "inherited"}
