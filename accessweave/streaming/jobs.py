@@ -5,8 +5,9 @@ its progress in a checkpoint folder and writes to a sink folder, both under
 ``location``.  Restarting a job with the same ``location`` resumes where it
 stopped: file sinks and the batch-idempotent tables of
 :mod:`accessweave.streaming.state` apply each micro-batch exactly once.
-The jobs here run with ``availableNow`` (process what has arrived, then
-stop); a long-running deployment uses ``processingTime`` instead.
+The jobs run with ``availableNow`` (process what has arrived, then stop)
+unless the session sets ``spark.accessweave.streamTrigger`` to an interval,
+in which case they keep running on that interval until stopped.
 """
 
 from __future__ import annotations
@@ -65,8 +66,17 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     return reader.option("pathGlobFilter", f"{name}.parquet").load(root)
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+# Session setting for long-running deployments: a processing-time interval such
+# as "5 minutes".  Unset, a job processes what has arrived and stops.
+STREAM_TRIGGER_CONF = "spark.accessweave.streamTrigger"
+
+
+def _run(spark: SparkSession, writer, checkpoint: str) -> None:
+    """Run a stream to completion (available data) or, when configured, on a fixed interval until stopped."""
+    interval = spark.conf.get(STREAM_TRIGGER_CONF, None)
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    query = writer.start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -83,7 +93,7 @@ def stream_apply_write_policies(spark: SparkSession, root: str, location: str |
     sink, checkpoint = _folders(spark, location, "stream_corrected_writes")
     policies = P.pivot_policies(t.read("type_attributes"), t.read("policy_fields"))
     corrected = P.apply_write_policies(read_stream(spark, root, "relationship_writes"), policies)
-    _run(corrected.select(*WRITE_COLUMNS).writeStream.format("parquet").option("path", sink), checkpoint)
+    _run(spark, corrected.select(*WRITE_COLUMNS).writeStream.format("parquet").option("path", sink), checkpoint)
     return spark.read.parquet(sink).select(*WRITE_COLUMNS)
 
 
@@ -139,7 +149,7 @@ def new_requests(arrivals_batch: DataFrame) -> DataFrame:
 
 
 def _run_updates(arrivals: DataFrame, handle, checkpoint: str) -> None:
-    _run(arrivals.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
+    _run(arrivals.sparkSession, arrivals.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
 
 
 def stream_dedup_requests(
@@ -291,7 +301,7 @@ def stream_merge_relationship_writes(
         _fold_writes(spark, t, state, policies, base, batch, batch_id)
 
     writes = read_stream(spark, root, "relationship_writes", max_files_per_trigger)
-    _run(writes.writeStream.foreachBatch(fold), checkpoint)
+    _run(spark, writes.writeStream.foreachBatch(fold), checkpoint)
     return state.relationships.read(schemas.RELATIONSHIPS).select(*M.RELATIONSHIP_COLUMNS)
 
 
@@ -326,7 +336,7 @@ def _refresh(
         state.alerts.write(alerts_before.unionByName(new_alerts), batch_id)
 
     writes = read_stream(spark, root, "relationship_writes", max_files_per_trigger)
-    _run(writes.writeStream.foreachBatch(fold), checkpoint)
+    _run(spark, writes.writeStream.foreachBatch(fold), checkpoint)
     return state
 
 

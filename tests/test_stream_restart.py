@@ -18,3 +18,35 @@ def test_restart_resumes(spark, small_tables):
     first = S.stream_apply_write_policies(spark, source, location=where).count()
     again = S.stream_apply_write_policies(spark, source, location=where).count()
     assert first == again > 0
+
+
+def test_interval_trigger_runs_until_stopped(spark, small_tables):
+    import threading
+    import time
+
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = os.path.join(scratch, "tables")
+    os.makedirs(source)
+    for name in ("relationship_writes", "type_attributes", "policy_fields"):
+        shutil.copy(os.path.join(small_tables, f"{name}.parquet"), source)
+    where = os.path.join(scratch, "job")
+    spark.conf.set(S.STREAM_TRIGGER_CONF, "1 second")
+    result = {}
+    try:
+        worker = threading.Thread(
+            target=lambda: result.setdefault("df", S.stream_apply_write_policies(spark, source, location=where))
+        )
+        worker.start()
+        committed = os.path.join(where, "sink", "_spark_metadata", "0")
+        deadline = time.time() + 180
+        while time.time() < deadline and not os.path.exists(committed):
+            time.sleep(0.5)
+        assert os.path.exists(committed), "the first micro-batch was never committed"
+        assert worker.is_alive(), "an interval trigger keeps the job running"
+        for query in spark.streams.active:
+            query.stop()
+        worker.join(120)
+    finally:
+        spark.conf.unset(S.STREAM_TRIGGER_CONF)
+    expected = spark.read.parquet(os.path.join(source, "relationship_writes.parquet")).count()
+    assert result["df"].count() == expected
