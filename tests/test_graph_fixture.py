@@ -103,3 +103,26 @@ def test_grant_sources(spark):
     rows = G.grant_sources(g, G.eligible_principals(fx.principals(spark))).collect()
     got = {r["contact_id"]: r["source"] for r in rows if r["principal_id"] == 1 and r["level"] == "VIEW"}
     assert got == {2: "direct", 7: "direct", 9: "direct", 1: "inherited", 3: "inherited", 99: "inherited"}
+
+
+def test_grant_explanation_chain(spark):
+    g = build_access_graph(fx.contacts(spark), fx.relationships(spark), fx.AS_OF, with_relationship_id=True)
+    rows = G.grants_with_paths(g, G.eligible_principals(fx.principals(spark))).collect()
+    paths = {(r["principal_id"], r["level"], r["contact_id"]): (r["hops"], list(r["path"])) for r in rows}
+    # 1 -> 2 (row 1, the smaller of rows 1 and 16) -> 3 (row 2) -> 4 (row 3) -> 5 (row 4)
+    assert paths[(1, "VIEW", 5)] == (4, [1, 2, 3, 4])
+    assert paths[(1, "VIEW", 2)] == (1, [1])
+    assert paths[(1, "EDIT", 99)] == (2, [1, 15])
+
+
+def test_delegator_components(spark):
+    from accessweave.operators.components import connected_components
+    from accessweave.operators.graph import delegators
+
+    g = graph(spark)
+    vertices = delegators(fx.contacts(spark)).select(F.col("contact_id").alias("id"))
+    links = g.relay.filter(F.col("level") == "VIEW").select(
+        F.col("contact_id").alias("src"), F.col("target").alias("dst")
+    )
+    labels = {r["id"]: r["component"] for r in connected_components(vertices, links).collect()}
+    assert labels == {2: 2, 3: 2, 4: 2}
