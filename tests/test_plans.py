@@ -23,3 +23,20 @@ def test_grant_plans(spark, small_tables):
             assert op not in text, op
         assert "description" not in text, "unused relationship columns must be pruned at the scan"
         assert "PushedFilters: [IsNotNull(is_active), EqualTo(is_active,true)" in text
+
+
+def test_job_plans_prune_and_stay_in_the_jvm(spark, small_tables):
+    from accessweave.plans import grant_jobs, history_jobs, request_jobs
+
+    jobs = [
+        grant_jobs.viewable_contacts(spark, small_tables),
+        grant_jobs.contact_search_filter(spark, small_tables),
+        grant_jobs.permitted_emails(spark, small_tables),
+        request_jobs.decide(Tables(spark, small_tables), dt.date(2026, 6, 30)),
+        history_jobs.grant_count_history(spark, small_tables),
+    ]
+    for df in jobs:
+        text = plan_text(df)
+        for op in FORBIDDEN:
+            assert op not in text, op
+        assert "description" not in text and "created_date" not in text
