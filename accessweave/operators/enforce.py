@@ -128,9 +128,14 @@ def view_holders(grants: DataFrame) -> DataFrame:
     return grants.filter(F.col("level") == F.lit(X.VIEW)).select("principal_id").distinct()
 
 
-def authorize_metadata(requests: DataFrame, grants: DataFrame) -> DataFrame:
-    """Adds ``metadata_decision``: allow field and action listings to checked VIEW holders; never deny."""
-    holders = view_holders(grants).withColumn("_holds_view", F.lit(True))
+def authorize_metadata(requests: DataFrame, grants: DataFrame, holders: DataFrame | None = None) -> DataFrame:
+    """Adds ``metadata_decision``: allow field and action listings to checked VIEW holders; never deny.
+
+    ``holders`` (distinct ``principal_id``) may be given instead of deriving it
+    from ``grants``; a principal's direct grants suffice, since every
+    inherited grant needs a direct one.
+    """
+    holders = (view_holders(grants) if holders is None else holders).withColumn("_holds_view", F.lit(True))
     joined = requests.join(holders, on="principal_id", how="left")
     return joined.withColumn("metadata_decision", metadata_decision_expr(F.col("_holds_view"))).drop("_holds_view")
 
@@ -141,11 +146,12 @@ def authorize(
     resolved: DataFrame,
     edit_actions: tuple[str, ...] = X.EDIT_ACTIONS,
     hot: DataFrame | None = None,
+    holders: DataFrame | None = None,
 ) -> DataFrame:
     """Record and metadata decisions for deduplicated requests."""
     with_status = request_status(requests, resolved, hot)
     leveled = required_level(with_status, edit_actions)
-    return authorize_metadata(authorize_records(leveled, grants), grants)
+    return authorize_metadata(authorize_records(leveled, grants), grants, holders)
 
 
 def permitted_rows(

@@ -35,21 +35,31 @@ def required_level(spark: SparkSession, root: str) -> DataFrame:
     return E.required_level(requests).select("request_id", "action", "level")
 
 
-def request_grants(t: Tables, requests: DataFrame, as_of: dt.date) -> DataFrame:
-    """Effective grants of the grant-holding principals that sent ``requests``."""
+def _sender_grants(t: Tables, requests: DataFrame, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Effective grants of the grant-holding principals that sent ``requests``, and those holding any VIEW grant.
+
+    Holding any VIEW grant is the same as holding a direct one (inherited
+    grants need a direct grant first), so holders come from the direct grants.
+    """
     senders = requests.select("principal_id").distinct()
     seeds = G.eligible_principals(t.principals()).join(senders, on="principal_id", how="left_semi")
     graph = access_graph(t.contacts(), t.relationships(), as_of)
-    return G.effective_grants(graph, seeds)
+    holders = E.view_holders(G.direct_grants(graph, seeds))
+    return G.effective_grants(graph, seeds), holders
+
+
+def request_grants(t: Tables, requests: DataFrame, as_of: dt.date) -> DataFrame:
+    """Effective grants of the grant-holding principals that sent ``requests``."""
+    return _sender_grants(t, requests, as_of)[0]
 
 
 def decide(t: Tables, as_of: dt.date) -> DataFrame:
     """Decisions for every distinct request (not stored)."""
     requests = E.first_deliveries(t.requests())
-    grants = request_grants(t, requests, as_of)
+    grants, holders = _sender_grants(t, requests, as_of)
     resolved = E.resolve_principals(t.principals(), t.contacts())
     hot = skew.hot_keys_of_scan(t.requests().select("principal_id"), ["principal_id"])
-    return E.authorize(requests, grants, resolved, hot=hot)
+    return E.authorize(requests, grants, resolved, hot=hot, holders=holders)
 
 
 def authorize_requests(
