@@ -1,10 +1,10 @@
 """Connected components of an undirected graph given as an edge table.
 
-Min-label propagation, semi-naively: every vertex starts with its own id as
-label, and each round only vertices whose label dropped in the round before
-send it to their neighbours.  The loop stops when no label changes, so the
-number of rounds is bounded by the graph's diameter, not its size.  Labels
-are written to the shared checkpoint folder each round to cut lineage.
+Rounds of large-star and small-star steps: every vertex points its larger
+neighbours, then its smaller ones, at the smallest vertex it knows.  The edge
+table never grows, and the rounds needed grow with the logarithm of the number
+of vertices, not with the length of the longest chain.  Each round is written
+to the shared checkpoint folder, and earlier rounds are removed.
 """
 
 from __future__ import annotations
@@ -12,11 +12,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accessweave.workspace import materialize
+from accessweave.workspace import Scratch
 
 
 class ComponentsDidNotConverge(RuntimeError):
-    """Labels were still changing when the round limit was reached."""
+    """Edges were still changing when the round limit was reached."""
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every vertex's larger neighbours to the smallest vertex among it and all its neighbours."""
+    both = edges.select(F.col("lo").alias("lo"), F.col("lo").alias("_near")).unionByName(
+        edges.select(F.col("hi").alias("lo"), F.col("lo").alias("_near"))
+    )
+    smallest = both.groupBy("lo").agg(F.min("_near").alias("_smallest"))
+    return edges.join(smallest, on="lo").select("hi", F.col("_smallest").alias("lo")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link every vertex and its smaller neighbours to the smallest of them."""
+    smallest = edges.groupBy("hi").agg(F.min("lo").alias("_smallest"))
+    others = (
+        edges.join(smallest, on="hi")
+        .filter(F.col("lo") != F.col("_smallest"))
+        .select(F.col("lo").alias("hi"), F.col("_smallest").alias("lo"))
+    )
+    return others.unionByName(smallest.select("hi", F.col("_smallest").alias("lo"))).distinct()
+
+
+def component_labels(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """(id, component) of every vertex linked to a smaller one; all others are their own component.
+
+    ``edges`` has ``src`` and ``dst`` of one orderable type; direction, repeats,
+    self links and NULL ends are ignored.
+    """
+    scratch = Scratch(edges.sparkSession, "components")
+    links = scratch.write(
+        edges.filter(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+        .distinct()
+    )
+    state = None
+    rounds = 0
+    while True:
+        now = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first()
+        if now == state or now[0] == 0:
+            return links.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
+        state = now
+        rounds += 1
+        if max_rounds is not None and rounds > max_rounds:
+            raise ComponentsDidNotConverge(f"components still changing after {max_rounds} rounds")
+        links = scratch.write(_small_star(_large_star(links)))
+        scratch.keep_last(1)
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
@@ -26,39 +72,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     ignored).  Edges touching a vertex not in ``vertices`` are ignored.
     """
     ids = vertices.select("id").distinct()
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    adjacency = (
-        both.filter(F.col("src") != F.col("dst"))
+    inner = (
+        edges.select("src", "dst")
         .join(ids.withColumnRenamed("id", "src"), on="src", how="left_semi")
         .join(ids.withColumnRenamed("id", "dst"), on="dst", how="left_semi")
-        .distinct()
     )
-    adjacency = materialize(adjacency, "component-edges")
-    labels = materialize(ids.select("id", F.col("id").alias("component")), "component-labels")
-    frontier = labels
-    rounds = 0
-    while True:
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
-            raise ComponentsDidNotConverge(f"components still changing after {max_rounds} rounds")
-        offers = (
-            frontier.withColumnRenamed("id", "src")
-            .join(adjacency, on="src", how="inner")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("component").alias("_offer"))
-        )
-        improved = materialize(
-            labels.join(offers, on="id", how="inner")
-            .filter(F.col("_offer") < F.col("component"))
-            .select("id", F.col("_offer").alias("component")),
-            "component-changes",
-        )
-        if improved.isEmpty():
-            return labels
-        labels = materialize(
-            labels.join(improved.withColumnRenamed("component", "_new"), on="id", how="left").select(
-                "id", F.coalesce(F.col("_new"), F.col("component")).alias("component")
-            ),
-            "component-labels",
-        )
-        frontier = improved
+    return ids.join(component_labels(inner, max_rounds), on="id", how="left").select(
+        "id", F.coalesce(F.col("component"), F.col("id")).alias("component")
+    )

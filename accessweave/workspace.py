@@ -54,3 +54,36 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = f"{checkpoint_root(spark).rstrip('/')}/accessweave-materialized/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Intermediate tables of one run, each written once below the shared checkpoint folder.
+
+    The folder is named by this object and fresh, so :meth:`keep_last` and
+    :meth:`clear` can only remove tables that the run wrote itself.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark = spark
+        self._folder = f"{checkpoint_root(spark).rstrip('/')}/accessweave-materialized/{name}-{uuid.uuid4().hex}"
+        self._written = 0
+        self._kept: list[str] = []
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Store ``df`` and read it back: lineage is cut and the data survives lost executors."""
+        path = f"{self._folder}/{self._written}"
+        self._written += 1
+        df.write.mode("errorifexists").parquet(path)
+        self._kept.append(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def keep_last(self, tables: int) -> None:
+        """Remove all but the last ``tables`` tables; nothing may still need the others."""
+        gone, self._kept = self._kept[: len(self._kept) - tables], self._kept[len(self._kept) - tables :]
+        for path in gone:
+            target = self._spark._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(target, True)
+
+    def clear(self) -> None:
+        """Remove every table of the run."""
+        self.keep_last(0)
