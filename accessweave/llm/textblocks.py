@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+BLOCK_ROWS = 1024
 MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -33,7 +34,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, bytes, offsets) of consecutive rows holding about ``block_bytes``; a NULL text is empty."""
+    """(first row, bytes, offsets) of up to ``BLOCK_ROWS`` rows with about ``block_bytes``; a NULL text is empty."""
     column = pc.fill_null(column, "").cast(pa.large_string())
     rows = len(column)
     if not rows:
@@ -44,7 +45,7 @@ def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tu
     first = 0
     while first < rows:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, side="right")) - 1)
-        last = min(last, rows)
+        last = min(last, rows, first + BLOCK_ROWS)
         yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
         first = last
 
