@@ -6,7 +6,8 @@ so a stretch of them travels as one packed string to the bucket of their
 minimiser, where sorting shows which windows repeat.  Only minimisers that occur
 at least twice can hold repeated windows; the rest of the text never travels.
 A minimiser with very many occurrences would make a bucket too large for one
-task: its windows travel one by one under their own 128-bit digests instead.
+task: its packed strings are counted as a whole first, and the windows of the
+different ones travel under their own 128-bit digests instead.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ LARGEST_BUCKET = 5000
 
 _REACH = WINDOW_WORDS - RUN_WORDS + 1  # eight-word runs in a window
 _KEYS = ["_id", "_text_hash"]
+_PACK = ["_pack_a", "_pack_b"]
 
 
 def _sliding(values: np.ndarray, size: int, best: np.ufunc) -> np.ndarray:
@@ -103,7 +105,7 @@ def _members(text: np.ndarray, value: np.ndarray, listed: tuple[np.ndarray, np.n
 
 
 def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stretches of windows whose minimiser is in the row's ``shared`` list, as one string each."""
+    """Stretches of windows whose minimiser is in the row's list, as one string each."""
     for batch in batches:
         for first, data, offsets in text_blocks(batch.column(2)):
             found = _Windows(data, offsets)
@@ -122,15 +124,16 @@ def _packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows whose minimiser is in the row's ``crowded`` list, each with a digest of two 64-bit hashes."""
+def _window_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of each packed string, with a digest of two 64-bit hashes."""
     for batch in batches:
-        for first, data, offsets in text_blocks(batch.column(2)):
-            found = _Windows(data, offsets)
-            text = found.text[found.at]
-            keep = _members(text, found.minimiser, _listed(batch.column(3), slice(first, first + len(offsets) - 1)))
-            at, row = found.at[keep], pa.array(first + text[keep])
-            words = span_hashes(data, found.starts, found.ends)
+        for first, data, offsets in text_blocks(batch.column(3)):
+            starts, ends, first_word = word_bounds(data, offsets)
+            words = span_hashes(data, starts, ends)
+            counts = np.diff(first_word) - WINDOW_WORDS + 1
+            text = np.repeat(np.arange(len(counts)), counts)
+            number = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+            at, row = first_word[text] + number, pa.array(first + text)
             digests = []
             for factor in (0xD6E8FEB86659FD93, 0xA0761D6478BD642F):
                 total = np.zeros(len(at), np.uint64)
@@ -138,11 +141,31 @@ def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     total = mix(total + words[at + k]) * np.uint64(factor)
                 digests.append(pa.array(total.view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(row), batch.column(1).take(row), pa.array((at - found.first_word[text[keep]]).astype(np.int32)), *digests],
-                [*_KEYS, "start", "digest_a", "digest_b"],
+                [*(batch.column(c).take(row) for c in range(3)), pa.array(np.int64(1) << number), *digests],
+                [*_PACK, "_copies", "bit", "digest_a", "digest_b"],
             )
 
 
+def _crowded_masks(packs: DataFrame) -> DataFrame:
+    """Masks of repeated windows where a minimiser is too frequent for one task.
+
+    Equal packed strings are counted first, each task combining its own.  All
+    windows of a string that occurs twice repeat; each different string then
+    sends its windows once, under their own digests.
+    """
+    named = packs.withColumns({"_pack_a": F.xxhash64("packed"), "_pack_b": F.xxhash64(F.lit(1), "packed")})
+    different = named.groupBy(*_PACK, F.col("packed").cast("string").alias("packed")).agg(F.count(F.lit(1)).alias("_copies"))
+    windows = different.select(*_PACK, "_copies", "packed").mapInArrow(
+        _window_digests, "_pack_a long, _pack_b long, _copies long, bit long, digest_a long, digest_b long"
+    )
+    digests = ["digest_a", "digest_b"]
+    twice = windows.groupBy(*digests).agg(F.sum("_copies").alias("_n")).filter(F.col("_n") > 1)
+    single = windows.filter(F.col("_copies") == 1).join(twice, on=digests, how="left_semi").groupBy(*_PACK).agg(F.sum("bit").alias("mask"))
+    n_windows = F.size(F.split("packed", " ")) - (WINDOW_WORDS - 1)
+    copied = different.filter(F.col("_copies") > 1).withColumn("_windows", n_windows).select(*_PACK, F.expr("shiftleft(1L, _windows) - 1").alias("mask"))
+    return named.select(*_KEYS, "start", *_PACK).join(single.unionByName(copied), on=_PACK).select(*_KEYS, "start", "mask")
+
+
 def repeated_windows(packs: list[bytes]) -> list[int]:
     """For each packed string a bit mask of its windows that occur again in it or in another."""
     windows = []
@@ -232,20 +255,17 @@ def remove_repeats(docs: DataFrame, carried: list[str], largest_bucket: int = LA
         F.collect_set(F.when(crowded, F.col("minimiser"))).alias("crowded"),
     )
     marked = keyed.join(lists, on=_KEYS)
-    packs = marked.select(*_KEYS, "text", "shared").filter(F.size("shared") > 0).mapInArrow(
-        _packs, "_id long, _text_hash long, minimiser long, start int, packed binary"
-    )
-    in_buckets = packs.repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(
+    packs = {
+        name: marked.select(*_KEYS, "text", name).filter(F.size(name) > 0).mapInArrow(
+            _packs, "_id long, _text_hash long, minimiser long, start int, packed binary"
+        )
+        for name in ("shared", "crowded")
+    }
+    in_buckets = packs["shared"].repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(
         _count_buckets, "_id long, _text_hash long, start int, mask long"
     )
-    singles = marked.select(*_KEYS, "text", "crowded").filter(F.size("crowded") > 0).mapInArrow(
-        _single_windows, "_id long, _text_hash long, start int, digest_a long, digest_b long"
-    )
-    digests = ["digest_a", "digest_b"]
-    twice = singles.groupBy(*digests).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-    one_by_one = singles.join(twice, on=digests, how="left_semi").select(*_KEYS, "start", F.lit(1).cast("long").alias("mask"))
     found = (
-        in_buckets.filter(F.col("mask") != 0).unionByName(one_by_one)
+        in_buckets.filter(F.col("mask") != 0).unionByName(_crowded_masks(packs["crowded"]))
         .groupBy(*_KEYS).agg(F.collect_list(F.struct("start", "mask")).alias("_found"))
         .select(*_KEYS, F.col("_found.start").alias("_starts"), F.col("_found.mask").alias("_masks"))
     )
