@@ -15,6 +15,7 @@ one plan; the level is always a join key.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -141,6 +142,8 @@ def closure(
     grants), and ``on_round`` decorates the new rows of round ``n`` (direct
     grants are round 1).  The known set is the union of all rounds.
     """
+    # All rounds read the relay edges; written once, they are not derived anew in each.
+    graph = replace(graph, relay=materialize(graph.relay, "relay-edges"))
     dedupe = dedupe or (lambda df: df.select(*GRANT_KEYS).distinct())
     decorate = on_round or (lambda df, n: df)
     first = _checkpoint(decorate(dedupe(direct), 1))

@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,9 +116,6 @@ class AccessGraph:
     relay_hot: DataFrame | None
     contacts: DataFrame
 
-    def unpersist(self) -> None:
-        self.relay.unpersist()
-
 
 def build_access_graph(
     contacts: DataFrame,
@@ -130,7 +126,10 @@ def build_access_graph(
     min_hot_rows: int = skew.DEFAULT_MIN_HOT_ROWS,
     salted: bool = True,
 ) -> AccessGraph:
-    """Edges of ``as_of`` and their deduplicated relay edges, persisted for repeated use."""
+    """Edges of ``as_of`` and their deduplicated relay edges.
+
+    Nothing is cached: every job reads the relationships as they are stored when it runs.
+    """
     extra = ("relationship_id",) if with_relationship_id else ()
     edges = directed_edges(relationships, as_of, levels, extra)
     # Each relationship row yields at most two directions times two levels.
@@ -144,14 +143,7 @@ def build_access_graph(
         relay = relay.groupBy("contact_id", "level", "target").agg(F.min("relationship_id").alias("relationship_id"))
     else:
         relay = relay.distinct()
-    relay = relay.persist(StorageLevel.MEMORY_AND_DISK)
     relay_hot = (
         skew.resolve_hot(skew.hot_keys(relay, ["contact_id", "level"], min_rows=min_hot_rows)) if salted else None
     )
-    if relay_hot is None:
-        # No hub to spread: keep the relay edges hash-partitioned on the join
-        # key, so every inheritance round shuffles only its (small) frontier.
-        clustered = relay.repartition("contact_id", "level").persist(StorageLevel.MEMORY_AND_DISK)
-        relay.unpersist()
-        relay = clustered
     return AccessGraph(edges, relay, edges_hot, relay_hot, contacts)
