@@ -1,6 +1,6 @@
 """Removal of passages that occur more than once, by exact counts of 35-word windows.
 
-Every window has a minimiser: the smallest hash among its eight-word runs.
+Every window has a minimiser: the smallest hash among its six-word runs.
 Equal windows have equal minimisers, and neighbouring windows mostly share one,
 so a stretch of them travels as one packed string to the bucket of their
 minimiser, where sorting shows which windows repeat.  Only minimisers that occur
@@ -24,11 +24,11 @@ from accessweave.llm.textblocks import mix, span_hashes, text_blocks, word_bound
 from accessweave.workspace import Scratch
 
 WINDOW_WORDS = 35
-RUN_WORDS = 8
+RUN_WORDS = 6
 WINDOWS_PER_PACK = 32
 LARGEST_BUCKET = 5000
 
-_REACH = WINDOW_WORDS - RUN_WORDS + 1  # eight-word runs in a window
+_REACH = WINDOW_WORDS - RUN_WORDS + 1  # six-word runs in a window
 _KEYS = ["_id", "_text_hash"]
 _PACK = ["_pack_a", "_pack_b"]
 
@@ -245,9 +245,9 @@ def remove_repeats(docs: DataFrame, carried: list[str], largest_bucket: int = LA
     space.  A NULL text has no words.  Repeated rows count as separate texts.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("_id"), F.xxhash64(text).alias("_text_hash"), text.alias("text"))
+    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("_id"), F.hash(text).alias("_text_hash"), text.alias("text"))
     scratch = Scratch(docs.sparkSession, "minimisers")
-    minimisers = scratch.write(keyed.mapInArrow(_minimisers, "_id long, _text_hash long, minimiser long"))
+    minimisers = scratch.write(keyed.mapInArrow(_minimisers, "_id long, _text_hash int, minimiser long"))
     counts = minimisers.groupBy("minimiser").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
     crowded = F.col("_n") > largest_bucket
     lists = minimisers.join(counts, on="minimiser").groupBy(*_KEYS).agg(
@@ -257,12 +257,12 @@ def remove_repeats(docs: DataFrame, carried: list[str], largest_bucket: int = LA
     marked = keyed.join(lists, on=_KEYS)
     packs = {
         name: marked.select(*_KEYS, "text", name).filter(F.size(name) > 0).mapInArrow(
-            _packs, "_id long, _text_hash long, minimiser long, start int, packed binary"
+            _packs, "_id long, _text_hash int, minimiser long, start int, packed binary"
         )
         for name in ("shared", "crowded")
     }
     in_buckets = packs["shared"].repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(
-        _count_buckets, "_id long, _text_hash long, start int, mask long"
+        _count_buckets, "_id long, _text_hash int, start int, mask long"
     )
     found = (
         in_buckets.filter(F.col("mask") != 0).unionByName(_crowded_masks(packs["crowded"]))
@@ -270,7 +270,7 @@ def remove_repeats(docs: DataFrame, carried: list[str], largest_bucket: int = LA
         .select(*_KEYS, F.col("_found.start").alias("_starts"), F.col("_found.mask").alias("_masks"))
     )
     row = F.struct(*[F.col(c) for c in carried])
-    whole = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("_id"), F.xxhash64(text).alias("_text_hash"), text.alias("_text"), row.alias("row"))
+    whole = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("_id"), F.hash(text).alias("_text_hash"), text.alias("_text"), row.alias("row"))
     none = lambda c, kind: F.coalesce(F.col(c), F.array().cast(f"array<{kind}>"))
     joined = whole.join(found, on=_KEYS, how="left").select("row", "_text", none("_starts", "int"), none("_masks", "long"))
     kind = whole.schema["row"].dataType.simpleString()
