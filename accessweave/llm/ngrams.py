@@ -27,6 +27,7 @@ from accessweave.workspace import Scratch, checkpoint_root
 
 FOLDS = 7
 DOCUMENTS_PER_SHARD = 10_000
+KEYS_AT_ONCE = 1 << 20
 END, BEGIN = np.uint64(1), np.uint64(2)
 
 _FILES = "shard int, name string, n long, counts array<long>"
@@ -112,6 +113,23 @@ class BigramModel:
         return np.diff(begins) - 1, add(counts[word, 0] > 0).astype(np.int64), add(np.log10(base)), add(np.log10(p))
 
 
+def _combined(counted: Iterator[tuple[np.ndarray, np.ndarray]], shards: int) -> Iterator[pa.RecordBatch]:
+    """Counts of many blocks as packed rows, added up while they fit in little memory."""
+    waiting, size = [], 0
+    for part in counted:
+        waiting.append(part)
+        size += len(part[0])
+        if size >= KEYS_AT_ONCE:
+            yield packed_by_shard(*_added(waiting), shards)
+            waiting, size = [], 0
+    if waiting:
+        yield packed_by_shard(*_added(waiting), shards)
+
+
+def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    return summed(np.concatenate([keys for keys, _ in parts]), np.concatenate([counts for _, counts in parts])[:, None])
+
+
 def _files(rows: list, folder: str, shards: int, columns: int) -> HashArrays:
     return HashArrays(folder, shards, {r.shard: (r.name, r.n) for r in rows}, columns)
 
@@ -129,11 +147,8 @@ def train(docs: DataFrame) -> BigramModel:
     shards = max(8, -(-rows // DOCUMENTS_PER_SHARD))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [np.unique(_tokens(d, o)[0], return_counts=True) for _, d, o in text_blocks(batch.column(0))]
-            if parts:
-                keys, counts = summed(np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])[:, None])
-                yield packed_by_shard(keys, counts, shards)
+        blocks = (block for batch in batches for block in text_blocks(batch.column(0)))
+        return _combined((np.unique(_tokens(d, o)[0], return_counts=True) for _, d, o in blocks), shards)
 
     def stored(name: str):
         def write(shard: int, keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
@@ -147,20 +162,18 @@ def train(docs: DataFrame) -> BigramModel:
     if words.rows >= 1 << 32:
         raise ValueError("more than 2^32 different words")
 
+    def pairs_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        tokens, begins = _tokens(data, offsets)
+        distinct, where = np.unique(tokens, return_inverse=True)
+        numbers = words.find(distinct)[0][where]
+        inside = np.ones(len(tokens), bool)
+        inside[begins[:-1]] = False
+        right = np.flatnonzero(inside)
+        return np.unique(_pair_keys(numbers[right - 1], numbers[right]), return_counts=True)
+
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = []
-            for _, data, offsets in text_blocks(batch.column(0)):
-                tokens, begins = _tokens(data, offsets)
-                distinct, where = np.unique(tokens, return_inverse=True)
-                numbers = words.find(distinct)[0][where]
-                inside = np.ones(len(tokens), bool)
-                inside[begins[:-1]] = False
-                right = np.flatnonzero(inside)
-                parts.append(np.unique(_pair_keys(numbers[right - 1], numbers[right]), return_counts=True))
-            if parts:
-                keys, counts = summed(np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])[:, None])
-                yield packed_by_shard(keys, counts, shards)
+        blocks = (block for batch in batches for block in text_blocks(batch.column(0)))
+        return _combined((pairs_of(d, o) for _, d, o in blocks), shards)
 
     def store_pairs(shard: int, keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
         """Store a shard of pairs and pass on, by word, how it is preceded and followed."""
