@@ -69,9 +69,9 @@ def merge_shards(packed: DataFrame, shards: int, use: Callable[[int, np.ndarray,
         parts = defaultdict(list)
         for batch in batches:
             for shard, block in zip(batch.column(0).to_pylist(), batch.column(1)):
-                parts[shard].append(unpack(block.as_py()))
+                parts[shard].append(block.as_py())
         for shard in sorted(parts):
-            blocks = parts.pop(shard)
+            blocks = [unpack(block) for block in parts.pop(shard)]
             yield use(shard, *summed(np.concatenate([b[0] for b in blocks]), np.concatenate([b[1] for b in blocks])))
 
     return packed.repartition(shards, "shard").mapInArrow(merge, schema)

@@ -26,7 +26,7 @@ from accessweave.llm.textblocks import ASCII_LOWER, mix, span_hashes, text_block
 from accessweave.workspace import Scratch, checkpoint_root
 
 FOLDS = 7
-DOCUMENTS_PER_SHARD = 10_000
+DOCUMENTS_PER_SHARD = 2_000
 KEYS_AT_ONCE = 1 << 20
 END, BEGIN = np.uint64(1), np.uint64(2)
 
