@@ -36,7 +36,7 @@ def clean_contacts(raw: DataFrame) -> Ingested:
 
 def clean_relationships(raw: DataFrame) -> Ingested:
     """Relationships with exact repeats collapsed; keyless or conflicting ids go to quarantine."""
-    rows = empty_text_as_null(raw, ["description"]).distinct()
+    rows = empty_text_as_null(raw.distinct(), ["description"])
     counted = rows.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("relationship_id")))
     usable = (
         F.col("relationship_id").isNotNull()
