@@ -232,31 +232,33 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                     words = [word for word, lost in zip(words, gone[w:v].tolist()) if not lost]
                 kept.append(b" ".join(words))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0)[rows], pa.array(np.diff(first_word)), pa.array(removed[first_word[1:]] - removed[first_word[:-1]]), pa.array(kept, pa.binary()).cast(pa.string())],
-                ["row", "n_words", "n_removed", "kept_text"],
+                [batch.column(0)[rows], batch.column(1)[rows], pa.array(np.diff(first_word)), pa.array(removed[first_word[1:]] - removed[first_word[:-1]]), pa.array(kept, pa.binary()).cast(pa.string())],
+                ["row", "text", "n_words", "n_removed", "kept_text"],
             )
 
 
 def remove_repeats(docs: DataFrame, carried: list[str], largest_bucket: int = LARGEST_BUCKET) -> DataFrame:
-    """Columns ``carried`` of each row with n_words, n_removed and kept_text.
+    """Columns ``carried`` of each row with text, n_words, n_removed and kept_text.
 
     A word goes when it lies in any 35-word window whose words also start
     somewhere else, in another row or the same.  Kept words are joined by one
     space.  A NULL text has no words.  Repeated rows count as separate texts.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("_id"), F.hash(text).alias("_text_hash"), text.alias("text"))
+    row = F.struct(*[F.col(c) for c in carried if c != "text"])
+    # Both joins below take the same columns of the texts, so that one shuffle serves them.
+    whole = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("_id"), F.hash(text).alias("_text_hash"), F.col("text").alias("_text"), row.alias("row"))
     scratch = Scratch(docs.sparkSession, "minimisers")
-    minimisers = scratch.write(keyed.mapInArrow(_minimisers, "_id long, _text_hash int, minimiser long"))
+    minimisers = scratch.write(whole.select(*_KEYS, "_text").mapInArrow(_minimisers, "_id long, _text_hash int, minimiser long"))
     counts = minimisers.groupBy("minimiser").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
     crowded = F.col("_n") > largest_bucket
     lists = minimisers.join(counts, on="minimiser").groupBy(*_KEYS).agg(
         F.collect_set(F.when(~crowded, F.col("minimiser"))).alias("shared"),
         F.collect_set(F.when(crowded, F.col("minimiser"))).alias("crowded"),
     )
-    marked = keyed.join(lists, on=_KEYS)
+    marked = whole.join(lists, on=_KEYS)
     packs = {
-        name: marked.select(*_KEYS, "text", name).filter(F.size(name) > 0).mapInArrow(
+        name: marked.select(*_KEYS, "_text", name, "row").filter(F.size(name) > 0).mapInArrow(
             _packs, "_id long, _text_hash int, minimiser long, start int, packed binary"
         )
         for name in ("shared", "crowded")
@@ -269,13 +271,11 @@ def remove_repeats(docs: DataFrame, carried: list[str], largest_bucket: int = LA
         .groupBy(*_KEYS).agg(F.collect_list(F.struct("start", "mask")).alias("_found"))
         .select(*_KEYS, F.col("_found.start").alias("_starts"), F.col("_found.mask").alias("_masks"))
     )
-    row = F.struct(*[F.col(c) for c in carried])
-    whole = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("_id"), F.hash(text).alias("_text_hash"), text.alias("_text"), row.alias("row"))
     none = lambda c, kind: F.coalesce(F.col(c), F.array().cast(f"array<{kind}>"))
     joined = whole.join(found, on=_KEYS, how="left").select("row", "_text", none("_starts", "int"), none("_masks", "long"))
     kind = whole.schema["row"].dataType.simpleString()
-    kept = joined.mapInArrow(_without_repeats, f"row {kind}, n_words long, n_removed long, kept_text string")
-    return kept.select("row.*", "n_words", "n_removed", "kept_text")
+    kept = joined.mapInArrow(_without_repeats, f"row {kind}, text string, n_words long, n_removed long, kept_text string")
+    return kept.select("row.*", "text", "n_words", "n_removed", "kept_text")
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
