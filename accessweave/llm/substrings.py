@@ -250,7 +250,8 @@ def remove_repeats(docs: DataFrame, carried: list[str], largest_bucket: int = LA
     whole = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("_id"), F.hash(text).alias("_text_hash"), F.col("text").alias("_text"), row.alias("row"))
     scratch = Scratch(docs.sparkSession, "minimisers")
     minimisers = scratch.write(whole.select(*_KEYS, "_text").mapInArrow(_minimisers, "_id long, _text_hash int, minimiser long"))
-    counts = minimisers.groupBy("minimiser").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    # Stored, so that the join below reads it by a shuffle of its own and a very frequent minimiser can be split.
+    counts = scratch.write(minimisers.groupBy("minimiser").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1))
     crowded = F.col("_n") > largest_bucket
     lists = minimisers.join(counts, on="minimiser").groupBy(*_KEYS).agg(
         F.collect_set(F.when(~crowded, F.col("minimiser"))).alias("shared"),
