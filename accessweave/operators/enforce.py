@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accessweave.functions import expressions as X
-from accessweave.operators import skew
 
 ANONYMOUS = "anonymous"
 BYPASS = "bypass"
@@ -61,26 +60,16 @@ def required_level(requests: DataFrame, edit_actions: tuple[str, ...] = X.EDIT_A
     return requests.withColumn("level", X.required_level(F.col("action"), edit_actions))
 
 
-def request_status(requests: DataFrame, resolved: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def request_status(requests: DataFrame, resolved: DataFrame) -> DataFrame:
     """Adds the requesting principal's ``status``.
 
-    ``resolved`` comes from :func:`resolve_principals`.  Busy users are hot
-    keys of ``requests``; ``hot`` (from :func:`skew.hot_keys` on
-    ``principal_id``) spreads them.
+    ``resolved`` comes from :func:`resolve_principals` and holds one row per
+    id, so the join never multiplies requests.
     """
     known = resolved.select("principal_id", F.col("status").alias("_resolved"))
     anonymous = F.col("principal_id").isNull() | (F.col("principal_id") == F.lit(0))
     status = F.when(anonymous, F.lit(ANONYMOUS)).otherwise(F.coalesce(F.col("_resolved"), F.lit(UNKNOWN)))
-    if hot is None:
-        # Principals hold one row per id, so this left join never multiplies requests.
-        return requests.join(known, on="principal_id", how="left").withColumn("status", status).drop("_resolved")
-    # The salted path needs an inner join, so requests without a principal
-    # row are added back separately.
-    matched = skew.spread_join(requests, known, ["principal_id"], "inner", hot, F.col("request_id"))
-    unmatched = requests.join(known.select("principal_id"), on="principal_id", how="left_anti")
-    matched = matched.withColumn("status", status).drop("_resolved")
-    unmatched = unmatched.withColumn("_resolved", F.lit(None).cast("string")).withColumn("status", status)
-    return matched.unionByName(unmatched.drop("_resolved"))
+    return requests.join(known, on="principal_id", how="left").withColumn("status", status).drop("_resolved")
 
 
 def record_decision_expr(granted: Column) -> Column:
@@ -145,35 +134,25 @@ def authorize(
     grants: DataFrame,
     resolved: DataFrame,
     edit_actions: tuple[str, ...] = X.EDIT_ACTIONS,
-    hot: DataFrame | None = None,
     holders: DataFrame | None = None,
 ) -> DataFrame:
     """Record and metadata decisions for deduplicated requests."""
-    with_status = request_status(requests, resolved, hot)
+    with_status = request_status(requests, resolved)
     leveled = required_level(with_status, edit_actions)
     return authorize_metadata(authorize_records(leveled, grants), grants, holders)
 
 
-def permitted_rows(
-    rows: DataFrame,
-    grants: DataFrame,
-    level: str,
-    key: str = "contact_id",
-    hot: DataFrame | None = None,
-) -> DataFrame:
+def permitted_rows(rows: DataFrame, grants: DataFrame, level: str, key: str = "contact_id") -> DataFrame:
     """Row-level filter: for each principal, the rows whose ``key`` it is granted at ``level``.
 
     No grants means no rows.  Returns ``principal_id`` plus the row's columns.
     Unrestricted (bypass) principals are not listed; they see the table as is.
-    ``hot`` (keys with their salt counts, see :func:`skew.hot_keys`) spreads
-    contacts granted to very many principals over salt buckets; without it the
-    join relies on adaptive execution to split skewed partitions, which avoids
-    computing the grants twice just to find their hubs.
+    Contacts granted to very many principals are split by adaptive execution.
     """
     granted = grants.filter(F.col("level") == F.lit(level)).select(
         "principal_id", F.col("contact_id").alias(key)
     )
-    return skew.spread_join(granted, rows, [key], "inner", hot, F.col("principal_id"))
+    return granted.join(rows, on=key)
 
 
 def permitted_rows_or(

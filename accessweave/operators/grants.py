@@ -27,13 +27,6 @@ from accessweave.workspace import materialize
 
 GRANT_KEYS = ["principal_id", "level", "contact_id"]
 
-# When the known grants reach LARGE_KNOWN_ROWS and the frontier has at most
-# SMALL_FRONTIER_ROWS rows, the frontier's principals (at most that many ids)
-# are broadcast to pre-filter the known grants before the round's anti-join,
-# so late rounds do not shuffle every known grant again.
-LARGE_KNOWN_ROWS = 20_000_000
-SMALL_FRONTIER_ROWS = 1_000_000
-
 
 class RoundLimitReached(RuntimeError):
     """The transitive closure had not converged within the allowed rounds."""
@@ -56,7 +49,7 @@ def assert_unique(df: DataFrame, keys: list[str], what: str) -> None:
 def direct_edges_of(graph: AccessGraph, principals: DataFrame) -> DataFrame:
     """Edges whose source is one of ``principals``, as (principal_id, level, contact_id, *extra)."""
     seeds = principals.select(F.col("principal_id").alias("src")).distinct()
-    own = skew.spread_join(graph.edges, seeds, ["src"], "left_semi", graph.edges_hot, F.col("dst"))
+    own = graph.edges.join(seeds, on="src", how="left_semi")
     extra = [c for c in own.columns if c not in ("src", "dst", "direction", "level")]
     return own.select(
         F.col("src").alias("principal_id"), "level", F.col("dst").alias("contact_id"), *extra
@@ -78,14 +71,7 @@ def step(graph: AccessGraph, grants: DataFrame) -> DataFrame:
     relay = graph.relay
     if "relationship_id" in relay.columns:
         relay = relay.withColumnRenamed("relationship_id", "via")
-    joined = skew.spread_join(
-        relay,
-        grants,
-        ["contact_id", "level"],
-        "inner",
-        graph.relay_hot,
-        F.col("target"),
-    )
+    joined = skew.grid_join(relay, grants, ["contact_id", "level"], F.col("target"), F.col("principal_id"))
     extra = [c for c in joined.columns if c not in ("contact_id", "target", "principal_id", "level")]
     return joined.select("principal_id", "level", F.col("target").alias("contact_id"), *extra)
 
@@ -149,7 +135,6 @@ def closure(
     first = _checkpoint(decorate(dedupe(direct), 1))
     rounds = [first]
     frontier, frontier_rows = first, first.count()
-    known_rows = frontier_rows
     n = 1
     while frontier_rows > 0:
         n += 1
@@ -159,14 +144,9 @@ def closure(
         known = rounds[0].select(*GRANT_KEYS)
         for r in rounds[1:]:
             known = known.unionByName(r.select(*GRANT_KEYS))
-        if known_rows >= LARGE_KNOWN_ROWS and frontier_rows <= SMALL_FRONTIER_ROWS:
-            # Only grants of principals still spreading can collide.
-            spreading = frontier.select("principal_id").distinct()
-            known = known.join(F.broadcast(spreading), on="principal_id", how="left_semi")
         new = _checkpoint(decorate(candidates.join(known, on=GRANT_KEYS, how="left_anti"), n))
         # Counting a written table reads file footers only.
         frontier, frontier_rows = new, new.count()
-        known_rows += frontier_rows
         if frontier_rows:
             rounds.append(new)
     result = rounds[0]

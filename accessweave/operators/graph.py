@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accessweave.functions import expressions as X
-from accessweave.operators import skew
 
 
 def active_relationships(relationships: DataFrame, as_of: dt.date | str) -> DataFrame:
@@ -83,18 +82,10 @@ def delegators(contacts: DataFrame) -> DataFrame:
     )
 
 
-def relay_edges(
-    edges: DataFrame,
-    contacts: DataFrame,
-    hot: DataFrame | None = None,
-) -> DataFrame:
-    """Edges leaving a delegator; an A->B edge also needs its target in ``contacts``.
-
-    ``hot`` lists hub sources (see :func:`skew.hot_keys` on ``src``) so the
-    semi-join to the delegators stays balanced.
-    """
+def relay_edges(edges: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Edges leaving a delegator; an A->B edge also needs its target in ``contacts``."""
     sources = delegators(contacts).select(F.col("contact_id").alias("src"))
-    from_delegators = skew.spread_join(edges, sources, ["src"], "left_semi", hot, F.col("dst"))
+    from_delegators = edges.join(sources, on="src", how="left_semi")
     known = contacts.select(F.col("contact_id").alias("dst"))
     a_b = from_delegators.filter(F.col("direction") == "a_b").join(known, on="dst", how="left_semi")
     b_a = from_delegators.filter(F.col("direction") == "b_a")
@@ -106,14 +97,11 @@ class AccessGraph:
     """Edges and relay edges of one date, prepared once and shared by several grant jobs.
 
     ``relay`` has columns (contact_id, level, target): the delegator, the level
-    and the contact it passes access on to.  ``relay_hot`` lists its hub
-    delegators with their salt counts.
+    and the contact it passes access on to.
     """
 
     edges: DataFrame
     relay: DataFrame
-    edges_hot: DataFrame | None
-    relay_hot: DataFrame | None
     contacts: DataFrame
 
 
@@ -123,8 +111,6 @@ def build_access_graph(
     as_of: dt.date | str,
     levels: tuple[str, ...] = X.LEVELS,
     with_relationship_id: bool = False,
-    min_hot_rows: int = skew.DEFAULT_MIN_HOT_ROWS,
-    salted: bool = True,
 ) -> AccessGraph:
     """Edges of ``as_of`` and their deduplicated relay edges.
 
@@ -132,10 +118,7 @@ def build_access_graph(
     """
     extra = ("relationship_id",) if with_relationship_id else ()
     edges = directed_edges(relationships, as_of, levels, extra)
-    # Each relationship row yields at most two directions times two levels.
-    salted = salted and skew.may_have_hot_keys(relationships, min_hot_rows, rows_per_input=4)
-    edges_hot = skew.resolve_hot(skew.hot_keys(edges, ["src"], min_rows=min_hot_rows)) if salted else None
-    relay = relay_edges(edges, contacts, edges_hot).select(
+    relay = relay_edges(edges, contacts).select(
         F.col("src").alias("contact_id"), "level", F.col("dst").alias("target"), *extra
     )
     if with_relationship_id:
@@ -143,7 +126,4 @@ def build_access_graph(
         relay = relay.groupBy("contact_id", "level", "target").agg(F.min("relationship_id").alias("relationship_id"))
     else:
         relay = relay.distinct()
-    relay_hot = (
-        skew.resolve_hot(skew.hot_keys(relay, ["contact_id", "level"], min_rows=min_hot_rows)) if salted else None
-    )
-    return AccessGraph(edges, relay, edges_hot, relay_hot, contacts)
+    return AccessGraph(edges, relay, contacts)

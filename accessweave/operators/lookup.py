@@ -1,47 +1,21 @@
-"""Attach contact attributes to relationship endpoints without a hub-bound task.
-
-One large employer can be the endpoint of a tenth of all relationships.  A
-shuffled lookup join would send all of those rows to one task.  Here the
-endpoints with the most rows (a bounded list, see :func:`skew.hot_keys`) are
-looked up through a broadcast of just their contact rows, and the remaining
-rows use an ordinary shuffled join.  ``contacts`` holds one row per id, so
-the broadcast side has at most one row per hot key.
-"""
+"""Attach contact attributes to relationship endpoints."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accessweave.operators import skew
-
 
-def lookup_endpoint(
-    rows: DataFrame,
-    contacts: DataFrame,
-    endpoint: str,
-    columns: dict[str, str],
-    hot: DataFrame | None = None,
-) -> DataFrame:
+def lookup_endpoint(rows: DataFrame, contacts: DataFrame, endpoint: str, columns: dict[str, str]) -> DataFrame:
     """Left-join ``contacts`` on ``rows[endpoint] == contact_id``, adding ``columns`` (source -> new name).
 
-    A ``_found_<endpoint>`` flag tells whether the contact exists.  ``hot``
-    lists hub endpoints (for example :func:`skew.hot_keys_of_scan` on the
-    relationship table); without it this is a plain left join.
+    A ``_found_<endpoint>`` flag tells whether the contact exists.  ``contacts``
+    holds one row per id.  A large employer can be the endpoint of a tenth of
+    all rows; adaptive execution splits its partition.
     """
-    found = f"_found_{endpoint}"
     right = contacts.select(
         F.col("contact_id").alias(endpoint),
         *[F.col(src).alias(dst) for src, dst in columns.items()],
-        F.lit(True).alias(found),
+        F.lit(True).alias(f"_found_{endpoint}"),
     )
-    if hot is None:
-        return rows.join(right, on=endpoint, how="left")
-    hot = hot.select(endpoint)
-    hot_rows = rows.join(F.broadcast(hot), on=endpoint, how="left_semi")
-    cold_rows = rows.join(F.broadcast(hot), on=endpoint, how="left_anti")
-    hot_contacts = right.join(F.broadcast(hot), on=endpoint, how="left_semi")
-    # hot_contacts has at most one row per hot key, so it is safe to broadcast.
-    looked_hot = hot_rows.join(F.broadcast(hot_contacts), on=endpoint, how="left")
-    looked_cold = cold_rows.join(right, on=endpoint, how="left")
-    return looked_hot.unionByName(looked_cold)
+    return rows.join(right, on=endpoint, how="left")

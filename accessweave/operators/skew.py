@@ -1,13 +1,11 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
-
-Large organizations are hubs of the relationship graph: a single employer can
-sit on a tenth of all relationship rows, and thousands of users can hold it.
-A plain shuffle join sends every row of such a key to one task.  Here the
-heavy keys are found first (a partially aggregated count, then a bounded
-top-k, so the list of hot keys has a proven size and can be broadcast), the
-skewed side's rows of a hot key are spread over several salt buckets, and the
-other side's rows of that key are copied once per bucket.  Keys that are not
-hot keep salt 0 and join as usual, so the result is exactly the plain join.
+"""A join that stays balanced when one key has many rows on both sides.
+
+A large organization can pass on access to a million contacts and be held by
+thousands of users.  Both inputs of such a key are small, but their join is
+not, and a plain shuffle join makes all of it in one task.  Adaptive execution
+doesn't help: it looks at the size of the inputs.  Here the rows of a heavy key
+are laid out on a grid: one side picks the row, the other the column, and every
+cell is joined on its own.
 """
 
 from __future__ import annotations
@@ -15,102 +13,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALT = "_salt"
-N_SALT = "_n_salt"
-
-# A key is hot when it holds at least this many rows of the skewed side: about
-# what one task handles comfortably (tens of MB of join rows).
-DEFAULT_MIN_HOT_ROWS = 1_000_000
-# Upper bound on the number of hot keys; this bounds the broadcast table.
-DEFAULT_MAX_HOT_KEYS = 2_000
-# Upper bound on the buckets one hot key is spread over.
-DEFAULT_MAX_SALT = 512
-
-
-def hot_keys(
-    df: DataFrame,
-    keys: list[str],
-    min_rows: int = DEFAULT_MIN_HOT_ROWS,
-    max_keys: int = DEFAULT_MAX_HOT_KEYS,
-    max_salt: int = DEFAULT_MAX_SALT,
-) -> DataFrame:
-    """Keys holding at least ``min_rows`` rows, with the number of buckets to spread each over.
-
-    At most ``max_keys`` rows come back (the heaviest keys), so the result is
-    always safe to broadcast.  A key left out simply joins unsalted.
-    """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    heaviest = counts.filter(F.col("_rows") >= F.lit(min_rows)).orderBy(F.col("_rows").desc()).limit(max_keys)
-    n_salt = F.least(F.lit(max_salt), F.ceil(F.col("_rows") / F.lit(min_rows))).cast("int")
-    return heaviest.select(*keys, n_salt.alias(N_SALT))
+# Rows of each side that meet in one cell of the grid, on average.
+CELL_SIDE = 4096
 
 
-def may_have_hot_keys(df: DataFrame, min_rows: int, rows_per_input: int = 1) -> bool:
-    """False when ``df`` is too small for any key to reach ``min_rows``.
+def heavy_keys(left: DataFrame, right: DataFrame, keys: list[str], cell_side: int = CELL_SIDE) -> DataFrame:
+    """Keys whose join makes more rows than a cell, with the grid's numbers of rows and columns.
 
-    ``df`` is typically a scan (whose count comes from file metadata) and
-    ``rows_per_input`` bounds how many rows each input row becomes downstream.
+    There can't be more of them than output rows / ``cell_side`` squared, which
+    keeps the table small enough to broadcast at every size of the output.
     """
-    return df.count() * rows_per_input >= min_rows
-
+    count = lambda df, name: df.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias(name))
+    both = count(left, "_left").join(count(right, "_right"), on=keys)
+    parts = lambda name: F.ceil(F.col(name) / cell_side).cast("int")
+    heavy = both.filter(F.col("_left") * F.col("_right") > float(cell_side) ** 2)
+    return heavy.select(*keys, parts("_left").alias("_rows"), parts("_right").alias("_columns"))
 
-def resolve_hot(hot: DataFrame) -> DataFrame | None:
-    """Evaluate a hot-key table once; None when no key is hot.
-
-    The table has at most ``max_keys`` rows by construction, so bringing it to
-    the driver and back as a local relation is bounded, and later joins
-    broadcast it without recomputing the count each time.
-    """
-    rows = hot.collect()
-    if not rows:
-        return None
-    return hot.sparkSession.createDataFrame(rows, hot.schema)
 
-
-def hot_keys_of_scan(
-    scan: DataFrame, keys: list[str], min_rows: int = DEFAULT_MIN_HOT_ROWS, rows_per_input: int = 1
-) -> DataFrame | None:
-    """Hot keys found on a table scan, or None when the table is too small to have any.
-
-    Counting on the raw scan (before deduplication or filters) over-counts,
-    so it finds every hot key of anything derived from it; salting a key that
-    turns out lukewarm only costs a few copied rows.
-    """
-    if not may_have_hot_keys(scan, min_rows, rows_per_input):
-        return None
-    return resolve_hot(hot_keys(scan, keys, min_rows=min_rows))
-
-
-def _with_n_salt(df: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
-    # ``hot`` has at most max_keys rows by construction, so broadcasting it is safe.
-    return df.join(F.broadcast(hot), on=keys, how="left").withColumn(
-        N_SALT, F.coalesce(F.col(N_SALT), F.lit(1))
-    )
-
-
-def spread_join(
-    skewed: DataFrame,
-    other: DataFrame,
-    keys: list[str],
-    how: str,
-    hot: DataFrame | None,
-    spread_by: Column,
+def grid_join(
+    left: DataFrame, right: DataFrame, keys: list[str], left_by: Column, right_by: Column, cell_side: int = CELL_SIDE
 ) -> DataFrame:
-    """``skewed.join(other, keys, how)``, with hot keys spread over salt buckets.
+    """``left.join(right, keys)``; ``left_by`` and ``right_by`` should vary within a key."""
+    heavy = F.broadcast(heavy_keys(left, right, keys, cell_side))
 
-    ``how`` is ``inner``, ``left_semi`` or ``left_anti``; ``skewed`` is the left
-    side.  ``spread_by`` picks the bucket of a skewed row and should vary within
-    a key (for example the far end of an edge).
-    """
-    if how not in ("inner", "left_semi", "left_anti"):
-        raise ValueError(f"unsupported join type for a salted join: {how}")
-    if hot is None:
-        return skewed.join(other, on=keys, how=how)
-    left = _with_n_salt(skewed, hot, keys).withColumn(
-        SALT, F.pmod(F.xxhash64(spread_by), F.col(N_SALT)).cast("int")
-    )
-    right = _with_n_salt(other, hot, keys).withColumn(
-        SALT, F.explode(F.sequence(F.lit(0), F.col(N_SALT) - F.lit(1)))
-    )
-    joined = left.drop(N_SALT).join(right.drop(N_SALT), on=[*keys, SALT], how=how)
-    return joined.drop(SALT)
+    def placed(df: DataFrame, own: str, by: Column, other: str) -> DataFrame:
+        size = lambda name: F.coalesce(F.col(name), F.lit(1))
+        with_size = df.join(heavy, on=keys, how="left").withColumn(f"{own}_at", F.pmod(F.xxhash64(by), size(own)).cast("int"))
+        copies = F.explode(F.sequence(F.lit(0), size(other) - 1))
+        return with_size.withColumn(f"{other}_at", copies).drop("_rows", "_columns")
+
+    cells = ["_rows_at", "_columns_at"]
+    return placed(left, "_rows", left_by, "_columns").join(placed(right, "_columns", right_by, "_rows"), on=[*keys, *cells]).drop(*cells)

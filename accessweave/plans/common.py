@@ -11,7 +11,7 @@ from pyspark.sql.window import Window
 from accessweave.operators import grants as G
 from accessweave.operators import policies as P
 from accessweave.operators.graph import AccessGraph, build_access_graph
-from accessweave.sources import schemas
+from accessweave.sources import schemas, snapshots
 from accessweave.sources.tables import read_table
 
 # Evaluation date of the jobs when none is given: the last day of the
@@ -82,6 +82,16 @@ def compute_grants(
     return G.effective_grants(graph, seeds)
 
 
+def grants_for(t: Tables, as_of: dt.date, transitive: bool = False, grants_at: str | None = None) -> DataFrame:
+    """The latest grant snapshot stored at ``grants_at``; without one, the grants are computed.
+
+    A stored snapshot keeps the date and inheritance it was built with.
+    """
+    if grants_at:
+        return snapshots.load_grants(t.spark, grants_at)
+    return compute_grants(t.contacts(), t.relationships(), t.principals(), as_of, transitive)
+
+
 def rank_top(df: DataFrame, value: str, tie: str, k: int) -> DataFrame:
     """The ``k`` rows with the largest ``value``, ties to the smaller ``tie``, ranked 1..k.
 

@@ -18,7 +18,7 @@ from accessweave.operators import enforce as E
 from accessweave.operators.components import connected_components
 from accessweave.operators import grants as G
 from accessweave.operators import graph as GR
-from accessweave.plans.common import DEFAULT_AS_OF, Tables, access_graph, as_date, compute_grants, rank_top
+from accessweave.plans.common import DEFAULT_AS_OF, Tables, access_graph, as_date, compute_grants, grants_for, rank_top
 from accessweave.sources import snapshots
 
 GRANT_COLUMNS = ["principal_id", "level", "contact_id"]
@@ -55,7 +55,7 @@ def inherited_grants(spark: SparkSession, root: str, as_of: dt.date | str = DEFA
 
 
 def _grants(t: Tables, as_of: dt.date, transitive: bool = False) -> DataFrame:
-    return compute_grants(t.contacts(), t.relationships(), t.principals(), as_of, transitive)
+    return grants_for(t, as_of, transitive)
 
 
 def _snapshot(spark: SparkSession, root: str, as_of: dt.date | str, transitive: bool, location: str | None) -> DataFrame:
@@ -186,26 +186,53 @@ def deleted_contact_grants(spark: SparkSession, root: str, as_of: dt.date | str
     return grants.join(deleted, on="contact_id", how="left_semi").select(*GRANT_COLUMNS)
 
 
-def viewable_contacts(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """Contact records each grant-holding principal may view, through its relationships."""
+def viewable_contacts(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+    transitive: bool = False,
+    grants_at: str | None = None,
+) -> DataFrame:
+    """Contact records each grant-holding principal may view, through its relationships.
+
+    ``transitive`` follows chains of any length; ``grants_at`` names a stored snapshot to use instead.
+    """
     t = Tables(spark, root)
-    grants = _grants(t, as_date(as_of))
+    grants = grants_for(t, as_date(as_of), transitive, grants_at)
     rows = t.contacts().select("contact_id", "display_name")
     return E.permitted_rows(rows, grants, X.VIEW).select("principal_id", "contact_id", "display_name")
 
 
-def editable_contacts(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """Contact records each grant-holding principal may edit."""
+def editable_contacts(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+    transitive: bool = False,
+    grants_at: str | None = None,
+) -> DataFrame:
+    """Contact records each grant-holding principal may edit.
+
+    ``transitive`` follows chains of any length; ``grants_at`` names a stored snapshot to use instead.
+    """
     t = Tables(spark, root)
-    grants = _grants(t, as_date(as_of))
+    grants = grants_for(t, as_date(as_of), transitive, grants_at)
     rows = t.contacts().select("contact_id", "display_name", "is_deleted")
     return E.permitted_rows(rows, grants, X.EDIT).select("principal_id", "contact_id", "display_name", "is_deleted")
 
 
-def contact_search_filter(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """Contact search widened by grants: own record plus every contact granted at VIEW."""
+def contact_search_filter(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+    transitive: bool = False,
+    grants_at: str | None = None,
+) -> DataFrame:
+    """Contact search widened by grants: own record plus every contact granted at VIEW.
+
+    ``transitive`` follows chains of any length; ``grants_at`` names a stored snapshot to use instead.
+    """
     t = Tables(spark, root)
-    grants = _grants(t, as_date(as_of))
+    grants = grants_for(t, as_date(as_of), transitive, grants_at)
     eligible = G.eligible_principals(t.principals())
     rows = t.contacts().select("contact_id", "display_name", "contact_type", "is_deleted")
     return E.own_record_or_granted(rows, grants, eligible, X.VIEW).select(
@@ -213,10 +240,19 @@ def contact_search_filter(spark: SparkSession, root: str, as_of: dt.date | str =
     )
 
 
-def permitted_emails(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
-    """Email rows each grant-holding principal may see through its VIEW grants."""
+def permitted_emails(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+    transitive: bool = False,
+    grants_at: str | None = None,
+) -> DataFrame:
+    """Email rows each grant-holding principal may see through its VIEW grants.
+
+    ``transitive`` follows chains of any length; ``grants_at`` names a stored snapshot to use instead.
+    """
     t = Tables(spark, root)
-    grants = _grants(t, as_date(as_of))
+    grants = grants_for(t, as_date(as_of), transitive, grants_at)
     emails = t.read("contact_emails").select("email_id", "contact_id", "email", "is_primary")
     return E.permitted_rows(emails, grants, X.VIEW).select(
         "principal_id", "email_id", "contact_id", "email", "is_primary"

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from accessweave.functions import expressions as X
 from accessweave.operators import enforce as E
 from accessweave.operators import grants as G
-from accessweave.operators import skew
 from accessweave.plans.common import DEFAULT_AS_OF, Tables, access_graph, as_date, rank_top
 from accessweave.sources import snapshots
 from accessweave.workspace import new_folder
@@ -35,8 +34,10 @@ def required_level(spark: SparkSession, root: str) -> DataFrame:
     return E.required_level(requests).select("request_id", "action", "level")
 
 
-def _sender_grants(t: Tables, requests: DataFrame, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
-    """Effective grants of the grant-holding principals that sent ``requests``, and those holding any VIEW grant.
+def _sender_grants(
+    t: Tables, requests: DataFrame, as_of: dt.date, transitive: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Grants of the grant-holding principals that sent ``requests``, and those holding any VIEW grant.
 
     Holding any VIEW grant is the same as holding a direct one (inherited
     grants need a direct grant first), so holders come from the direct grants.
@@ -45,7 +46,7 @@ def _sender_grants(t: Tables, requests: DataFrame, as_of: dt.date) -> tuple[Data
     seeds = G.eligible_principals(t.principals()).join(senders, on="principal_id", how="left_semi")
     graph = access_graph(t.contacts(), t.relationships(), as_of)
     holders = E.view_holders(G.direct_grants(graph, seeds))
-    return G.effective_grants(graph, seeds), holders
+    return (G.transitive_grants if transitive else G.effective_grants)(graph, seeds), holders
 
 
 def request_grants(t: Tables, requests: DataFrame, as_of: dt.date) -> DataFrame:
@@ -53,21 +54,31 @@ def request_grants(t: Tables, requests: DataFrame, as_of: dt.date) -> DataFrame:
     return _sender_grants(t, requests, as_of)[0]
 
 
-def decide(t: Tables, as_of: dt.date) -> DataFrame:
+def decide(t: Tables, as_of: dt.date, transitive: bool = False, grants_at: str | None = None) -> DataFrame:
     """Decisions for every distinct request (not stored)."""
     requests = E.first_deliveries(t.requests())
-    grants, holders = _sender_grants(t, requests, as_of)
+    if grants_at:
+        grants, holders = snapshots.load_grants(t.spark, grants_at), None
+    else:
+        grants, holders = _sender_grants(t, requests, as_of, transitive)
     resolved = E.resolve_principals(t.principals(), t.contacts())
-    hot = skew.hot_keys_of_scan(t.requests().select("principal_id"), ["principal_id"])
-    return E.authorize(requests, grants, resolved, hot=hot, holders=holders)
+    return E.authorize(requests, grants, resolved, holders=holders)
 
 
 def authorize_requests(
-    spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, location: str | None = None
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+    location: str | None = None,
+    transitive: bool = False,
+    grants_at: str | None = None,
 ) -> DataFrame:
-    """Decide a batch of requests and store the decision table; returns the stored table."""
+    """Decide a batch of requests and store the decision table; returns the stored table.
+
+    ``transitive`` follows chains of any length; ``grants_at`` names a stored snapshot to use instead.
+    """
     t = Tables(spark, root)
-    decisions = decide(t, as_date(as_of)).select(*DECISION_COLUMNS)
+    decisions = decide(t, as_date(as_of), transitive, grants_at).select(*DECISION_COLUMNS)
     where = location or new_folder(spark, "request_decisions")
     path = snapshots.save_version(decisions, where)
     return spark.read.parquet(path).select(*DECISION_COLUMNS)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -25,28 +25,28 @@ class Ingested:
     quarantine: DataFrame
 
 
+def _split(rows: DataFrame, key: str, usable: Column, columns: list[str]) -> Ingested:
+    """``usable`` rows whose ``key`` is theirs alone, and all others.
+
+    Rows without a key are set aside before rows are counted by key, so they never meet in one task.
+    """
+    keyed = rows.filter(F.col(key).isNotNull()).withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    good = usable & (F.col("_n") == F.lit(1))
+    keyless = rows.filter(F.col(key).isNull()).select(*columns)
+    return Ingested(keyed.filter(good).select(*columns), keyed.filter(~good).select(*columns).unionByName(keyless))
+
+
 def clean_contacts(raw: DataFrame) -> Ingested:
     """Contacts with one row per id; NULL or repeated ids (all copies) go to quarantine."""
     rows = empty_text_as_null(raw, ["contact_type", "display_name", "external_identifier"])
-    counted = rows.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("contact_id")))
-    usable = F.col("contact_id").isNotNull() & (F.col("_n") == F.lit(1))
-    columns = [f.name for f in schemas.CONTACTS.fields]
-    return Ingested(counted.filter(usable).select(*columns), counted.filter(~usable).select(*columns))
+    return _split(rows, "contact_id", F.lit(True), [f.name for f in schemas.CONTACTS.fields])
 
 
 def clean_relationships(raw: DataFrame) -> Ingested:
     """Relationships with exact repeats collapsed; keyless or conflicting ids go to quarantine."""
     rows = empty_text_as_null(raw.distinct(), ["description"])
-    counted = rows.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("relationship_id")))
-    usable = (
-        F.col("relationship_id").isNotNull()
-        & (F.col("_n") == F.lit(1))
-        & F.col("contact_id_a").isNotNull()
-        & F.col("contact_id_b").isNotNull()
-        & F.col("relationship_type_id").isNotNull()
-    )
-    columns = [f.name for f in schemas.RELATIONSHIPS.fields]
-    return Ingested(counted.filter(usable).select(*columns), counted.filter(~usable).select(*columns))
+    whole = F.col("contact_id_a").isNotNull() & F.col("contact_id_b").isNotNull() & F.col("relationship_type_id").isNotNull()
+    return _split(rows, "relationship_id", whole, [f.name for f in schemas.RELATIONSHIPS.fields])
 
 
 def _store(spark: SparkSession, result: Ingested, name: str, location: str | None) -> DataFrame:

@@ -103,14 +103,21 @@ def stream_authorize_requests(
     as_of: dt.date | str = DEFAULT_AS_OF,
     location: str | None = None,
     max_files_per_trigger: int | None = None,
+    transitive: bool = False,
+    grants_at: str | None = None,
 ) -> DataFrame:
-    """Decide requests as they arrive against a stored grant snapshot; redeliveries add nothing."""
+    """Decide requests as they arrive against a stored grant snapshot; redeliveries add nothing.
+
+    The snapshot is the latest at ``grants_at``, or else one made at the start, with ``transitive`` inheritance if asked.
+    """
     t = Tables(spark, root)
     day = as_date(as_of)
     sink, checkpoint = _folders(spark, location, "stream_request_decisions")
     snapshot_at = f"{sink.rsplit('/', 1)[0]}/grant_snapshot"
-    grants = compute_grants(t.contacts(), t.relationships(), t.principals(), day)
-    stored = snapshots.load_grants(spark, snapshot_at, snapshots.save_grants(grants, snapshot_at))
+    if not grants_at:
+        grants_at = snapshot_at
+        snapshots.save_grants(compute_grants(t.contacts(), t.relationships(), t.principals(), day, transitive), grants_at)
+    stored = snapshots.load_grants(spark, grants_at)
     resolved = E.resolve_principals(t.principals(), t.contacts())
     table = AppendTable(spark, sink)
 

@@ -88,8 +88,7 @@ def test_duplicate_rows_change_nothing(spark):
     assert as_sets(G.transitive_grants(g1, seeds)) == as_sets(G.transitive_grants(g2, seeds))
 
 
-def test_frontier_filter_keeps_the_closure_exact(spark, monkeypatch):
-    monkeypatch.setattr(G, "LARGE_KNOWN_ROWS", 0)
+def test_second_degree_closure(spark):
     g = graph(spark)
     seeds = G.eligible_principals(fx.principals(spark))
     transitive = as_sets(G.transitive_grants(g, seeds))

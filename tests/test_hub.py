@@ -1,8 +1,9 @@
-"""A hub organization: salted grant joins engage and give exactly the unsalted result."""
+"""A hub organization: its members see each other, whether or not its join is spread over several cells."""
 
 import datetime as dt
 
 from accessweave.operators import grants as G
+from accessweave.operators import skew
 from accessweave.operators.graph import build_access_graph
 from accessweave.sources import schemas
 
@@ -10,7 +11,7 @@ AS_OF = dt.date(2024, 6, 15)
 MEMBERS = 300
 
 
-def test_hub_grants_salted_equal_plain(spark):
+def test_hub_grants(spark, monkeypatch):
     # Made-up organization 1 with MEMBERS individuals; each member may view the
     # organization and the organization passes view access back to every member.
     contacts = [(1, "Organization", "Hub", False, None, None, None)] + [
@@ -21,11 +22,10 @@ def test_hub_grants_salted_equal_plain(spark):
     rels_df = spark.createDataFrame(rels, schemas.RELATIONSHIPS)
     principals = spark.createDataFrame([(i, False) for i in range(2, MEMBERS + 2)], "principal_id long, edit_all boolean")
     seeds = G.eligible_principals(principals)
-    salted = build_access_graph(contacts_df, rels_df, AS_OF, min_hot_rows=50)
-    plain = build_access_graph(contacts_df, rels_df, AS_OF, salted=False)
-    assert salted.relay_hot is not None and salted.relay_hot.count() == 1
-    got = G.effective_grants(salted, seeds)
-    assert "_salt" in got._jdf.queryExecution().executedPlan().toString()
-    want = G.effective_grants(plain, seeds)
-    assert got.count() == MEMBERS * (MEMBERS + 1)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    graph = build_access_graph(contacts_df, rels_df, AS_OF)
+    want = {(i, "VIEW", j) for i in range(2, MEMBERS + 2) for j in range(1, MEMBERS + 2)}
+    for cell_side in (4096, 50):
+        monkeypatch.setattr(skew.heavy_keys, "__defaults__", (cell_side,))
+        monkeypatch.setattr(skew.grid_join, "__defaults__", (cell_side,))
+        got = [tuple(r) for r in G.effective_grants(graph, seeds).select("principal_id", "level", "contact_id").collect()]
+        assert len(got) == len(want) and set(got) == want

@@ -103,7 +103,7 @@ def test_grants_match_breadth_first_search(spark, graph):
         schemas.RELATIONSHIPS,
     )
     principals = spark.createDataFrame([(p, False) for p in range(1, N + 2)], "principal_id long, edit_all boolean")
-    g = build_access_graph(contacts, rels, AS_OF, min_hot_rows=2)
+    g = build_access_graph(contacts, rels, AS_OF)
     seeds = G.eligible_principals(principals)
     got_eff = {tuple(r) for r in G.effective_grants(g, seeds).collect()}
     got_tr = {tuple(r) for r in G.transitive_grants(g, seeds).select(*G.GRANT_KEYS).collect()}

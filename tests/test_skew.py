@@ -1,17 +1,23 @@
-"""Salted joins give exactly the plain join, with and without hot keys."""
+"""The grid join gives exactly the plain join, whichever side a key is heavy on."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from accessweave.operators import skew
 
 
-def test_spread_join_is_exact(spark):
-    big = spark.range(0, 5000).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
-    big = big.unionByName(spark.range(0, 50).select(F.lit(7).cast("long").alias("k"), F.col("id").alias("v")))
-    small = spark.createDataFrame([(0, "a"), (0, "b"), (1, "c"), (7, "d"), (9, "e")], "k long, w string")
-    hot = skew.hot_keys(big, ["k"], min_rows=100, max_keys=2)
-    assert hot.count() == 2
-    for how in ("inner", "left_semi", "left_anti"):
-        plain = sorted(map(tuple, big.join(small, "k", how).collect()))
-        salted = sorted(map(tuple, skew.spread_join(big, small, ["k"], how, hot, F.col("v")).collect()))
-        assert salted == plain, how
+@pytest.mark.parametrize("cell_side", [2, 7, 4096])
+def test_grid_join_is_exact(spark, cell_side):
+    left = spark.range(0, 200).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
+    left = left.unionByName(spark.createDataFrame([(7, 1), (7, 1), (8, None), (None, 5)], "k long, v long"))
+    right = spark.range(0, 40).select((F.col("id") % 2).alias("k"), F.col("id").alias("w"))
+    right = right.unionByName(spark.createDataFrame([(7, 1), (8, 2), (9, 3), (None, 4)], "k long, w long"))
+    rows = lambda df: sorted(map(str, df.select("k", "v", "w").collect()))
+    assert rows(skew.grid_join(left, right, ["k"], F.col("v"), F.col("w"), cell_side)) == rows(left.join(right, "k"))
+
+
+def test_grid_follows_the_rows_of_both_sides(spark):
+    left = spark.range(0, 100).select((F.col("id") % 2).alias("k"))
+    right = spark.createDataFrame([(0,)] * 25 + [(1,)], "k long")
+    heavy = skew.heavy_keys(left, right, ["k"], cell_side=10)
+    assert [tuple(r) for r in heavy.collect()] == [(0, 5, 3)]
