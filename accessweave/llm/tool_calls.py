@@ -38,6 +38,39 @@ def _depths(calls: DataFrame, uses: DataFrame) -> DataFrame:
     return done
 
 
+def _checked(calls: DataFrame, schemas: DataFrame) -> DataFrame:
+    """(conv_id, call_id, uses, problems) of every id, without the arguments' values."""
+    tools = schemas.filter(F.col("name").isNotNull()).groupBy("name").agg(F.collect_set(F.struct("field", "type", "required")).alias("_rules"))
+    entries = F.map_entries(F.expr("try_variant_get(try_parse_json(arguments), '$', 'map<string,variant>')"))
+    fields = F.transform(entries, lambda e: F.struct(
+        e["key"].alias("field"), F.schema_of_variant(e["value"]).alias("kind"), F.try_variant_get(e["value"], '$["$result_of"]', "string").alias("used_id")
+    ))
+    given = calls.select(*KEYS, "turn", "name", F.xxhash64("arguments").alias("_hash"), fields.alias("_fields"))
+    one = given.groupBy(*KEYS).agg(F.min(F.struct("turn", "name", "_hash", "_fields")).alias("_call")).select(*KEYS, "_call.name", "_call._fields")
+    known = one.join(tools, on="name", how="left")
+
+    rules = F.coalesce("_rules", F.array().cast(tools.schema["_rules"].dataType))
+    kind = lambda f: (
+        F.when(f["kind"].startswith("OBJECT"), "object").when(f["kind"].startswith("ARRAY"), "array").when(f["kind"] == "BIGINT", "integer")
+        .when(f["kind"].rlike("^(DECIMAL|DOUBLE|FLOAT)"), "number").when(f["kind"] == "VOID", "null").otherwise(F.lower(f["kind"]))
+    )
+    fits = lambda f, r: f["used_id"].isNotNull() | (kind(f) == r["type"]) | ((kind(f) == "integer") & (r["type"] == "number"))
+    unknown = F.filter("_fields", lambda f: ~F.exists(rules, lambda r: F.coalesce(r["field"] == f["field"], F.lit(False))))
+    wrong = F.filter("_fields", lambda f: F.exists(rules, lambda r: F.coalesce(r["field"] == f["field"], F.lit(False)))
+                     & ~F.exists(rules, lambda r: F.coalesce((r["field"] == f["field"]) & fits(f, r), F.lit(False))))
+    missing = F.filter(rules, lambda r: F.coalesce(r["required"], F.lit(False)) & ~F.exists("_fields", lambda f: f["field"] == r["field"]))
+    named = lambda what, found: F.transform(found, lambda x: F.concat(F.lit(what), x["field"]))
+    none = F.array().cast("array<string>")
+    problems = F.concat(
+        F.when(F.col("_fields").isNull(), F.array(F.lit("arguments are no JSON object"))).otherwise(
+            F.concat(named("unknown ", unknown), named("wrong type ", wrong), named("missing ", missing))
+        ),
+        F.when(F.col("_rules").isNull(), F.array(F.lit("unknown tool"))).otherwise(none),
+    )
+    uses = F.array_compact(F.transform(F.coalesce("_fields", F.array().cast(given.schema["_fields"].dataType)), lambda f: f["used_id"]))
+    return known.select(*KEYS, uses.alias("uses"), F.array_sort(F.array_distinct(problems)).alias("problems"))
+
+
 def link_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
     """(conv_id, call_id, turn, step, status, problems, linked) of every call and of every result without a call.
 
@@ -48,43 +81,28 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Data
     holds of ``orphan_result``, ``repeated_id``, ``invalid``, ``unordered`` (a
     cycle or a missing call), ``no_result`` and ``ok``.  ``linked`` is the call
     with its result as JSON, keys sorted and without spaces.  NULL ids link to
-    nothing; of several results to one call the smallest content counts.
-    """
-    parsed = calls.select("conv_id", "turn", "call_id", "name", F.try_parse_json("arguments").alias("_arguments"))
-    per_id = parsed.groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("_copies"), F.min_by(F.struct("turn", "name", "_arguments"), F.struct("turn", "name")).alias("_call")
-    ).select(*KEYS, "_copies", "_call.*")
-    arguments = per_id.select(*KEYS, "name", F.expr("try_variant_get(_arguments, '$', 'map<string,variant>')").alias("_map"))
-    fields = arguments.select(*KEYS, "name", F.explode("_map").alias("field", "_value")).select(
-        *KEYS, "name", "field",
-        F.expr("try_variant_get(_value, '$[\"$result_of\"]', 'string')").alias("used_id"),
-        F.schema_of_variant("_value").alias("_kind"),
-    )
-    steps = _depths(per_id.filter(F.col("call_id").isNotNull()), fields.filter(F.col("used_id").isNotNull()).select(*KEYS, "used_id"))
+    nothing; of several calls with one id the first by turn and name is shown,
+    of several results to one call the smallest content.
 
-    kind = (
-        F.when(F.col("used_id").isNotNull(), F.lit("any")).when(F.col("_kind").startswith("OBJECT"), "object").when(F.col("_kind").startswith("ARRAY"), "array")
-        .when(F.col("_kind") == "BIGINT", "integer").when(F.col("_kind").rlike("^(DECIMAL|DOUBLE|FLOAT)"), "number").when(F.col("_kind") == "VOID", "null")
-        .otherwise(F.lower("_kind"))
-    )
-    rules = schemas.select("name", "field", F.col("type").alias("_type"), F.col("required").alias("_required"))
-    given = fields.withColumn("_is", kind).join(rules, on=["name", "field"], how="left")
-    fits = (F.col("_is") == "any") | (F.col("_is") == F.col("_type")) | ((F.col("_is") == "integer") & (F.col("_type") == "number"))
-    wrong = given.filter(~F.coalesce(fits, F.lit(False))).select(*KEYS, F.concat(F.when(F.col("_type").isNull(), "unknown ").otherwise("wrong type "), F.col("field")).alias("_problem"))
-    missing = arguments.join(rules.filter(F.col("_required")), on="name").filter(~F.coalesce(F.map_contains_key("_map", F.col("field")), F.lit(False))).select(
-        *KEYS, F.concat(F.lit("missing "), F.col("field")).alias("_problem")
-    )
-    no_tool = arguments.join(rules.select("name").distinct(), on="name", how="left_anti").select(*KEYS, F.lit("unknown tool").alias("_problem"))
-    unreadable = arguments.filter(F.col("_map").isNull()).select(*KEYS, F.lit("arguments are no JSON object").alias("_problem"))
-    problems = wrong.unionByName(missing).unionByName(no_tool).unionByName(unreadable).groupBy(*KEYS).agg(F.array_sort(F.collect_set("_problem")).alias("problems"))
+    Checks and steps work on field names and types only, so arguments and
+    contents are shuffled once, for the join of calls with results.
+    """
+    scratch = Scratch(calls.sparkSession, "call-checks")
+    checked = scratch.write(_checked(calls.filter(F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()), schemas))
+    steps = _depths(checked, checked.select(*KEYS, F.explode("uses").alias("used_id")))
+    facts = checked.select(*KEYS, "problems").join(steps, on=KEYS, how="left")
 
+    first = F.min(F.struct("turn", "name", F.xxhash64("arguments").alias("_hash"), "arguments"))
+    asked = calls.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_copies"), first.alias("_call")).select(*KEYS, "_copies", "_call.*")
     answers = results.groupBy(*KEYS).agg(F.min("content").alias("_content"), F.lit(True).alias("_answered"))
-    joined = per_id.withColumn("_called", F.lit(True)).join(answers, on=KEYS, how="full").join(steps, on=KEYS, how="left").join(problems, on=KEYS, how="left")
+    # The full join comes last: its result has no partitioning that a further join could use.
+    joined = asked.join(facts, on=KEYS, how="left").join(answers, on=KEYS, how="full")
     status = (
-        F.when(F.col("_called").isNull(), "orphan_result").when(F.col("_copies") > 1, "repeated_id").when(F.col("problems").isNotNull(), "invalid")
+        F.when(F.col("_copies").isNull(), "orphan_result").when(F.col("_copies") > 1, "repeated_id").when(F.size("problems") > 0, "invalid")
         .when(F.col("step").isNull(), "unordered").when(F.col("_answered").isNull(), "no_result").otherwise("ok")
     )
     # Variant objects keep their keys sorted, so nested objects come out in one order too.
+    given = F.coalesce(F.to_json(F.try_parse_json("arguments")), F.lit("null"))
     text = F.to_json(F.struct(F.col("call_id").alias("id"), F.col("name"), F.col("_content").alias("result")))
-    linked = F.concat(F.lit('{"arguments":'), F.coalesce(F.to_json("_arguments"), F.lit("null")), F.when(text == "{}", "}").otherwise(F.concat(F.lit(","), F.substring(text, F.lit(2), F.length(text)))))
+    linked = F.concat(F.lit('{"arguments":'), given, F.when(text == "{}", "}").otherwise(F.concat(F.lit(","), F.substring(text, F.lit(2), F.length(text)))))
     return joined.select(*KEYS, "turn", "step", status.alias("status"), F.coalesce("problems", F.array().cast("array<string>")).alias("problems"), linked.alias("linked"))
