@@ -34,9 +34,8 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def as_date(value: dt.date | str) -> Column:
-    if isinstance(value, str):
-        value = dt.date.fromisoformat(value)
-    return F.lit(value).cast("date")
+    text = value if isinstance(value, str) else value.isoformat()
+    return F.lit(text).cast("date")
 
 
 def active_on(as_of: dt.date | str, prefix: str = "") -> Column:
