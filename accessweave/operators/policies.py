@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from accessweave.functions import expressions as X
 
@@ -68,6 +69,38 @@ def _override(mode: Column) -> Column:
     return F.coalesce(mode, F.lit(0)) != F.lit(0)
 
 
+def policy_versions(type_attributes: DataFrame, changes: DataFrame, policy_fields: DataFrame) -> DataFrame:
+    """Policy rows with the time from which (``valid_from``) and until which (``valid_to``, exclusive) each holds.
+
+    ``type_attributes`` holds the settings before the first change; NULL ends
+    are open.  Of several changes to one setting the latest counts, ties to the
+    largest ``change_id``.  Grows with the edits to a type, never with writes.
+    """
+    first = type_attributes.select(
+        "relationship_type_id", "field_key", "field_value", F.lit(None).cast("timestamp").alias("ts"), F.lit(None).cast("long").alias("change_id")
+    )
+    settings = first.unionByName(changes.select(*first.columns))
+    starts = settings.select("relationship_type_id", F.col("ts").alias("valid_from")).distinct()
+    following = F.lead("valid_from").over(Window.partitionBy("relationship_type_id").orderBy(F.col("valid_from").asc_nulls_first()))
+    versions = starts.withColumn("valid_to", following)
+    in_place = settings.join(versions, on="relationship_type_id").filter(F.col("ts").isNull() | (F.col("ts") <= F.col("valid_from")))
+    period = ["relationship_type_id", "valid_from", "valid_to"]
+    current = in_place.groupBy(*period, "field_key").agg(F.max_by("field_value", F.struct("ts", "change_id")).alias("field_value"))
+    # Each version is pivoted like a type of its own.
+    as_type = current.withColumn("relationship_type_id", F.struct(*period))
+    return pivot_policies(as_type, policy_fields).select("relationship_type_id.*", *POLICY_SETTINGS)
+
+
+def apply_policies_in_force(writes: DataFrame, versions: DataFrame) -> DataFrame:
+    """:func:`apply_write_policies` with the policies of each write's own ``ts``; see :func:`policy_versions`."""
+    periods = versions.select(
+        F.col("relationship_type_id").cast("string").alias("_type_text"), "valid_from", "valid_to", *POLICY_SETTINGS, F.lit(True).alias("_has_policy")
+    )
+    in_force = (F.col("valid_from").isNull() | (F.col("valid_from") <= F.col("ts"))) & (F.col("valid_to").isNull() | (F.col("ts") < F.col("valid_to")))
+    same_type = X.type_key_prefix(F.col("type_key")) == F.col("_type_text")
+    return _corrected(writes.join(periods, on=same_type & in_force, how="left").drop("_type_text", "valid_from", "valid_to"))
+
+
 def apply_write_policies(writes: DataFrame, type_policies: DataFrame, key: str = "type_key") -> DataFrame:
     """Flags of pending relationship writes after their type's policy.
 
@@ -76,7 +109,10 @@ def apply_write_policies(writes: DataFrame, type_policies: DataFrame, key: str =
     direction, Override with a value forces the flag; otherwise a value fills
     a NULL flag on create (a stored 0 is kept).  Adds ``changed``.
     """
-    looked = lookup_policies(writes, type_policies, key)
+    return _corrected(lookup_policies(writes, type_policies, key))
+
+
+def _corrected(looked: DataFrame) -> DataFrame:
     eligible = (
         (F.col("entity") == F.lit("Relationship"))
         & (F.col("op") != F.lit("delete"))

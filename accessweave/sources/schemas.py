@@ -58,6 +58,14 @@ RELATIONSHIP_TYPES = _schema(
     ("is_active", BOOL),
 )
 
+TYPE_ATTRIBUTE_CHANGES = _schema(
+    ("change_id", LONG),
+    ("ts", TS),
+    ("relationship_type_id", LONG),
+    ("field_key", STR),
+    ("field_value", STR),
+)
+
 TYPE_ATTRIBUTES = _schema(
     ("relationship_type_id", LONG),
     ("field_key", STR),
@@ -143,6 +151,7 @@ TABLES: dict[str, T.StructType] = {
     "relationships": RELATIONSHIPS,
     "relationship_types": RELATIONSHIP_TYPES,
     "type_attributes": TYPE_ATTRIBUTES,
+    "type_attribute_changes": TYPE_ATTRIBUTE_CHANGES,
     "policy_fields": POLICY_FIELDS,
     "principals": PRINCIPALS,
     "access_requests": ACCESS_REQUESTS,

@@ -42,6 +42,9 @@ DECISION_SCHEMA = T.StructType(
 )
 
 WRITE_COLUMNS = ["write_id", "entity", "op", "type_key", "is_permission_a_b", "is_permission_b_a", "changed"]
+CORRECTED_SCHEMA = T.StructType(
+    [T.StructField("changed", T.BooleanType()) if c == "changed" else schemas.TABLES["relationship_writes"][c] for c in WRITE_COLUMNS]
+)
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
@@ -71,12 +74,17 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
 STREAM_TRIGGER_CONF = "spark.accessweave.streamTrigger"
 
 
-def _run(spark: SparkSession, writer, checkpoint: str) -> None:
-    """Run a stream to completion (available data) or, when configured, on a fixed interval until stopped."""
+def _start(spark: SparkSession, writer, checkpoint: str):
+    """Start a stream over the available data or, when configured, on a fixed interval."""
     interval = spark.conf.get(STREAM_TRIGGER_CONF, None)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    query = writer.start()
+    return writer.start()
+
+
+def _run(spark: SparkSession, writer, checkpoint: str) -> None:
+    """Run a stream to completion (available data) or, when configured, on a fixed interval until stopped."""
+    query = _start(spark, writer, checkpoint)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -97,6 +105,48 @@ def stream_apply_write_policies(spark: SparkSession, root: str, location: str |
     return spark.read.parquet(sink).select(*WRITE_COLUMNS)
 
 
+def stream_refresh_type_policies(
+    spark: SparkSession, root: str, location: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Apply type policies to arriving writes while administrators change them; returns the corrected writes.
+
+    One stream stores the setting changes and, after each batch of them, a new
+    version of the policy table.  The other corrects writes by the policies in
+    force at the write's own ``ts``, so later changes never alter earlier
+    writes.  With an interval trigger both run side by side, and changes must
+    arrive before the writes they govern.
+    """
+    t = Tables(spark, root)
+    sink, checkpoint = _folders(spark, location, "stream_policy_refresh")
+    changes = AppendTable(spark, f"{sink}/setting_changes")
+    policies = VersionedTable(spark, f"{sink}/type_policies")
+    corrected = AppendTable(spark, f"{sink}/writes")
+    change_schema = schemas.TABLES["type_attribute_changes"]
+
+    def store_policies(batch_id: int) -> None:
+        versions = P.policy_versions(t.read("type_attributes"), changes.read(change_schema), t.read("policy_fields"))
+        policies.write(versions.coalesce(1), batch_id)
+
+    def take_changes(batch: DataFrame, batch_id: int) -> None:
+        changes.append(batch, batch_id)
+        store_policies(batch_id)
+
+    def correct(batch: DataFrame, batch_id: int) -> None:
+        corrected.append(P.apply_policies_in_force(batch, policies.read()).select(*WRITE_COLUMNS), batch_id)
+
+    store_policies(-1)
+    edits = read_stream(spark, root, "type_attribute_changes", max_files_per_trigger).writeStream.foreachBatch(take_changes)
+    refresh = _start(spark, edits, f"{checkpoint}/changes")
+    try:
+        if not spark.conf.get(STREAM_TRIGGER_CONF, None):
+            refresh.awaitTermination()
+        writes = read_stream(spark, root, "relationship_writes", max_files_per_trigger)
+        _run(spark, writes.writeStream.foreachBatch(correct), f"{checkpoint}/writes")
+    finally:
+        refresh.stop()
+    return corrected.read(CORRECTED_SCHEMA)
+
+
 def stream_authorize_requests(
     spark: SparkSession,
     root: str,

@@ -10,6 +10,26 @@ from accessweave.plans.write_sql import GRANTS_AFTER_WRITES_SQL, MERGE_RELATIONS
 
 STREAM_APPLY_WRITE_POLICIES_SQL = APPLY_WRITE_POLICIES_SQL
 
+# The settings in place at each write, keyed by the write instead of its type.
+_SETTINGS_AT_WRITES = """
+setting AS (
+  SELECT relationship_type_id, field_key, field_value, NULL AS ts, NULL AS change_id FROM type_attributes
+  UNION ALL SELECT relationship_type_id, field_key, field_value, ts, change_id FROM type_attribute_changes
+),
+write_setting AS (
+  SELECT w.write_id AS relationship_type_id, s.field_key, s.field_value
+  FROM relationship_writes w JOIN setting s
+    ON CAST(s.relationship_type_id AS VARCHAR) = split_part(w.type_key, '_', 1) AND (s.ts IS NULL OR s.ts <= w.ts)
+  QUALIFY row_number() OVER (PARTITION BY w.write_id, s.field_key ORDER BY s.ts DESC NULLS LAST, s.change_id DESC) = 1
+),
+"""
+
+STREAM_REFRESH_TYPE_POLICIES_SQL = (
+    APPLY_WRITE_POLICIES_SQL.replace("FROM type_attributes a", "FROM write_setting a")
+    .replace("CAST(p.relationship_type_id AS VARCHAR) = split_part(w.type_key, '_', 1)", "p.relationship_type_id = w.write_id")
+    .replace("WITH ", f"WITH {_SETTINGS_AT_WRITES}", 1)
+)
+
 STREAM_AUTHORIZE_REQUESTS_SQL = AUTHORIZE_REQUESTS_SQL
 
 STREAM_MERGE_RELATIONSHIP_WRITES_SQL = MERGE_RELATIONSHIP_WRITES_SQL

@@ -14,6 +14,7 @@ TABLES = [
     "relationships",
     "relationship_types",
     "type_attributes",
+    "type_attribute_changes",
     "policy_fields",
     "principals",
     "access_requests",

@@ -50,3 +50,14 @@ def test_interval_trigger_runs_until_stopped(spark, small_tables):
         spark.conf.unset(S.STREAM_TRIGGER_CONF)
     expected = spark.read.parquet(os.path.join(source, "relationship_writes.parquet")).count()
     assert result["df"].count() == expected
+
+
+def test_policy_changes_reach_later_writes_only(spark, small_tables):
+    from oracle import assert_same
+
+    from accessweave.streaming.stream_sql import STREAM_REFRESH_TYPE_POLICIES_SQL
+
+    where = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "job")
+    assert_same(S.stream_refresh_type_policies(spark, small_tables, location=where), STREAM_REFRESH_TYPE_POLICIES_SQL, small_tables)
+    again = S.stream_refresh_type_policies(spark, small_tables, location=where)
+    assert_same(again, STREAM_REFRESH_TYPE_POLICIES_SQL, small_tables)
