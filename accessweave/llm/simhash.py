@@ -242,7 +242,14 @@ def simhash_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id."""
-    groups = near_duplicate_groups(docs, id_column, text_column)
-    first = groups.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(first, F.col(id_column) == F.col("_kept_id"), "left_semi")
+    """``docs`` with exactly one row of each near-duplicate group: the one with the smallest id.
+
+    Repeated rows are duplicates like any others.  A row without an id is kept
+    when no row of its group has one.
+    """
+    # Ids may be missing or repeated, so rows get numbers of their own; storing them keeps the numbers fixed.
+    rows = Scratch(docs.sparkSession, "numbered-rows").write(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = near_duplicate_groups(rows, "_row", text_column).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col(id_column).isNull().alias("no_id"), F.col(id_column).alias("id"), F.col("_row").alias("row"))
+    first = groups.join(rows.select("_row", id_column), on="_row").groupBy("component_id").agg(F.min(order).alias("_first"))
+    return rows.join(first.select(F.col("_first.row").alias("_row")), on="_row", how="left_semi").select(*docs.columns)

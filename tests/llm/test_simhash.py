@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 import xxhash
-from accessweave.llm import simhash
+from accessweave.llm import simhash, substrings
 
 
 def plain_fingerprint(text):
@@ -64,3 +64,11 @@ def test_index_finds_every_link_of_large_buckets():
 
 def test_empty_table(spark):
     assert simhash.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_repeated_rows_leave_one_whole_document(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    other = " ".join(f"other{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text), (3, "short text"), (3, "short text"), (4, other)], "doc_id long, text string")
+    left = substrings.without_repeated_passages(simhash.drop_near_duplicates(docs))
+    assert sorted(map(tuple, left.collect())) == [(1, text), (3, "short text"), (4, other)]
