@@ -106,6 +106,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark item."""
-    found = contaminated(docs, benchmark).select(F.col("doc_id").alias("_leak_id")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("_leak_id"), "left_anti")
+    """``docs`` without those that hold a benchmark item; a row without an id is a document of its own."""
+    # Rows without an id go by their text: equal texts hold the same items.
+    key = F.coalesce(F.concat(F.lit("id "), F.col("doc_id").cast("string")), F.concat(F.lit("text "), F.sha2("text", 256)))
+    found = contaminated(docs.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_leak")).distinct()
+    return docs.join(found, key == F.col("_leak"), "left_anti")

@@ -107,21 +107,25 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_class: int = TRAINING_ROW
     return keys[order], entries.weight.to_numpy(float)[order], float(model.weight[model.is_intercept].sum())
 
 
+def _scores(texts: pa.Array, model: tuple[np.ndarray, np.ndarray, float]) -> np.ndarray:
+    keys, weights, intercept = model
+    sums = np.full(len(texts), intercept)
+    for first, data, offsets in text_blocks(texts):
+        text, features = _features(data, offsets)
+        if len(keys) and len(features):
+            at = np.minimum(np.searchsorted(keys, features), len(keys) - 1)
+            hit = np.flatnonzero(keys[at] == features)
+            once = np.unique(text[hit] * len(keys) + at[hit])
+            sums += np.bincount(first + once // len(keys), weights[once % len(keys)], len(texts))
+    return 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
+
+
 def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, float]) -> DataFrame:
     """(doc_id, score) of every row: the probability that its text is toxic; NULL and empty texts get the base rate."""
-    keys, weights, intercept = model
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = np.full(batch.num_rows, intercept)
-            for first, data, offsets in text_blocks(batch.column(1)):
-                text, features = _features(data, offsets)
-                if len(keys) and len(features):
-                    at = np.minimum(np.searchsorted(keys, features), len(keys) - 1)
-                    hit = np.flatnonzero(keys[at] == features)
-                    once = np.unique(text[hit] * len(keys) + at[hit])
-                    sums += np.bincount(first + once // len(keys), weights[once % len(keys)], batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(batch.column(1), model))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(compute, "doc_id long, score double")
 
@@ -134,6 +138,12 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose score reaches the threshold."""
-    toxic = score(docs, train(docs, labels)).filter(F.col("score") >= THRESHOLD).select(F.col("doc_id").alias("_toxic_id"))
-    return docs.join(toxic, F.col("doc_id") == F.col("_toxic_id"), "left_anti")
+    """``docs`` without the rows whose score reaches the threshold; each row is judged by its own text, with or without an id."""
+    model = train(docs, labels)
+    text = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column(text), model) < THRESHOLD))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -27,6 +27,9 @@ def test_toxicity_separates_held_out_documents_and_takes_odd_rows(spark):
     assert toxicity.drop_toxic(docs, marks).count() == 300
     assert toxicity.drop_toxic(docs, marks.limit(0)).columns == docs.columns
     assert toxicity.drop_toxic(docs.limit(0), marks).count() == 0
+    without_ids = spark.createDataFrame([(None, texts[0], "toxic"), (None, texts[1], "clean")], docs.schema)
+    left = toxicity.drop_toxic(docs.unionByName(without_ids), marks)
+    assert [r.toxic for r in left.filter("doc_id IS NULL").collect()] == ["clean"]
 
 
 def test_languages_of_held_out_documents_and_odd_rows(spark):

@@ -22,3 +22,10 @@ def test_copies_and_rewritten_questions_are_found(spark):
     left = c.drop_contaminated(docs, items)
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {2, 3, 4, 5, 6}
     assert c.contaminated(docs.limit(0), items).count() == c.contaminated(docs, items.limit(0)).count() == 0
+
+
+def test_documents_without_ids_are_judged_too(spark):
+    docs = spark.createDataFrame([(None, ITEM), (None, "Nothing of it here at all."), (None, None), (1, ITEM), (2, "Clean.")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
+    left = c.drop_contaminated(docs, items).collect()
+    assert {tuple(r) for r in left} == {(None, "Nothing of it here at all."), (None, None), (2, "Clean.")}

@@ -72,3 +72,10 @@ def test_repeated_rows_leave_one_whole_document(spark):
     docs = spark.createDataFrame([(1, text), (1, text), (2, text), (3, "short text"), (3, "short text"), (4, other)], "doc_id long, text string")
     left = substrings.without_repeated_passages(simhash.drop_near_duplicates(docs))
     assert sorted(map(tuple, left.collect())) == [(1, text), (3, "short text"), (4, other)]
+
+
+def test_documents_without_ids_stay_unless_repeated(spark):
+    first, second = (" ".join(f"{name}{i}" for i in range(60)) for name in ("word", "other"))
+    docs = spark.createDataFrame([(None, first), (None, first), (None, second), (7, second)], "doc_id long, text string")
+    assert {tuple(r) for r in simhash.drop_near_duplicates(docs).collect()} == {(None, first), (7, second)}
+    assert simhash.drop_near_duplicates(docs).count() == 2
