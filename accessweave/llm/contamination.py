@@ -1,9 +1,10 @@
 """Benchmark passages in documents, also when their numbers, names or units were changed.
 
-Texts are turned into templates word by word: numbers, units after a number and
-names become typed placeholders.  Windows of five template words are joined by
-hash to those of the benchmark.  A document that holds at least 0.8 of an item's
-windows is a candidate; then every value that fills a placeholder of the item
+Texts are turned into templates word by word: numbers, units and names become
+typed placeholders.  A capitalised word that begins a sentence may be a name or
+not, so each text is read both ways.  Windows of five template words are joined
+by hash to those of the benchmark.  A document that holds at least 0.8 of an
+item's windows, in either reading, is a candidate; then every value that fills a placeholder of the item
 must correspond to one value in the document, as it does when a question was
 rewritten with other numbers.  Everything is built-in column functions.
 """
@@ -20,7 +21,7 @@ LEAST_SHARE = 0.8
 LEAST_CONSISTENT = 0.8
 BROADCAST_WINDOWS = 2_000_000
 
-NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
+NUMBER, UNIT, NAME, MEASURE = "<number>", "<unit>", "<name>", "<measure>"
 # Units that may follow a number as a word of their own.
 UNITS = (
     "mm cm m km in ft yd mi mg g kg t oz lb ml l kl s sec min h hr hrs ms hz khz mhz w kw kwh v a j kj n pa bar c f k % "
@@ -29,34 +30,52 @@ UNITS = (
 ).split()
 
 
-def template(text: Column) -> Column:
-    """``text`` with placeholders, in lower case and without signs after words; it keeps its number of words."""
-    # A capitalised word is a name unless it begins a sentence.
-    text = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;)])([ \t\n\x0B\f\r]+)\p{Lu}[\p{L}'-]*", f"$1{NAME}")
+def template(text: Column, openers: bool = False) -> Column:
+    """``text`` with placeholders, in lower case and without signs after words; it keeps its number of words.
+
+    Capitalised words that begin a sentence are names only with ``openers``.
+    """
+    if openers:
+        text = F.regexp_replace(text, r"(?<![\p{L}\p{N}'’-])\p{Lu}[\p{L}'-]*", NAME)
+    else:
+        text = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;)])([ \t\n\x0B\f\r]+)\p{Lu}[\p{L}'-]*", f"$1{NAME}")
+    # Letters attached to a number are its unit, as in 40kg, 120km/h or 5pm.
+    text = F.regexp_replace(text, r"(?<![\p{L}\p{N}<])[-+$€£]?\p{N}[\p{N}.,:/]*[°µ]?\p{L}+(?:/\p{L}+)?[23²³]?(?![\p{L}\p{N}])", MEASURE)
     text = F.regexp_replace(text, r"(?<![\p{L}\p{N}<])[-+$€£]?\p{N}[\p{N}.,:/]*(?![\p{L}\p{N}])", NUMBER)
     text = F.regexp_replace(text, rf"(?i)(?<={NUMBER})([ \t\n\x0B\f\r]+)(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"$1{UNIT}")
     return F.lower(F.regexp_replace(text, r"(?<=[\p{L}\p{N}>])[^\p{L}\p{N}\s<>]+(?=\s|$)", ""))
 
 
-def _windows(text: Column) -> Column:
+def _windows(text: Column, openers: bool) -> Column:
     """Hash of each window of template words, in order; a shorter text is one window, a blank one has none."""
 
     def hashes(w: Column) -> Column:
         window = lambda word, i: F.xxhash64(word, *[F.get(w, i + k) for k in range(1, WINDOW_WORDS)])
         return F.slice(F.transform(w, window), F.lit(1), F.greatest(F.size(w) - (WINDOW_WORDS - 1), F.lit(1)))
 
-    return F.when(F.length(F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))) > 0, bind(words_of(template(text)), hashes))
+    return F.when(F.length(F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))) > 0, bind(words_of(template(text, openers)), hashes))
 
 
 def _slots(df: DataFrame, side: str) -> DataFrame:
-    """One row for each window and placeholder: where the window is, the place in it and the value that fills it."""
-    rows = df.withColumns({"_raw": words_of(F.col("_text")), "_template": words_of(template(F.col("_text")))})
-    rows = rows.select("*", F.posexplode(_windows(F.col("_text"))).alias(f"_{side}_at", "_window"))
-    place = F.explode(F.sequence(F.lit(0), F.lit(WINDOW_WORDS - 1))).alias("_place")
-    rows = rows.select("*", place)
+    """One row for each window and placeholder: where the window is, the place in it and the value that fills it.
+
+    ``_{side}_sure`` is false for a word that is a name only if sentences may begin with one.
+    """
+    text = F.col("_text")
+    rows = df.withColumns({"_raw": words_of(text), "_plain": words_of(template(text)), "_open": words_of(template(text, True))})
+    readings = F.arrays_zip(_windows(text, False).alias("plain"), _windows(text, True).alias("open"))
+    rows = rows.select("*", F.posexplode(readings).alias(f"_{side}_at", "_both")).drop("_text")
+    rows = rows.select("*", F.explode(F.array(
+        F.struct(F.col("_both.plain").alias("window"), F.lit(False).alias("openers")), F.struct(F.col("_both.open").alias("window"), F.lit(True).alias("openers"))
+    )).alias("_reading")).filter(~F.col("_reading.openers") | (F.col("_both.plain") != F.col("_both.open")))
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_WORDS - 1))).alias("_place"))
     at = F.col(f"_{side}_at") + F.col("_place")
+    filled = lambda words: F.coalesce(F.get(words, at).isin(NUMBER, UNIT, NAME, MEASURE), F.lit(False))
     value = F.lower(F.regexp_replace(F.get("_raw", at), r"[^\p{L}\p{N}]+$", ""))
-    return rows.filter(F.get("_template", at).isin(NUMBER, UNIT, NAME)).withColumn(f"_{side}_value", value).drop("_raw", "_template", "_text")
+    return rows.filter(filled("_plain") | (F.col("_reading.openers") & filled("_open"))).select(
+        *[c for c in df.columns if c != "_text"], f"_{side}_at", "_place", F.col("_reading.window").alias("_window"),
+        filled("_plain").alias(f"_{side}_sure"), value.alias(f"_{side}_value"),
+    )
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
@@ -69,14 +88,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = LEA
     """
     docs = docs.select("doc_id", F.col("text").alias("_text")).filter(F.col("doc_id").isNotNull())
     items = benchmark.select("item_id", F.col("text").alias("_text")).filter(F.col("item_id").isNotNull())
-    windows = items.select("item_id", F.explode(F.array_distinct(_windows(F.col("_text")))).alias("_window")).distinct()
-    sizes = windows.groupBy("item_id").agg(F.count(F.lit(1)).alias("_size"))
+    readings = F.arrays_zip(_windows(F.col("_text"), False).alias("plain"), _windows(F.col("_text"), True).alias("open"))
+    both = items.select("item_id", F.explode(readings).alias("_both")).select("item_id", F.col("_both.plain").alias("_part"), F.explode(F.array("_both.plain", "_both.open")).alias("_window"))
+    windows = both.distinct()
+    sizes = windows.groupBy("item_id").agg(F.countDistinct("_part").alias("_size"))
     small = windows.count() <= BROADCAST_WINDOWS  # two numbers a row; a larger benchmark is joined by shuffle
     bounded = F.broadcast if small else lambda df: df
 
-    in_docs = docs.select("doc_id", F.explode(_windows(F.col("_text"))).alias("_window"))
+    in_docs = docs.select("doc_id", F.explode(F.array_union(_windows(F.col("_text"), False), _windows(F.col("_text"), True))).alias("_window"))
     shares = (
-        in_docs.join(bounded(windows), on="_window").distinct()
+        in_docs.join(bounded(windows), on="_window").select("doc_id", "item_id", "_part").distinct()
         .groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("_found"))
         .join(bounded(sizes), on="item_id")
         .select("doc_id", "item_id", (F.col("_found") / F.col("_size")).alias("share"))
@@ -90,7 +111,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = LEA
         .join(with_slots.select("doc_id", "item_id"), on=["doc_id", "item_id"])
         # Windows of one copy of the item lie at one distance from the item's own.
         .groupBy("doc_id", "item_id", (F.col("_doc_at") - F.col("_item_at")).alias("_distance"), "_item_value")
-        .agg((F.min("_doc_value") == F.max("_doc_value")).cast("double").alias("_one"))
+        .agg((F.min("_doc_value") == F.max("_doc_value")).cast("double").alias("_one"), F.max(F.col("_item_sure") | (F.col("_doc_value") != F.col("_item_value"))).alias("_tells"))
+        # A sentence that begins with the same word in both texts says nothing about names.
+        .filter("_tells")
         .groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("n_slots"), F.avg("_one").alias("consistent"))
     )
     return (

@@ -29,3 +29,15 @@ def test_documents_without_ids_are_judged_too(spark):
     items = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
     left = c.drop_contaminated(docs, items).collect()
     assert {tuple(r) for r in left} == {(None, "Nothing of it here at all."), (None, None), (2, "Clean.")}
+
+
+def test_questions_with_other_names_and_attached_units_are_found(spark):
+    # The questions are made up for the test.
+    names = "Tom has 5 apples and 3 pears. Tom gives 2 apples to Ann. Ann then buys 4 pears. How many pears does Ann have?"
+    units = "A truck carries 40kg of sand and 25kg of lime over 120km, then drops 15kg of sand at the gate."
+    other_names = names.replace("Tom", "Igor").replace("Ann", "Eve").replace("5", "8")
+    other_units = units.replace("40kg", "70kg").replace("25kg", "31lb").replace("120km", "90mi").replace("15kg", "12kg")
+    muddled = other_names.replace("Igor gives 2 apples to Eve", "Olga gives 8 apples to Igor")
+    docs = spark.createDataFrame(list(enumerate([other_names, other_units, muddled, units.lower(), names])), "doc_id long, text string")
+    items = spark.createDataFrame([(1, names), (2, units)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in c.contaminated(docs, items).collect()} == {(0, 1), (1, 2), (3, 2), (4, 1)}
