@@ -27,16 +27,22 @@ def _from_planes(data: bytes, rows: int, kind: type) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(-1, rows).T.copy().view(kind).ravel()
 
 
+def _sized(values: np.ndarray) -> np.ndarray:
+    """``values`` as 32-bit numbers, or as 64-bit ones when any needs them."""
+    return np.ascontiguousarray(values, np.uint64 if values.size and values.max() >= 1 << 32 else np.uint32)
+
+
 def pack(keys: np.ndarray, values: np.ndarray) -> bytes:
-    """Ascending 64-bit ``keys`` and their rows of 32-bit ``values`` as bytes."""
-    return len(keys).to_bytes(8, "little") + _planes(np.diff(keys, prepend=np.uint64(0))) + _planes(values.astype(np.uint32).ravel())
+    """Ascending 64-bit ``keys`` and their rows of ``values`` as bytes."""
+    values = _sized(values)
+    return len(keys).to_bytes(8, "little") + bytes([values.itemsize]) + _planes(np.diff(keys, prepend=np.uint64(0))) + _planes(values.ravel())
 
 
 def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    rows = int.from_bytes(packed[:8], "little")
-    keys = np.cumsum(_from_planes(packed[8 : 8 + 8 * rows], rows, np.uint64), dtype=np.uint64)
-    values = packed[8 + 8 * rows :]
-    return keys, _from_planes(values, len(values) // 4, np.uint32).reshape(rows, -1).astype(np.int64)
+    rows, width = int.from_bytes(packed[:8], "little"), packed[8]
+    keys = np.cumsum(_from_planes(packed[9 : 9 + 8 * rows], rows, np.uint64), dtype=np.uint64)
+    values = packed[9 + 8 * rows :]
+    return keys, _from_planes(values, len(values) // width, np.dtype(f"u{width}")).reshape(rows, -1).astype(np.int64)
 
 
 def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,7 +90,7 @@ def store(folder: str, keys: np.ndarray, values: np.ndarray) -> str:
     name = uuid.uuid4().hex
     with system.open_output_stream(f"{path}/{name}") as out:
         out.write(keys.astype(np.uint64).tobytes())
-        out.write(np.ascontiguousarray(values, np.uint32).tobytes())
+        out.write(_sized(values).tobytes())
     return name
 
 
@@ -116,7 +122,8 @@ class HashArrays:
                         copy.write(block)
                 copy.flush()
                 raw = np.memmap(copy, np.uint8, "r")
-            self._mapped[number] = raw[: 8 * rows].view(np.uint64), raw[8 * rows :].view(np.uint32).reshape(rows, self.columns)
+            width = (len(raw) - 8 * rows) // (rows * self.columns)
+            self._mapped[number] = raw[: 8 * rows].view(np.uint64), raw[8 * rows :].view(f"u{width}").reshape(rows, self.columns)
         return self._mapped[number]
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -75,3 +75,11 @@ def test_packing_and_unmixing_round_trip():
     back = hash_arrays.unpack(hash_arrays.pack(keys, values))
     assert np.array_equal(back[0], keys) and np.array_equal(back[1], values)
     assert np.array_equal(ngrams._unmix(mix(keys)), keys)
+
+
+def test_counts_above_32_bits_are_kept(tmp_path):
+    keys = np.array([3, 2**40, 2**63], np.uint64)
+    values = np.array([[1, 2**32], [2**32 + 5, 0], [7, 2**50]])
+    assert np.array_equal(hash_arrays.unpack(hash_arrays.pack(keys, values))[1], values)
+    name = hash_arrays.store(f"file://{tmp_path}", keys, values)
+    assert np.array_equal(hash_arrays.HashArrays(f"file://{tmp_path}", 1, {0: (name, 3)}, 2).find(keys)[1], values)
