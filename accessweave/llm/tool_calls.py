@@ -1,6 +1,6 @@
 """Tool calls of conversations, linked to their results, ordered, validated and written as canonical JSON.
 
-Calls and results are joined by conversation and identifier.  An argument of the
+Calls and results are joined by conversation and identifier, where it is unique.  An argument of the
 form ``{"$result_of": "<call id>"}`` uses the result of another call; such calls
 come after the ones they use.  Arguments are checked against the tools' schemas.
 Everything is built-in column functions.
@@ -39,15 +39,14 @@ def _depths(calls: DataFrame, uses: DataFrame) -> DataFrame:
 
 
 def _checked(calls: DataFrame, schemas: DataFrame) -> DataFrame:
-    """(conv_id, call_id, uses, problems) of every id, without the arguments' values."""
+    """``calls`` with the ids whose results each one uses and its problems."""
     tools = schemas.filter(F.col("name").isNotNull()).groupBy("name").agg(F.collect_set(F.struct("field", "type", "required")).alias("_rules"))
     entries = F.map_entries(F.expr("try_variant_get(try_parse_json(arguments), '$', 'map<string,variant>')"))
     fields = F.transform(entries, lambda e: F.struct(
         e["key"].alias("field"), F.schema_of_variant(e["value"]).alias("kind"), F.try_variant_get(e["value"], '$["$result_of"]', "string").alias("used_id")
     ))
-    given = calls.select(*KEYS, "turn", "name", F.xxhash64("arguments").alias("_hash"), fields.alias("_fields"))
-    one = given.groupBy(*KEYS).agg(F.min(F.struct("turn", "name", "_hash", "_fields")).alias("_call")).select(*KEYS, "_call.name", "_call._fields")
-    known = one.join(tools, on="name", how="left")
+    given = calls.withColumn("_fields", fields)
+    known = given.join(F.broadcast(tools), on="name", how="left")
 
     rules = F.coalesce("_rules", F.array().cast(tools.schema["_rules"].dataType))
     kind = lambda f: (
@@ -68,7 +67,7 @@ def _checked(calls: DataFrame, schemas: DataFrame) -> DataFrame:
         F.when(F.col("_rules").isNull(), F.array(F.lit("unknown tool"))).otherwise(none),
     )
     uses = F.array_compact(F.transform(F.coalesce("_fields", F.array().cast(given.schema["_fields"].dataType)), lambda f: f["used_id"]))
-    return known.select(*KEYS, uses.alias("uses"), F.array_sort(F.array_distinct(problems)).alias("problems"))
+    return known.select(*KEYS, "turn", "name", "arguments", uses.alias("uses"), F.array_sort(F.array_distinct(problems)).alias("problems"))
 
 
 def link_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -77,32 +76,50 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Data
     ``calls`` has conv_id, turn, call_id, name and arguments (JSON text),
     ``results`` conv_id, call_id and content, ``schemas`` one row (name, field,
     type, required) for each argument, with a JSON type name.  ``step`` orders a
-    conversation's calls: (step, turn, call_id).  ``status`` is the first that
-    holds of ``orphan_result``, ``repeated_id``, ``invalid``, ``unordered`` (a
-    cycle or a missing call), ``no_result`` and ``ok``.  ``linked`` is the call
-    with its result as JSON, keys sorted and without spaces.  NULL ids link to
-    nothing; of several calls with one id the first by turn and name is shown,
-    of several results to one call the smallest content.
-
-    Checks and steps work on field names and types only, so arguments and
-    contents are shuffled once, for the join of calls with results.
+    conversation's calls: (step, turn, call_id).  ``linked`` is the call with its
+    result as JSON, keys sorted and without spaces.
+
+    A call and a result are linked when no other call and no other result of the
+    conversation has their id; all others keep rows of their own.  ``status`` is
+    the first that holds, for a call of ``missing_id``, ``repeated_id``,
+    ``invalid``, ``unordered`` (a cycle, or it uses a call that is missing or
+    has a repeated id), ``repeated_result``, ``no_result`` and ``ok``; for a
+    result without a call of ``result_without_id``, ``orphan_result`` and
+    ``ambiguous_result`` (several calls or results have its id).
+
+    Ids are counted and ordered without texts, so arguments and contents are
+    shuffled only to be linked.
     """
     scratch = Scratch(calls.sparkSession, "call-checks")
-    checked = scratch.write(_checked(calls.filter(F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()), schemas))
-    steps = _depths(checked, checked.select(*KEYS, F.explode("uses").alias("used_id")))
-    facts = checked.select(*KEYS, "problems").join(steps, on=KEYS, how="left")
-
-    first = F.min(F.struct("turn", "name", F.xxhash64("arguments").alias("_hash"), "arguments"))
-    asked = calls.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_copies"), first.alias("_call")).select(*KEYS, "_copies", "_call.*")
-    answers = results.groupBy(*KEYS).agg(F.min("content").alias("_content"), F.lit(True).alias("_answered"))
-    # The full join comes last: its result has no partitioning that a further join could use.
-    joined = asked.join(facts, on=KEYS, how="left").join(answers, on=KEYS, how="full")
-    status = (
-        F.when(F.col("_copies").isNull(), "orphan_result").when(F.col("_copies") > 1, "repeated_id").when(F.size("problems") > 0, "invalid")
-        .when(F.col("step").isNull(), "unordered").when(F.col("_answered").isNull(), "no_result").otherwise("ok")
+    named = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    checked = _checked(calls, schemas)
+    asked, answers = checked.filter(named), results.select(*KEYS, "content").filter(named)
+    seen = asked.select(*KEYS, F.lit(1).alias("call"), F.lit(0).alias("result"), "uses").unionByName(
+        answers.select(*KEYS, F.lit(0).alias("call"), F.lit(1).alias("result")), allowMissingColumns=True
     )
+    ids = scratch.write(seen.groupBy(*KEYS).agg(F.sum("call").alias("_calls"), F.sum("result").alias("_results"), F.max("uses").alias("uses")))
+    single = ids.filter(F.col("_calls") == 1)
+    steps = _depths(single, single.select(*KEYS, F.explode("uses").alias("used_id")))
+    facts = scratch.write(ids.drop("uses").join(steps, on=KEYS, how="left"))
+
+    pair = (F.col("_calls") == 1) & (F.col("_results") == 1)
+    answers = answers.join(facts.drop("step"), on=KEYS)
+    of_call = (
+        F.when(F.col("_calls") > 1, "repeated_id").when(F.size("problems") > 0, "invalid").when(F.col("step").isNull(), "unordered")
+        .when(F.col("_results") > 1, "repeated_result").when(F.col("_results") == 0, "no_result").otherwise("ok")
+    )
+    rows = asked.join(facts, on=KEYS).join(answers.filter(pair).select(*KEYS, "content"), on=KEYS, how="left").withColumn("status", of_call)
+    alone = answers.filter(~pair).withColumn("status", F.when(F.col("_calls") == 0, "orphan_result").otherwise("ambiguous_result"))
+    columns = [*KEYS, "turn", "name", "arguments", "problems", "step", "content", "status"]
+    every = rows.select(*columns)
+    for more in (
+        alone.select(*KEYS, "content", "status"),
+        checked.filter(~named).drop("uses").withColumn("status", F.lit("missing_id")),
+        results.filter(~named).select(*KEYS, "content", F.lit("result_without_id").alias("status")),
+    ):
+        every = every.unionByName(more, allowMissingColumns=True)
     # Variant objects keep their keys sorted, so nested objects come out in one order too.
     given = F.coalesce(F.to_json(F.try_parse_json("arguments")), F.lit("null"))
-    text = F.to_json(F.struct(F.col("call_id").alias("id"), F.col("name"), F.col("_content").alias("result")))
+    text = F.to_json(F.struct(F.col("call_id").alias("id"), F.col("name"), F.col("content").alias("result")))
     linked = F.concat(F.lit('{"arguments":'), given, F.when(text == "{}", "}").otherwise(F.concat(F.lit(","), F.substring(text, F.lit(2), F.length(text)))))
-    return joined.select(*KEYS, "turn", "step", status.alias("status"), F.coalesce("problems", F.array().cast("array<string>")).alias("problems"), linked.alias("linked"))
+    return every.select(*KEYS, "turn", "step", "status", F.coalesce("problems", F.array().cast("array<string>")).alias("problems"), linked.alias("linked"))

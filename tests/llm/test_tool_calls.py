@@ -25,3 +25,18 @@ def test_made_up_calls(spark):
     assert found[2, "a"].status == "invalid" and found[2, "g"].status == "no_result" and found[2, "h"].status == "repeated_id"
     assert found[2, "z"].status == "orphan_result" and (2, None) in found
     assert link_calls(calls.limit(0), results.limit(0), schemas.limit(0)).count() == 0
+
+
+def test_every_call_and_result_keeps_a_row(spark):
+    # All calls and results here are made up for the test.
+    calls = spark.createDataFrame([(1, 0, None, "f", '{"x":1}'), (1, 0, None, "f", '{"x":2}'), (1, 1, "a", "f", '{"x":3}'), (1, 1, "a", "f", '{"x":4}'), (1, 2, "b", "f", '{"x":5}'), (1, 3, "c", "f", '{"x":6}')],
+                                  "conv_id long, turn int, call_id string, name string, arguments string")
+    results = spark.createDataFrame([(1, "a", "r1"), (1, "b", "r2"), (1, "b", "r3"), (1, "c", "r4"), (1, None, "r5"), (1, None, "r6"), (1, "z", "r7")], "conv_id long, call_id string, content string")
+    schemas = spark.createDataFrame([("f", "x", "integer", True)], "name string, field string, type string, required boolean")
+    rows = link_calls(calls, results, schemas).collect()
+    assert sorted((r.call_id or "", r.status) for r in rows) == [
+        ("", "missing_id"), ("", "missing_id"), ("", "result_without_id"), ("", "result_without_id"), ("a", "ambiguous_result"), ("a", "repeated_id"), ("a", "repeated_id"),
+        ("b", "ambiguous_result"), ("b", "ambiguous_result"), ("b", "repeated_result"), ("c", "ok"), ("z", "orphan_result"),
+    ]
+    texts = " ".join(r.linked for r in rows)
+    assert all(texts.count(f'"x":{i}') == 1 for i in range(1, 7)) and all(texts.count(f'"r{i}"') == 1 for i in range(1, 8))
