@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accessweave.llm.fingerprints import bind, words_of
+from accessweave.workspace import Scratch
 
 WINDOW_WORDS = 5
 LEAST_SHARE = 0.8
@@ -95,8 +96,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_share: float = LEA
     small = windows.count() <= BROADCAST_WINDOWS  # two numbers a row; a larger benchmark is joined by shuffle
     bounded = F.broadcast if small else lambda df: df
 
-    in_docs = docs.select("doc_id", F.explode(F.array_union(_windows(F.col("_text"), False), _windows(F.col("_text"), True))).alias("_window"))
-    shares = (
+    # The outer form adds no filter that would build all windows again.
+    in_docs = docs.select("doc_id", F.explode_outer(F.array_union(_windows(F.col("_text"), False), _windows(F.col("_text"), True))).alias("_window"))
+    shares = Scratch(docs.sparkSession, "benchmark-shares").write(
         in_docs.join(bounded(windows), on="_window").select("doc_id", "item_id", "_part").distinct()
         .groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("_found"))
         .join(bounded(sizes), on="item_id")
