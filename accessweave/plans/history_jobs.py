@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from accessweave.functions import expressions as X
 from accessweave.operators import enforce as E
 from accessweave.operators import grants as G
+from accessweave.operators import questions as Q
 from accessweave.operators import temporal as TM
 from accessweave.plans.common import DEFAULT_AS_OF, Tables, as_date
 from accessweave.plans.quality_jobs import month_ends
 from accessweave.plans.request_jobs import DECISION_COLUMNS
+from accessweave.workspace import Scratch
 
 
 def _dated(t: Tables, principals: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
@@ -55,54 +57,7 @@ def grant_count_history(
 def authorize_requests_point_in_time(spark: SparkSession, root: str) -> DataFrame:
     """Decide every request with the grants in force on the UTC day it was made."""
     t = Tables(spark, root)
-    requests = E.first_deliveries(t.requests()).withColumn("_day", X.utc_day(F.col("ts")))
-    span = requests.agg(F.min("_day").alias("lo"), F.max("_day").alias("hi")).first()
     resolved = E.resolve_principals(t.principals(), t.contacts())
-    decided = E.required_level(E.request_status(requests, resolved))
-    if span is None or span["lo"] is None:
-        return decided.select(
-            "request_id", "principal_id", "status", "level",
-            F.lit(E.ABSTAIN).alias("record_decision"), F.lit(E.ABSTAIN).alias("metadata_decision"),
-        ).limit(0)
-    senders = requests.select("principal_id").distinct()
-    seeds = G.eligible_principals(t.principals()).join(senders, on="principal_id", how="left_semi")
-    dated = _dated(t, seeds, span["lo"], span["hi"])
-
-    in_force = (F.col(TM.FROM) <= F.col("_day")) & (F.col("_day") <= F.col(TM.TO))
-    keyed = dated.select(
-        "principal_id", "level", F.col("contact_id").alias("record_id"), TM.FROM, TM.TO
-    )
-    granted_ids = (
-        decided.select("request_id", "principal_id", "level", "record_id", "_day")
-        .join(keyed, on=["principal_id", "level", "record_id"], how="inner")
-        .filter(in_force)
-        .select("request_id")
-        .distinct()
-        .withColumn("_granted", F.lit(True))
-    )
-    # A principal holds some VIEW grant on a day exactly when one of its own
-    # VIEW edges is active that day: inherited grants need a direct one first.
-    own_view = TM.dated_direct_edges(t.relationships(), seeds, span["lo"], span["hi"]).filter(
-        F.col("level") == F.lit(X.VIEW)
-    )
-    view_islands = TM.merged_intervals(own_view, ["principal_id"])
-    holder_days = (
-        decided.select("principal_id", "_day")
-        .distinct()
-        .join(view_islands, on="principal_id", how="inner")
-        .filter(in_force)
-        .select("principal_id", "_day")
-        .distinct()
-        .withColumn("_holds_view", F.lit(True))
-    )
-    out = decided.join(granted_ids, on="request_id", how="left").join(
-        holder_days, on=["principal_id", "_day"], how="left"
-    )
-    return out.select(
-        "request_id",
-        "principal_id",
-        "status",
-        "level",
-        E.record_decision_expr(F.col("_granted")).alias("record_decision"),
-        E.metadata_decision_expr(F.col("_holds_view")).alias("metadata_decision"),
-    ).select(*DECISION_COLUMNS)
+    scratch = Scratch(spark, "past-decisions")
+    decided = Q.decide_at(E.first_deliveries(t.requests()), Q.timed_edges(t.relationships()), t.contacts(), resolved, scratch)
+    return decided.select(*DECISION_COLUMNS)

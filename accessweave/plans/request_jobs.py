@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from accessweave.functions import expressions as X
 from accessweave.operators import enforce as E
 from accessweave.operators import grants as G
+from accessweave.operators import questions as Q
+from accessweave.operators.graph import active_relationships
 from accessweave.plans.common import DEFAULT_AS_OF, Tables, access_graph, as_date, rank_top
 from accessweave.sources import snapshots
-from accessweave.workspace import new_folder
+from accessweave.workspace import Scratch, new_folder
 
 DECISION_COLUMNS = ["request_id", "principal_id", "status", "level", "record_decision", "metadata_decision"]
 
@@ -49,19 +51,39 @@ def _sender_grants(
     return (G.transitive_grants if transitive else G.effective_grants)(graph, seeds), holders
 
 
+def _asked_grants(
+    t: Tables, requests: DataFrame, resolved: DataFrame, as_of: dt.date, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Effective grants of the records asked for, and the senders that hold any VIEW grant; no full grant set is built."""
+    active = active_relationships(t.relationships(), as_of)
+    questions = Q.record_questions(E.required_level(E.request_status(requests, resolved)))
+    found = Q.ways(questions, Q.timed_edges(active), t.contacts(), scratch)
+    grants = found.select("principal_id", "level", F.col("record_id").alias("contact_id")).distinct()
+    senders = requests.select("principal_id").distinct()
+    by_a = active.filter(X.carries_access(F.col("is_permission_a_b"))).select(F.col("contact_id_a").alias("principal_id"))
+    by_b = active.filter(X.carries_access(F.col("is_permission_b_a"))).select(F.col("contact_id_b").alias("principal_id"))
+    holders = by_a.unionByName(by_b).join(senders, on="principal_id", how="left_semi")
+    return grants, holders.distinct()
+
+
 def request_grants(t: Tables, requests: DataFrame, as_of: dt.date) -> DataFrame:
     """Effective grants of the grant-holding principals that sent ``requests``."""
     return _sender_grants(t, requests, as_of)[0]
 
 
-def decide(t: Tables, as_of: dt.date, transitive: bool = False, grants_at: str | None = None) -> DataFrame:
-    """Decisions for every distinct request (not stored)."""
+def decide(
+    t: Tables, as_of: dt.date, transitive: bool = False, grants_at: str | None = None, scratch: Scratch | None = None
+) -> DataFrame:
+    """Decisions for every distinct request (not stored); they read tables in ``scratch``."""
+    scratch = scratch or Scratch(t.spark, "request-decisions")
     requests = E.first_deliveries(t.requests())
+    resolved = E.resolve_principals(t.principals(), t.contacts())
     if grants_at:
         grants, holders = snapshots.load_grants(t.spark, grants_at), None
-    else:
+    elif transitive:
         grants, holders = _sender_grants(t, requests, as_of, transitive)
-    resolved = E.resolve_principals(t.principals(), t.contacts())
+    else:
+        grants, holders = _asked_grants(t, requests, resolved, as_of, scratch)
     return E.authorize(requests, grants, resolved, holders=holders)
 
 
@@ -78,9 +100,11 @@ def authorize_requests(
     ``transitive`` follows chains of any length; ``grants_at`` names a stored snapshot to use instead.
     """
     t = Tables(spark, root)
-    decisions = decide(t, as_date(as_of), transitive, grants_at).select(*DECISION_COLUMNS)
+    scratch = Scratch(spark, "request-decisions")
+    decisions = decide(t, as_date(as_of), transitive, grants_at, scratch).select(*DECISION_COLUMNS)
     where = location or new_folder(spark, "request_decisions")
     path = snapshots.save_version(decisions, where)
+    scratch.clear()
     return spark.read.parquet(path).select(*DECISION_COLUMNS)
 
 

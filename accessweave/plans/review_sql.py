@@ -5,7 +5,7 @@ Used only by the tests.  The evaluation date is 2026-06-30.
 
 from accessweave.plans.grant_sql import GRAPH_CTES, TRANSITIVE_CTES
 from accessweave.plans.request_sql import REQUEST_CTES
-from accessweave.sources.ingest_sql import INGEST_CONTACTS_SQL, INGEST_RELATIONSHIPS_SQL
+from accessweave.sources import ingest_sql
 
 # Direct and inherited chains with the days on which all their relationships are in force.
 GRANT_TIMELINE_SQL = """
@@ -109,7 +109,7 @@ LEFT JOIN lost l ON l.id = a.relationship_id GROUP BY a.relationship_id
 _CLEAN_GRAPH = GRAPH_CTES.replace("FROM contacts", "FROM clean_contacts").replace("FROM relationships", "FROM clean_relationships")
 
 PUBLISH_CONTACT_DIRECTORIES_SQL = f"""
-WITH RECURSIVE clean_contacts AS ({INGEST_CONTACTS_SQL}), clean_relationships AS ({INGEST_RELATIONSHIPS_SQL}),
+WITH RECURSIVE clean_contacts AS ({ingest_sql.INGEST_CONTACTS_SQL}), clean_relationships AS ({ingest_sql.INGEST_RELATIONSHIPS_SQL}),
 {_CLEAN_GRAPH}, {TRANSITIVE_CTES}
 SELECT h.principal_id, h.contact_id, c.display_name, c.contact_type,
   (h.principal_id, h.contact_id) IN (SELECT (principal_id, contact_id) FROM hops WHERE level = 'EDIT') AS can_edit,

@@ -22,13 +22,15 @@ from accessweave.operators import enforce as E
 from accessweave.operators import grants as G
 from accessweave.operators import merge as M
 from accessweave.operators import policies as P
+from accessweave.operators import questions as Q
+from accessweave.operators import versions as V
 from accessweave.plans.common import DEFAULT_AS_OF, Tables, as_date, compute_grants
 from accessweave.plans.request_jobs import DECISION_COLUMNS
 from accessweave.plans.write_jobs import touched_contacts
 from accessweave.sources import schemas, snapshots
 from accessweave.sources.tables import table_path
 from accessweave.streaming.state import AppendTable, VersionedTable
-from accessweave.workspace import new_folder
+from accessweave.workspace import Scratch, new_folder
 
 DECISION_SCHEMA = T.StructType(
     [
@@ -90,6 +92,27 @@ def _run(spark: SparkSession, writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+def _run_after(spark: SparkSession, first, first_checkpoint: str, second, second_checkpoint: str) -> None:
+    """Run two streams of which the second relies on what the first has stored.
+
+    Over the available data they run one after the other; with an interval
+    trigger, side by side.  If the first fails, the second is stopped as well.
+    """
+    source = _start(spark, first, first_checkpoint)
+    try:
+        if not spark.conf.get(STREAM_TRIGGER_CONF, None):
+            source.awaitTermination()
+        user = _start(spark, second, second_checkpoint)
+        while not user.awaitTermination(1):
+            if source.exception() is not None:
+                user.stop()
+        for query in (source, user):
+            if query.exception() is not None:
+                raise query.exception()
+    finally:
+        source.stop()
+
+
 def _folders(spark: SparkSession, location: str | None, name: str) -> tuple[str, str]:
     where = (location or new_folder(spark, name)).rstrip("/")
     return f"{where}/sink", f"{where}/checkpoint"
@@ -136,14 +159,8 @@ def stream_refresh_type_policies(
 
     store_policies(-1)
     edits = read_stream(spark, root, "type_attribute_changes", max_files_per_trigger).writeStream.foreachBatch(take_changes)
-    refresh = _start(spark, edits, f"{checkpoint}/changes")
-    try:
-        if not spark.conf.get(STREAM_TRIGGER_CONF, None):
-            refresh.awaitTermination()
-        writes = read_stream(spark, root, "relationship_writes", max_files_per_trigger)
-        _run(spark, writes.writeStream.foreachBatch(correct), f"{checkpoint}/writes")
-    finally:
-        refresh.stop()
+    writes = read_stream(spark, root, "relationship_writes", max_files_per_trigger).writeStream.foreachBatch(correct)
+    _run_after(spark, edits, f"{checkpoint}/changes", writes, f"{checkpoint}/writes")
     return corrected.read(CORRECTED_SCHEMA)
 
 
@@ -224,6 +241,43 @@ def stream_dedup_requests(
     return table.read(schemas.ACCESS_REQUESTS)
 
 
+def stream_authorize_live_access(
+    spark: SparkSession, root: str, location: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Decide each arriving request by the relationships as they were stored when it was made; returns the decisions.
+
+    One stream stores the relationship writes, the other decides requests by
+    them.  A write counts for every request made at or after its ``ts``, and for
+    none before, in whatever order and batches the rows arrive; only a write that
+    arrives after a request it governs was decided comes too late for it.  Of a
+    redelivered request the copy that arrives first decides.
+    """
+    t = Tables(spark, root)
+    sink, checkpoint = _folders(spark, location, "stream_live_decisions")
+    saved, decisions = AppendTable(spark, f"{sink}/writes"), AppendTable(spark, f"{sink}/decisions")
+    policies = P.pivot_policies(t.read("type_attributes"), t.read("policy_fields"))
+    base = t.read("relationships").dropDuplicates(["relationship_id"])
+    resolved = E.resolve_principals(t.principals(), t.contacts())
+    write_schema = schemas.TABLES["relationship_writes"]
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        corrected = M.relationship_writes_of(P.apply_write_policies(batch, policies))
+        saved.append(corrected.select(*write_schema.names), batch_id)
+
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        scratch = Scratch(spark, "live-decisions")
+        edges = Q.timed_edges(V.relationship_versions(base, saved.read(write_schema), scratch))
+        decided = Q.decide_at(new_requests(batch), edges, t.contacts(), resolved, scratch)
+        decisions.append(decided.select(*DECISION_COLUMNS), batch_id)
+        scratch.clear()
+
+    writes = read_stream(spark, root, "relationship_writes", max_files_per_trigger).writeStream.foreachBatch(store)
+    arrivals = request_arrivals(read_stream(spark, root, "access_requests", max_files_per_trigger))
+    requests = arrivals.writeStream.outputMode("update").foreachBatch(decide)
+    _run_after(spark, writes, f"{checkpoint}/writes", requests, f"{checkpoint}/requests")
+    return decisions.read(DECISION_SCHEMA)
+
+
 HOURLY_SCHEMA = T.StructType(
     [
         T.StructField("window_start", T.TimestampType(), True),

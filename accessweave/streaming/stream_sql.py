@@ -4,6 +4,7 @@ A stream job's final result must equal its batch counterpart on the same
 table, so most statements are the batch ones.  Used only by the tests.
 """
 
+from accessweave.plans.audit_sql import LIVE_DECISIONS
 from accessweave.plans.policy_sql import APPLY_WRITE_POLICIES_SQL
 from accessweave.plans.request_sql import AUTHORIZE_REQUESTS_SQL, with_requests
 from accessweave.plans.write_sql import GRANTS_AFTER_WRITES_SQL, MERGE_RELATIONSHIP_WRITES_SQL
@@ -32,6 +33,8 @@ STREAM_REFRESH_TYPE_POLICIES_SQL = (
 
 STREAM_AUTHORIZE_REQUESTS_SQL = AUTHORIZE_REQUESTS_SQL
 
+STREAM_AUTHORIZE_LIVE_ACCESS_SQL = LIVE_DECISIONS
+
 STREAM_MERGE_RELATIONSHIP_WRITES_SQL = MERGE_RELATIONSHIP_WRITES_SQL
 
 STREAM_GRANT_REFRESH_SQL = GRANTS_AFTER_WRITES_SQL

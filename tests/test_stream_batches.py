@@ -8,12 +8,13 @@ import time
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
-from oracle import normalize, spark_rows
+from oracle import assert_same, normalize, spark_rows
 
 from accessweave.operators import enforce as E
 from accessweave.plans import request_jobs, write_jobs
 from accessweave.plans.common import Tables
 from accessweave.streaming import jobs as S
+from accessweave.streaming.stream_sql import STREAM_AUTHORIZE_LIVE_ACCESS_SQL
 
 STATIC = ("contacts", "relationships", "principals", "type_attributes", "policy_fields")
 
@@ -65,3 +66,31 @@ def test_write_streams_over_several_batches(spark, small_tables):
     assert normalize(spark_rows(merged)) == normalize(spark_rows(want))
     live = S.stream_grant_refresh(spark, root, max_files_per_trigger=1)
     assert normalize(spark_rows(live)) == normalize(spark_rows(write_jobs.grants_after_writes(spark, root)))
+
+
+def test_live_decisions_do_not_depend_on_the_batches(spark, small_tables):
+    root = staged(small_tables)
+    where = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "job")
+    found = S.stream_authorize_live_access(spark, root, location=where, max_files_per_trigger=1)
+    assert_same(found, STREAM_AUTHORIZE_LIVE_ACCESS_SQL, small_tables)
+    # A restart with nothing new neither repeats nor loses decisions.
+    assert_same(S.stream_authorize_live_access(spark, root, location=where), STREAM_AUTHORIZE_LIVE_ACCESS_SQL, small_tables)
+
+
+def test_live_decisions_resume_after_a_stop(spark, small_tables):
+    root = staged(small_tables)
+    where = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "job")
+    folder = os.path.join(root, "access_requests.parquet")
+    partial = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "tables")
+    os.makedirs(os.path.join(partial, "access_requests.parquet"))
+    for name in STATIC:
+        shutil.copy(os.path.join(root, f"{name}.parquet"), partial)
+    shutil.copytree(os.path.join(root, "relationship_writes.parquet"), os.path.join(partial, "relationship_writes.parquet"))
+    shutil.copy(os.path.join(folder, "part-0.parquet"), os.path.join(partial, "access_requests.parquet"))
+    first = S.stream_authorize_live_access(spark, partial, location=where).count()
+    for part in ("part-1.parquet", "part-2.parquet"):
+        shutil.copy(os.path.join(folder, part), os.path.join(partial, "access_requests.parquet"))
+        time.sleep(0.05)
+    found = S.stream_authorize_live_access(spark, partial, location=where)
+    assert 0 < first < found.count()
+    assert_same(found, STREAM_AUTHORIZE_LIVE_ACCESS_SQL, small_tables)
