@@ -6,8 +6,9 @@ ITEM = "A train leaves the station where Anna waits with 12 boxes of 5 kg each,
 
 def test_template_keeps_words(spark):
     df = spark.createDataFrame([("We saw Anna buy 3,5 kg of it. Then  she left, 7 times!",), (None,)], "t string")
-    first, empty = [r[0] for r in df.select(c.template(F.col("t"))).collect()]
-    assert first == "we saw <name> buy <number> <unit> of it then  she left <number> times" and empty is None
+    first, empty = [r[0] for r in df.select(c.readings(F.col("t"))).collect()]
+    assert first[0] == "we saw <name> buy <number> <unit> of it then  she left <number> times" and empty == [None, None]
+    assert first[1] == "<name> saw <name> buy <number> <unit> of it <name>  she left <number> times"
 
 
 def test_copies_and_rewritten_questions_are_found(spark):
@@ -41,3 +42,10 @@ def test_questions_with_other_names_and_attached_units_are_found(spark):
     docs = spark.createDataFrame(list(enumerate([other_names, other_units, muddled, units.lower(), names])), "doc_id long, text string")
     items = spark.createDataFrame([(1, names), (2, units)], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in c.contaminated(docs, items).collect()} == {(0, 1), (1, 2), (3, 2), (4, 1)}
+
+
+def test_short_items_are_found_inside_documents(spark):
+    texts = ["Why is the sky blue? Nobody asked.", "The sky is blue.", "Is it? Paris in France.", "one", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "the sky blue"), (2, "Paris in France"), (3, "one"), (4, " "), (5, "Why is the sky blue?")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in c.contaminated(docs, items).collect()} == {(0, 1), (2, 2), (3, 3), (0, 5)}
