@@ -137,6 +137,7 @@ def manifest(rows: DataFrame, levels: int = BLOCK_LEVELS) -> DataFrame:
     tree = F.coalesce(F.concat(F.lit("s"), F.col("source")), F.lit("")).alias("tree")
     # Repeated rows may be exchanged for one another; their number only spreads them over ranges.
     leaves = rows.select(tree, F.col("id").cast("long").alias("id"), "leaf", "shown", F.monotonically_increasing_id().alias("row"))
+    leaves = scratch.write(leaves)  # sorting into ranges reads its input twice
     leaves = numbered(leaves, "tree", ["id", "leaf", "shown", "row"], scratch).drop("row")
     leaves = scratch.write(leaves.withColumn("id", F.col("id").cast("string")))  # pandas has no whole numbers beside NULL
     subroots, above = climb(block_roots(leaves, levels), scratch)
@@ -155,5 +156,7 @@ def manifest(rows: DataFrame, levels: int = BLOCK_LEVELS) -> DataFrame:
     keys = ["tree", "block"]
     proofs = leaves.groupBy(*keys).cogroup(outer.groupBy(*keys)).applyInPandas(lambda a, b: _prove(a, b, levels), PROOF)
     of_all = F.lit(root["digest"] if root else None).cast("string")
-    return proofs.select(F.col("id").cast("long").alias("id"), "leaf", "subroot", of_all.alias("root"), "proof_sha256", "folded_root", (F.col("folded_root") == of_all).alias("verified"))
-
+    proofs = proofs.select(F.col("id").cast("long").alias("id"), "leaf", "subroot", of_all.alias("root"), "proof_sha256", "folded_root", (F.col("folded_root") == of_all).alias("verified"))
+    result = Scratch(rows.sparkSession, "merkle-manifest").write(proofs)
+    scratch.clear()
+    return result

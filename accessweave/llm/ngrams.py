@@ -28,6 +28,8 @@ from accessweave.workspace import Scratch, checkpoint_root
 FOLDS = 7
 DOCUMENTS_PER_SHARD = 2_000
 KEYS_AT_ONCE = 1 << 20
+# Repeated documents can make the estimated discounts 0; then nothing would be left for unseen words.
+LEAST_DISCOUNT = 0.1
 END, BEGIN = np.uint64(1), np.uint64(2)
 
 _FILES = "shard int, name string, n long, counts array<long>"
@@ -65,7 +67,7 @@ def _count_of_counts(counts: np.ndarray) -> list[int]:
 def _discounts(n: np.ndarray) -> np.ndarray:
     """Discount of a count of 0, 1, 2 and 3 or more, from how many counts are 1, 2, 3 and 4."""
     base = n[0] / max(n[0] + 2 * n[1], 1)
-    return np.array([0.0] + [float(np.clip(k - (k + 1) * base * n[k] / n[k - 1], 0, k)) if n[k - 1] and n[k] else 0.5 for k in (1, 2, 3)])
+    return np.array([0.0] + [float(np.clip(k - (k + 1) * base * n[k] / n[k - 1], LEAST_DISCOUNT, k)) if n[k - 1] and n[k] else 0.5 for k in (1, 2, 3)])
 
 
 class BigramModel:

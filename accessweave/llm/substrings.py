@@ -238,18 +238,19 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def remove_repeats(docs: DataFrame, carried: list[str], largest_bucket: int = LARGEST_BUCKET) -> DataFrame:
-    """Columns ``carried`` of each row with text, n_words, n_removed and kept_text.
+    """(row, text, n_words, n_removed, kept_text) of each row; ``row`` holds the columns ``carried``, whatever their names.
 
     A word goes when it lies in any 35-word window whose words also start
     somewhere else, in another row or the same.  Kept words are joined by one
     space.  A NULL text has no words.  Repeated rows count as separate texts.
+    Rows are known by their id and text, those without an id by 128 bits of the text.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    row = F.struct(*[F.col(c) for c in carried if c != "text"])
+    row = F.struct(F.lit(0).alias("_"), *[F.col(c) for c in carried if c != "text"])
     # Both joins below take the same columns of the texts, so that one shuffle serves them.
-    whole = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("_id"), F.hash(text).alias("_text_hash"), F.col("text").alias("_text"), row.alias("row"))
+    whole = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.lit(1), text)).alias("_id"), F.xxhash64(text).alias("_text_hash"), F.col("text").alias("_text"), row.alias("row"))
     scratch = Scratch(docs.sparkSession, "minimisers")
-    minimisers = scratch.write(whole.select(*_KEYS, "_text").mapInArrow(_minimisers, "_id long, _text_hash int, minimiser long"))
+    minimisers = scratch.write(whole.select(*_KEYS, "_text").mapInArrow(_minimisers, "_id long, _text_hash long, minimiser long"))
     # Stored, so that the join below reads it by a shuffle of its own and a very frequent minimiser can be split.
     counts = scratch.write(minimisers.groupBy("minimiser").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1))
     crowded = F.col("_n") > largest_bucket
@@ -260,12 +261,12 @@ def remove_repeats(docs: DataFrame, carried: list[str], largest_bucket: int = LA
     marked = whole.join(lists, on=_KEYS)
     packs = {
         name: marked.select(*_KEYS, "_text", name, "row").filter(F.size(name) > 0).mapInArrow(
-            _packs, "_id long, _text_hash int, minimiser long, start int, packed binary"
+            _packs, "_id long, _text_hash long, minimiser long, start int, packed binary"
         )
         for name in ("shared", "crowded")
     }
     in_buckets = packs["shared"].repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(
-        _count_buckets, "_id long, _text_hash int, start int, mask long"
+        _count_buckets, "_id long, _text_hash long, start int, mask long"
     )
     found = (
         in_buckets.filter(F.col("mask") != 0).unionByName(_crowded_masks(packs["crowded"]))
@@ -276,13 +277,13 @@ def remove_repeats(docs: DataFrame, carried: list[str], largest_bucket: int = LA
     joined = whole.join(found, on=_KEYS, how="left").select("row", "_text", none("_starts", "int"), none("_masks", "long"))
     kind = whole.schema["row"].dataType.simpleString()
     kept = joined.mapInArrow(_without_repeats, f"row {kind}, text string, n_words long, n_removed long, kept_text string")
-    return kept.select("row.*", "text", "n_words", "n_removed", "kept_text")
+    return kept
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Words of each document, how many lie in repeated passages, and a digest of what is kept."""
     cleaned = remove_repeats(spark.read.parquet(f"{root}/documents.parquet"), ["doc_id"])
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    return cleaned.select("row.doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -290,9 +291,9 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
 
     ``n_chars``, where present, is counted anew.  Documents of which nothing is left go.
     """
-    cleaned = remove_repeats(docs, docs.columns)
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    cleaned = cleaned.filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words"))).withColumn("text", text)
+    cleaned = remove_repeats(docs, docs.columns).filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
+    cut = F.col("n_removed") > 0
+    own = {name: F.col("row")[name] for name in docs.columns if name != "text"} | {"text": F.when(cut, F.col("kept_text")).otherwise(F.col("text"))}
     if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*docs.columns)
+        own["n_chars"] = F.when(cut, F.char_length("kept_text")).otherwise(own["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return cleaned.select(*[own[name].alias(name) for name in docs.columns])

@@ -138,8 +138,13 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose score reaches the threshold; each row is judged by its own text, with or without an id."""
+    """``docs`` without the rows whose score reaches the threshold; each row is judged by its own text, with or without an id.
+
+    All rows stay when the labels of ``docs`` are too few to tell toxic words from others.
+    """
     model = train(docs, labels)
+    if not len(model[0]):
+        return docs
     text = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

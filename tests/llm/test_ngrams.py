@@ -16,7 +16,7 @@ def tokens(text):
 def discounts(counts):
     n = [sum(c == k for c in counts) for k in (1, 2, 3, 4)]
     y = n[0] / max(n[0] + 2 * n[1], 1)
-    return [0] + [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0), k) if n[k - 1] and n[k] else 0.5 for k in (1, 2, 3)]
+    return [0] + [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k) if n[k - 1] and n[k] else 0.5 for k in (1, 2, 3)]
 
 
 def plain_model(texts):
@@ -62,6 +62,14 @@ def test_scores_equal_the_definition_and_sum_to_one(spark):
         assert sum(p(v, w) for w in [*single, "unknown"]) == pytest.approx(1)
 
 
+def test_repeated_documents_leave_room_for_unseen_words(spark):
+    texts = [f"word{i} follows word{i + 1} here" for i in range(30)]
+    texts = texts * 4 + ["a rare one", "two of these"] + ["two of these"] + ["three of them"] * 3
+    docs = spark.createDataFrame(list(enumerate([*texts, "here word1 unseen", "word7 follows word2"])), "doc_id long, text string")
+    scores = [r.score for r in ngrams.score(docs, ngrams.train(docs.filter(docs.doc_id < len(texts)))).collect()]
+    assert all(math.isfinite(s) and s < 0 for s in scores)
+
+
 def test_no_training_texts(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     rows = ngrams.score(docs, ngrams.train(docs.limit(0))).collect()

@@ -34,10 +34,20 @@ def odd_texts():
 def test_matches_brute_force(spark, largest_bucket):
     texts = odd_texts()
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, start string")
-    found = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in substrings.remove_repeats(docs.repartition(3), ["doc_id"], largest_bucket).collect()}
+    found = {r.row.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in substrings.remove_repeats(docs.repartition(3), ["doc_id"], largest_bucket).collect()}
     assert [found[i] for i in range(len(texts))] == brute_force(texts)
 
 
+def test_rows_without_ids_and_columns_named_like_the_result(spark):
+    texts = odd_texts()
+    rows = [(None if i % 2 else 7, t, i, i, str(i)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_words int, n_removed int, kept_text string")
+    want = {i: kept if gone else texts[i] for i, (n, gone, kept) in enumerate(brute_force(texts)) if not gone or gone < n}
+    left = substrings.without_repeated_passages(docs)
+    assert left.columns == docs.columns
+    assert {r.n_words: r.text for r in left.collect()} == want
+
+
 def test_filter_keeps_columns_and_clean_texts(spark):
     docs = spark.createDataFrame([(1, "a  b", 4, "x"), (None, None, None, "x"), (2, "c " * 80, 160, "x")], "doc_id long, text string, n_chars int, packed string")
     left = substrings.without_repeated_passages(docs)
