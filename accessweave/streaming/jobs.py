@@ -20,13 +20,13 @@ from pyspark.sql import types as T
 
 from accessweave.operators import enforce as E
 from accessweave.operators import grants as G
+from accessweave.operators import live_grants as L
 from accessweave.operators import merge as M
 from accessweave.operators import policies as P
 from accessweave.operators import questions as Q
 from accessweave.operators import versions as V
 from accessweave.plans.common import DEFAULT_AS_OF, Tables, as_date, compute_grants
 from accessweave.plans.request_jobs import DECISION_COLUMNS
-from accessweave.plans.write_jobs import touched_contacts
 from accessweave.sources import schemas, snapshots
 from accessweave.sources.tables import table_path
 from accessweave.streaming.state import AppendTable, VersionedTable
@@ -336,10 +336,10 @@ class _RelationshipState:
         self.latest_writes = VersionedTable(spark, f"{where}/latest_writes")
         self.relationships = VersionedTable(spark, f"{where}/relationships")
         self.quarantine = VersionedTable(spark, f"{where}/quarantine")
-        self.grants = VersionedTable(spark, f"{where}/grants")
-        self.alerts = VersionedTable(spark, f"{where}/revocation_alerts")
 
 
+CHAIN_SCHEMA = T.StructType([*schemas.GRANTS, T.StructField(L.CHAINS, T.LongType(), True)])
+
 ALERT_SCHEMA = T.StructType(
     [
         T.StructField("principal_id", T.LongType(), True),
@@ -385,18 +385,6 @@ def _fold_writes(
     return rel_before, state.relationships.read(schemas.RELATIONSHIPS, before=batch_id + 1), corrected
 
 
-def _start_state(spark: SparkSession, t: Tables, state: _RelationshipState, base: DataFrame, with_grants: bool,
-                 as_of: dt.date) -> None:
-    """Version -1 of the stored tables: the relationships as stored, and their grants."""
-    if state.relationships.latest() is None:
-        state.relationships.write(base.select(*M.RELATIONSHIP_COLUMNS), -1)
-    if with_grants and state.grants.latest() is None:
-        grants = compute_grants(t.contacts(), base, t.principals(), as_of)
-        state.grants.write(grants, -1)
-    if with_grants and state.alerts.latest() is None:
-        state.alerts.write(spark.createDataFrame([], ALERT_SCHEMA), -1)
-
-
 def stream_merge_relationship_writes(
     spark: SparkSession, root: str, location: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -406,7 +394,8 @@ def stream_merge_relationship_writes(
     state = _RelationshipState(spark, sink)
     policies = P.pivot_policies(t.read("type_attributes"), t.read("policy_fields"))
     base = t.read("relationships").dropDuplicates(["relationship_id"])
-    _start_state(spark, t, state, base, False, DEFAULT_AS_OF)
+    if state.relationships.latest() is None:
+        state.relationships.write(base.select(*M.RELATIONSHIP_COLUMNS), -1)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         _fold_writes(spark, t, state, policies, base, batch, batch_id)
@@ -418,37 +407,42 @@ def stream_merge_relationship_writes(
 
 def _refresh(
     spark: SparkSession, root: str, as_of: dt.date, location: str | None, max_files_per_trigger: int | None = None
-) -> _RelationshipState:
+) -> tuple[AppendTable, AppendTable]:
+    """Fold arriving writes into the live grants; returns the tables of counted chains and of revocation alerts.
+
+    Every batch appends its writes, the chains it changed and its alerts; what
+    earlier batches stored stays as it is.
+    """
     t = Tables(spark, root)
     sink, checkpoint = _folders(spark, location, "stream_live_grants")
-    state = _RelationshipState(spark, sink)
+    saved, chains, alerts = (AppendTable(spark, f"{sink}/{name}") for name in ("writes", "grant_chains", "revocation_alerts"))
     policies = P.pivot_policies(t.read("type_attributes"), t.read("policy_fields"))
     base = t.read("relationships").dropDuplicates(["relationship_id"])
     eligible = G.eligible_principals(t.principals())
-    _start_state(spark, t, state, base, True, as_of)
+    write_schema = schemas.TABLES["relationship_writes"]
+    if not chains.applied(-1):
+        chains.append(L.count_chains(t.contacts(), base, eligible, as_of), -1)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        if state.alerts.applied(batch_id):
+        if alerts.applied(batch_id):
             return
-        rel_before, rel_after, corrected = _fold_writes(spark, t, state, policies, base, batch, batch_id)
-        grants_before = state.grants.read(schemas.GRANTS, before=batch_id)
-        touched = touched_contacts(corrected, rel_before)
-        holders = grants_before.join(touched, on="contact_id", how="left_semi").select("principal_id")
-        themselves = touched.select(F.col("contact_id").alias("principal_id"))
-        affected = eligible.join(holders.unionByName(themselves), on="principal_id", how="left_semi")
-        recomputed = compute_grants(t.contacts(), rel_after, affected.withColumn("edit_all", F.lit(False)), as_of)
-        kept = grants_before.join(affected, on="principal_id", how="left_anti")
-        state.grants.write(kept.unionByName(recomputed.select(*kept.columns)), batch_id)
-        revoked = grants_before.join(affected, on="principal_id", how="left_semi").join(
-            recomputed, on=G.GRANT_KEYS, how="left_anti"
-        )
-        alerts_before = state.alerts.read(ALERT_SCHEMA, before=batch_id)
-        new_alerts = revoked.select(*G.GRANT_KEYS, F.lit(batch_id).cast("long").alias("batch_id"))
-        state.alerts.write(alerts_before.unionByName(new_alerts), batch_id)
+        scratch = Scratch(spark, "live-grants")
+        corrected = M.relationship_writes_of(P.apply_write_policies(batch, policies)).select(*write_schema.names)
+        saved.append(corrected, batch_id)
+        last = lambda until: scratch.write(M.last_writes(saved.read(write_schema, before=until)))
+        before, after = (M.merged_table(base, last(until)) for until in (batch_id, batch_id + 1))
+        named = scratch.write(corrected.select("relationship_id").distinct())
+        changes = scratch.write(L.changed_chains(t.contacts(), before, after, named, eligible, as_of))
+        # Grants the batch touched that held before it and no longer do.
+        touched = chains.read(CHAIN_SCHEMA, before=batch_id).join(changes.select(*G.GRANT_KEYS), on=G.GRANT_KEYS, how="left_semi")
+        revoked = L.held(touched).join(L.held(touched.unionByName(changes)), on=G.GRANT_KEYS, how="left_anti")
+        chains.append(changes, batch_id)
+        alerts.append(revoked.select(*G.GRANT_KEYS, F.lit(batch_id).cast("long").alias("batch_id")), batch_id)
+        scratch.clear()
 
     writes = read_stream(spark, root, "relationship_writes", max_files_per_trigger)
     _run(spark, writes.writeStream.foreachBatch(fold), checkpoint)
-    return state
+    return chains, alerts
 
 
 def stream_grant_refresh(
@@ -460,18 +454,18 @@ def stream_grant_refresh(
 ) -> DataFrame:
     """Keep a live grant table current as relationship writes arrive; returns the live table.
 
-    Each batch recomputes grants only for principals the batch can affect:
-    those whose own relationships changed and those holding a contact whose
-    relationships changed.
+    Each batch counts only the chains through relationships it changed (see
+    :mod:`accessweave.operators.live_grants`); grants it doesn't touch are not
+    written again.
     """
-    state = _refresh(spark, root, as_date(as_of), location, max_files_per_trigger)
-    return state.grants.read(schemas.GRANTS).select(*G.GRANT_KEYS)
+    chains, _ = _refresh(spark, root, as_date(as_of), location, max_files_per_trigger)
+    return L.held(chains.read(CHAIN_SCHEMA))
 
 
 def stream_revocation_alerts(
     spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, location: str | None = None
 ) -> DataFrame:
     """One alert per grant an arriving batch of writes removes, with the batch that removed it."""
-    state = _refresh(spark, root, as_date(as_of), location)
-    return state.alerts.read(ALERT_SCHEMA)
+    _, alerts = _refresh(spark, root, as_date(as_of), location)
+    return alerts.read(ALERT_SCHEMA)
 
