@@ -432,7 +432,7 @@ def _refresh(
         last = lambda until: scratch.write(M.last_writes(saved.read(write_schema, before=until)))
         before, after = (M.merged_table(base, last(until)) for until in (batch_id, batch_id + 1))
         named = scratch.write(corrected.select("relationship_id").distinct())
-        changes = scratch.write(L.changed_chains(t.contacts(), before, after, named, eligible, as_of))
+        changes = scratch.write(L.changed_chains(t.contacts(), before, after, named, eligible, as_of, scratch))
         # Grants the batch touched that held before it and no longer do.
         touched = chains.read(CHAIN_SCHEMA, before=batch_id).join(changes.select(*G.GRANT_KEYS), on=G.GRANT_KEYS, how="left_semi")
         revoked = L.held(touched).join(L.held(touched.unionByName(changes)), on=G.GRANT_KEYS, how="left_anti")
