@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from accessweave.functions import expressions as X
 from accessweave.operators import skew
-from accessweave.operators.graph import AccessGraph
+from accessweave.operators.graph import AccessGraph, delegators
 from accessweave.workspace import materialize
 
 GRANT_KEYS = ["principal_id", "level", "contact_id"]
@@ -156,8 +156,20 @@ def closure(
 
 
 def transitive_grants(graph: AccessGraph, principals: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Grants with second degree on: inherited along chains of any length."""
-    return closure(graph, direct_grants(graph, principals), max_rounds=max_rounds)
+    """Grants with second degree on: inherited along chains of any length.
+
+    Only delegators pass access on, so the rounds follow them alone: first all
+    delegators each principal reaches are found, then one last step adds
+    everyone these give access to.
+    """
+    graph = replace(graph, relay=materialize(graph.relay, "relay-edges"))
+    direct = direct_grants(graph, principals)
+    carriers = delegators(graph.contacts).select("contact_id")
+    among = graph.relay.join(carriers.withColumnRenamed("contact_id", "target"), on="target", how="left_semi")
+    reached = closure(
+        replace(graph, relay=among.select(*graph.relay.columns)), direct.join(carriers, on="contact_id", how="left_semi"), max_rounds=max_rounds
+    )
+    return direct.unionByName(step(graph, reached).select(*GRANT_KEYS)).distinct()
 
 
 def grants_with_hops(graph: AccessGraph, principals: DataFrame, max_rounds: int | None = None) -> DataFrame:

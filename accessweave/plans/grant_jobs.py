@@ -165,17 +165,21 @@ def contact_exposure(spark: SparkSession, root: str, as_of: dt.date | str = DEFA
 
 
 def approx_contact_exposure(
-    spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, rsd: float = 0.01
+    spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, lg_size: int = 14
 ) -> DataFrame:
-    """Estimated principals per granted contact and level (HyperLogLog++).
+    """Estimated principals per granted contact and level, without building the grants.
 
-    The sketch is merged map-side, so a contact held by millions of
-    principals never collects their ids in one place.
+    The principals that hold a contact directly are kept as a sketch of at most
+    2^``lg_size`` bytes; delegators pass theirs on along relay edges, and each
+    contact merges what it gets.  The standard error is about 1 / 2^(lg_size / 2).
     """
-    grants = _grants(Tables(spark, root), as_date(as_of))
-    return grants.groupBy("contact_id", "level").agg(
-        F.approx_count_distinct("principal_id", rsd).cast("double").alias("n_principals_est")
-    )
+    t = Tables(spark, root)
+    graph = access_graph(t.contacts(), t.relationships(), as_date(as_of))
+    own = G.direct_edges_of(graph, G.eligible_principals(t.principals()))
+    held = own.groupBy("contact_id", "level").agg(F.hll_sketch_agg("principal_id", lg_size).alias("_users"))
+    passed = graph.relay.join(held, on=["contact_id", "level"]).select(F.col("target").alias("contact_id"), "level", "_users")
+    users = F.hll_sketch_estimate(F.hll_union_agg("_users")).cast("double")
+    return held.unionByName(passed).groupBy("contact_id", "level").agg(users.alias("n_principals_est"))
 
 
 def deleted_contact_grants(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:

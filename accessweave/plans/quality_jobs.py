@@ -134,27 +134,23 @@ def active_relationship_history(
 ) -> DataFrame:
     """Relationships in force per type at each month end, and how many carry access.
 
-    Each row is expanded only to the report dates its interval contains (at
-    most one per date), so the job is a single pass with a small aggregation.
+    Repeated rows go first; then every type's rows are counted for all dates at
+    once, so only a row per type is ever expanded.
     """
     days = dates or month_ends(dt.date(2025, 7, 31), 12)
-    rels = Tables(spark, root).relationships().filter(F.col("is_active"))
-    in_force = F.filter(
-        F.array(*[X.as_date(d) for d in days]),
-        lambda d: (F.col("start_date").isNull() | (F.col("start_date") <= d))
-        & (F.col("end_date").isNull() | (F.col("end_date") >= d)),
-    )
+    rels = Tables(spark, root).relationships().filter(F.col("is_active")).dropDuplicates(["relationship_id"])
     access = X.carries_access(F.col("is_permission_a_b")) | X.carries_access(F.col("is_permission_b_a"))
-    exploded = rels.select(
-        "relationship_id",
-        "relationship_type_id",
-        F.coalesce(access, F.lit(False)).alias("_access"),
-        F.explode(in_force).alias("as_of"),
-    )
-    return exploded.groupBy("as_of", "relationship_type_id").agg(
-        F.count_distinct("relationship_id").cast("long").alias("n_active"),
-        F.count_distinct(F.when(F.col("_access"), F.col("relationship_id"))).cast("long").alias("n_with_access"),
-    )
+    counted = [
+        F.struct(
+            X.as_date(day).alias("as_of"),
+            F.count(F.when(X.active_on(day), True)).alias("n_active"),
+            F.count(F.when(X.active_on(day) & access, True)).alias("n_with_access"),
+        )
+        for day in days
+    ]
+    per_type = rels.groupBy("relationship_type_id").agg(F.array(*counted).alias("_days"))
+    rows = per_type.select("relationship_type_id", F.inline("_days")).filter(F.col("n_active") > 0)
+    return rows.select("as_of", "relationship_type_id", "n_active", "n_with_access")
 
 
 def month_ends(first: dt.date, n: int) -> list[dt.date]:
