@@ -1,58 +1,63 @@
-"""Large integer tables kept as sorted arrays of 64-bit keys in shared storage and mapped into memory by tasks.
+"""Counts of word sequences kept as sorted arrays of 64-bit hashes in shared storage and mapped into memory by tasks.
 
-Counted rows travel between tasks as packed blocks: sorted keys are stored as
-differences, byte plane by byte plane, which the shuffle compresses well.
+A sequence is a column of word numbers in an array with one row for each
+position.  Counted sequences travel between tasks as packed blocks, one for
+each shard: the first numbers as differences, all numbers byte plane by byte
+plane, compressed.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
 
-PACKED_SCHEMA = "shard int, packed binary"
+from accessweave.llm.textblocks import MULTIPLIER, mix
 
+# Stored counts take one byte; this value says that the count is in the file's list of large ones.
+LARGE = 255
 
-def _planes(values: np.ndarray) -> bytes:
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
 
+def sequence_keys(sequences: np.ndarray) -> np.ndarray:
+    """64-bit hash of every sequence."""
+    keys = np.zeros(sequences.shape[1], np.uint64)
+    for numbers in sequences:
+        keys = mix(keys * np.uint64(MULTIPLIER) + numbers + np.uint64(1))
+    return keys
 
-def _from_planes(data: bytes, rows: int, kind: type) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(-1, rows).T.copy().view(kind).ravel()
 
+def summed(sequences: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(keys, sequences, sums of values) of the distinct sequences, by ascending key."""
+    keys = sequence_keys(sequences)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+    sums = np.add.reduceat(values[order], first, axis=0) if len(first) else values
+    return keys[first], sequences[:, order[first]], sums
 
-def _sized(values: np.ndarray) -> np.ndarray:
-    """``values`` as 32-bit numbers, or as 64-bit ones when any needs them."""
-    return np.ascontiguousarray(values, np.uint64 if values.size and values.max() >= 1 << 32 else np.uint32)
 
+def _planes(values: np.ndarray) -> bytes:
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
 
-def pack(keys: np.ndarray, values: np.ndarray) -> bytes:
-    """Ascending 64-bit ``keys`` and their rows of ``values`` as bytes."""
-    values = _sized(values)
-    return len(keys).to_bytes(8, "little") + bytes([values.itemsize]) + _planes(np.diff(keys, prepend=np.uint64(0))) + _planes(values.ravel())
 
+def pack(sequences: np.ndarray, values: np.ndarray) -> bytes:
+    """Sequences and their rows of values as compressed bytes."""
+    order = np.lexsort(sequences[:2][::-1])
+    columns = np.vstack([sequences, values.T.astype(np.uint64)])[:, order]
+    columns[0] = np.diff(columns[0], prepend=np.uint64(0))
+    raw = b"".join(_planes(column) for column in columns)
+    return np.array([len(sequences), *columns.shape], np.int64).tobytes() + pa.compress(raw, "zstd", asbytes=True)
 
-def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    rows, width = int.from_bytes(packed[:8], "little"), packed[8]
-    keys = np.cumsum(_from_planes(packed[9 : 9 + 8 * rows], rows, np.uint64), dtype=np.uint64)
-    values = packed[9 + 8 * rows :]
-    return keys, _from_planes(values, len(values) // width, np.dtype(f"u{width}")).reshape(rows, -1).astype(np.int64)
 
-
-def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in ascending order with the sums of their values."""
-    if not len(keys):
-        return keys, values
-    order = np.argsort(keys, kind="stable")
-    keys, values = keys[order], values[order]
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    return keys[first], np.add.reduceat(values, first, axis=0)
+def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    length, columns, rows = np.frombuffer(packed[:24], np.int64)
+    raw = pa.decompress(packed[24:], int(8 * columns * rows), "zstd", asbytes=True)
+    table = np.frombuffer(raw, np.uint8).reshape(columns, 8, rows).transpose(0, 2, 1).copy().view(np.uint64)[:, :, 0]
+    table[0] = np.cumsum(table[0], dtype=np.uint64)
+    return table[:length], table[length:].T.astype(np.int64)
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -60,27 +65,11 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
 
 
-def packed_by_shard(keys: np.ndarray, values: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Ascending keys and their values as one packed row for each shard."""
+def packed_by_shard(keys: np.ndarray, sequences: np.ndarray, values: np.ndarray, shards: int) -> list[dict]:
+    """Sequences by ascending key and their values as one packed row for each shard."""
     cuts = np.searchsorted(shard_of(keys, shards), np.arange(shards + 1))
-    filled = np.flatnonzero(np.diff(cuts))
-    packed = [pack(keys[cuts[s] : cuts[s + 1]], values[cuts[s] : cuts[s + 1]]) for s in filled]
-    return pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), pa.array(packed, pa.binary())], ["shard", "packed"])
-
-
-def merge_shards(packed: DataFrame, shards: int, use: Callable[[int, np.ndarray, np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
-    """``use(shard, keys, sums)`` for every shard, each in one task with all its packed rows."""
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = defaultdict(list)
-        for batch in batches:
-            for shard, block in zip(batch.column(0).to_pylist(), batch.column(1)):
-                parts[shard].append(block.as_py())
-        for shard in sorted(parts):
-            blocks = [unpack(block) for block in parts.pop(shard)]
-            yield use(shard, *summed(np.concatenate([b[0] for b in blocks]), np.concatenate([b[1] for b in blocks])))
-
-    return packed.repartition(shards, "shard").mapInArrow(merge, schema)
+    parts = ((int(s), slice(cuts[s], cuts[s + 1])) for s in np.flatnonzero(np.diff(cuts)))
+    return [{"shard": s, "packed": pack(sequences[:, part], values[part])} for s, part in parts]
 
 
 def store(folder: str, keys: np.ndarray, values: np.ndarray) -> str:
@@ -88,9 +77,11 @@ def store(folder: str, keys: np.ndarray, values: np.ndarray) -> str:
     system, path = fs.FileSystem.from_uri(folder)
     system.create_dir(path, recursive=True)
     name = uuid.uuid4().hex
+    flat = np.ascontiguousarray(values).ravel()
+    large = np.flatnonzero(flat >= LARGE)
     with system.open_output_stream(f"{path}/{name}") as out:
-        out.write(keys.astype(np.uint64).tobytes())
-        out.write(_sized(values).tobytes())
+        for part in (keys.astype(np.uint64), large.astype(np.int64), flat[large].astype(np.int64), np.minimum(flat, LARGE).astype(np.uint8)):
+            out.write(part.tobytes())
     return name
 
 
@@ -104,12 +95,13 @@ class HashArrays:
             sizes[shard] = rows
         self.firsts = np.cumsum(sizes) - sizes
         self.rows = int(sizes.sum())
-        self._mapped: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self._mapped: dict[int, tuple[np.ndarray, ...]] = {}
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_mapped": {}}
 
-    def shard(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+    def shard(self, number: int) -> tuple[np.ndarray, ...]:
+        """(keys, places of large values, large values, values) of one shard."""
         if number not in self._mapped:
             name, rows = self.files[number]
             system, path = fs.FileSystem.from_uri(f"{self.folder}/{name}")
@@ -122,8 +114,9 @@ class HashArrays:
                         copy.write(block)
                 copy.flush()
                 raw = np.memmap(copy, np.uint8, "r")
-            width = (len(raw) - 8 * rows) // (rows * self.columns)
-            self._mapped[number] = raw[: 8 * rows].view(np.uint64), raw[8 * rows :].view(f"u{width}").reshape(rows, self.columns)
+            small = len(raw) - rows * self.columns
+            places, large = raw[8 * rows : small].view(np.int64).reshape(2, -1)
+            self._mapped[number] = raw[: 8 * rows].view(np.uint64), places, large, raw[small:].reshape(rows, self.columns)
         return self._mapped[number]
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,10 +125,13 @@ class HashArrays:
         cuts = np.searchsorted(shard_of(keys, self.shards), np.arange(self.shards + 1))
         for s in np.flatnonzero(np.diff(cuts)):
             if int(s) in self.files:
-                known, stored = self.shard(int(s))
+                known, places, large, stored = self.shard(int(s))
                 part = keys[cuts[s] : cuts[s + 1]]
                 at = np.minimum(np.searchsorted(known, part), len(known) - 1)
                 hit = known[at] == part
+                found = stored[at[hit]].astype(np.int64)
+                row, column = np.nonzero(found == LARGE)
+                found[row, column] = large[np.searchsorted(places, at[hit][row] * self.columns + column)]
                 where = np.flatnonzero(hit) + cuts[s]
-                numbers[where], values[where] = self.firsts[s] + at[hit], stored[at[hit]]
+                numbers[where], values[where] = self.firsts[s] + at[hit], found
         return numbers, values

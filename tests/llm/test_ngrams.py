@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from accessweave.llm import hash_arrays, ngrams
-from accessweave.llm.textblocks import mix
 
 
 def tokens(text):
@@ -20,36 +19,44 @@ def discounts(counts):
 
 
 def plain_model(texts):
-    """Probability of a word after another, straight from the definition."""
-    pairs, single = Counter(), Counter()
+    """Probability of a word after the two before it, straight from the definition."""
+    single, counts = Counter(), {3: Counter()}
     for t in texts:
         row = tokens(t)
         single.update(row)
-        pairs.update(zip(["<begin>", *row], row))
-    context, follows, after = Counter(), Counter(), defaultdict(list)
-    for (v, w), c in pairs.items():
-        context[v] += c
-        follows[w] += 1
-        after[v].append(c)
-    d, e = discounts(pairs.values()), discounts(follows.values())
-    mass = sum(e[min(c, 3)] for c in follows.values()) / len(pairs)
-
-    def p(v, w):
-        low = (follows[w] - e[min(follows[w], 3)]) / len(pairs) + mass / (len(single) + 1)
-        if not context[v]:
-            return low
-        c = pairs[v, w]
-        return (c - d[min(c, 3)]) / context[v] + sum(d[min(x, 3)] for x in after[v]) / context[v] * low
+        counts[3].update(triples(row))
+    for n in (2, 1):
+        counts[n] = Counter(gram[1:] for gram in counts[n + 1])
+    d = {n: discounts(counts[n].values()) for n in counts}
+    after = {n: defaultdict(list) for n in counts}
+    for n in counts:
+        for gram, c in counts[n].items():
+            after[n][gram[:-1]].append(c)
+
+    def p(*gram):
+        if not gram:
+            return 1 / (len(single) + 1)
+        n, rest = len(gram), p(*gram[1:])
+        following = after[n][gram[:-1]]
+        if not following:
+            return rest
+        c = counts[n][gram]
+        return (c - d[n][min(c, 3)] + sum(d[n][min(x, 3)] for x in following) * rest) / sum(following)
 
     return p, single
 
 
+def triples(row):
+    return zip(["<begin>", "<begin>", *row], ["<begin>", *row], row)
+
+
 def test_scores_equal_the_definition_and_sum_to_one(spark):
     rng = random.Random(8)
     vocabulary = ["The", "a", "é", "cat", "sat.", "on", "mat", "dog"]
     texts = [" ".join(rng.choices(vocabulary, range(1, 9), k=rng.randrange(12))) for _ in range(60)] + [None]
+    texts += ["on the mat " * 300]  # counts too large for one byte
     p, single = plain_model(texts)
-    unseen = ["the unknown cat", "", None, "mat mat zzz zzz", "The\n a"]
+    unseen = ["the unknown cat", "", None, "mat mat zzz zzz", "The\n a", "a zzz a dog on the"]
     docs = spark.createDataFrame(list(enumerate([*texts, *unseen])), "doc_id long, text string")
     found = {r.doc_id: r for r in ngrams.score(docs, ngrams.train(docs.filter(docs.doc_id < len(texts)).repartition(3))).collect()}
     total, kinds = sum(single.values()), len(single)
@@ -57,9 +64,9 @@ def test_scores_equal_the_definition_and_sum_to_one(spark):
         row = tokens(text)
         assert found[i].n_tokens == len(row) and found[i].n_known == sum(w in single for w in row)
         assert found[i].base_score == pytest.approx(sum(math.log10((single[w] + 1) / (total + kinds + 1)) for w in row))
-        assert found[i].score == pytest.approx(sum(math.log10(p(v, w)) for v, w in zip(["<begin>", *row], row)))
-    for v in ["<begin>", "cat", "zzz"]:
-        assert sum(p(v, w) for w in [*single, "unknown"]) == pytest.approx(1)
+        assert found[i].score == pytest.approx(sum(math.log10(p(*gram)) for gram in triples(row)))
+    for context in [("<begin>", "<begin>"), ("on", "the"), ("the", "cat"), ("zzz", "a"), ("a", "zzz")]:
+        assert sum(p(*context, w) for w in [*single, "unknown"]) == pytest.approx(1)
 
 
 def test_repeated_documents_leave_room_for_unseen_words(spark):
@@ -76,18 +83,13 @@ def test_no_training_texts(spark):
     assert all(r.n_known == 0 and r.score <= 0 for r in rows)
 
 
-def test_packing_and_unmixing_round_trip():
+def test_packed_and_stored_counts_of_any_size_come_back(tmp_path):
     rng = np.random.default_rng(1)
-    keys = np.unique(rng.integers(0, 2**64 - 1, 999, dtype=np.uint64))
-    values = rng.integers(0, 9, (len(keys), 4))
-    back = hash_arrays.unpack(hash_arrays.pack(keys, values))
-    assert np.array_equal(back[0], keys) and np.array_equal(back[1], values)
-    assert np.array_equal(ngrams._unmix(mix(keys)), keys)
-
-
-def test_counts_above_32_bits_are_kept(tmp_path):
-    keys = np.array([3, 2**40, 2**63], np.uint64)
-    values = np.array([[1, 2**32], [2**32 + 5, 0], [7, 2**50]])
-    assert np.array_equal(hash_arrays.unpack(hash_arrays.pack(keys, values))[1], values)
-    name = hash_arrays.store(f"file://{tmp_path}", keys, values)
-    assert np.array_equal(hash_arrays.HashArrays(f"file://{tmp_path}", 1, {0: (name, 3)}, 2).find(keys)[1], values)
+    sequences = rng.integers(0, 2**40, (3, 999)).astype(np.uint64)
+    values = rng.integers(0, 9, (999, 4))
+    values[5], values[9, 2], values[700, 0] = [255, 254, 256, 2**32 + 5], 2**50, 255
+    keys, in_order, sums = hash_arrays.summed(*hash_arrays.unpack(hash_arrays.pack(sequences, values)))
+    expected = hash_arrays.summed(sequences, values)
+    assert all(np.array_equal(a, b) for a, b in zip((keys, in_order, sums), expected))
+    name = hash_arrays.store(f"file://{tmp_path}", keys, sums)
+    assert np.array_equal(hash_arrays.HashArrays(f"file://{tmp_path}", 1, {0: (name, 999)}, 4).find(keys)[1], sums)
