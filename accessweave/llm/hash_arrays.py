@@ -17,9 +17,6 @@ from pyarrow import fs
 
 from accessweave.llm.textblocks import MULTIPLIER, mix
 
-# Stored counts take one byte; this value says that the count is in the file's list of large ones.
-LARGE = 255
-
 
 def sequence_keys(sequences: np.ndarray) -> np.ndarray:
     """64-bit hash of every sequence."""
@@ -45,7 +42,7 @@ def _planes(values: np.ndarray) -> bytes:
 
 def pack(sequences: np.ndarray, values: np.ndarray) -> bytes:
     """Sequences and their rows of values as compressed bytes."""
-    order = np.lexsort(sequences[:2][::-1])
+    order = np.argsort(sequences[0])
     columns = np.vstack([sequences, values.T.astype(np.uint64)])[:, order]
     columns[0] = np.diff(columns[0], prepend=np.uint64(0))
     raw = b"".join(_planes(column) for column in columns)
@@ -73,18 +70,24 @@ def packed_by_shard(keys: np.ndarray, sequences: np.ndarray, values: np.ndarray,
 
 
 def store(folder: str, keys: np.ndarray, values: np.ndarray) -> str:
-    """Write one shard under a new name and return it; a repeated task leaves at most an unused file."""
+    """Write one shard under a new name and return it; a repeated task leaves at most an unused file.
+
+    Few rows of values differ, so each is stored once and keys refer to it by its place.
+    """
     system, path = fs.FileSystem.from_uri(folder)
     system.create_dir(path, recursive=True)
     name = uuid.uuid4().hex
-    flat = np.ascontiguousarray(values).ravel()
-    large = np.flatnonzero(flat >= LARGE)
+    _, first, places = np.unique(sequence_keys(values.T.astype(np.uint64)), return_index=True, return_inverse=True)
     with system.open_output_stream(f"{path}/{name}") as out:
-        for part in (keys.astype(np.uint64), large.astype(np.int64), flat[large].astype(np.int64), np.minimum(flat, LARGE).astype(np.uint8)):
+        for part in (np.array([len(first)]), keys.astype(np.uint64), values[first].astype(np.int64), places.astype(_place_type(len(first)))):
             out.write(part.tobytes())
     return name
 
 
+def _place_type(distinct: int) -> type:
+    return np.uint8 if distinct <= 1 << 8 else np.uint16 if distinct <= 1 << 16 else np.uint32
+
+
 class HashArrays:
     """Lookup of many keys at once in the stored shards; files are mapped when first needed."""
 
@@ -101,7 +104,7 @@ class HashArrays:
         return self.__dict__ | {"_mapped": {}}
 
     def shard(self, number: int) -> tuple[np.ndarray, ...]:
-        """(keys, places of large values, large values, values) of one shard."""
+        """(keys, place of each key's values, distinct values) of one shard."""
         if number not in self._mapped:
             name, rows = self.files[number]
             system, path = fs.FileSystem.from_uri(f"{self.folder}/{name}")
@@ -114,9 +117,12 @@ class HashArrays:
                         copy.write(block)
                 copy.flush()
                 raw = np.memmap(copy, np.uint8, "r")
-            small = len(raw) - rows * self.columns
-            places, large = raw[8 * rows : small].view(np.int64).reshape(2, -1)
-            self._mapped[number] = raw[: 8 * rows].view(np.uint64), places, large, raw[small:].reshape(rows, self.columns)
+            distinct = int(raw[:8].view(np.int64)[0])
+            values = 8 + 8 * rows
+            places = values + 8 * distinct * self.columns
+            self._mapped[number] = (
+                raw[8:values].view(np.uint64), raw[places:].view(_place_type(distinct)), raw[values:places].view(np.int64).reshape(distinct, self.columns),
+            )
         return self._mapped[number]
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,13 +131,10 @@ class HashArrays:
         cuts = np.searchsorted(shard_of(keys, self.shards), np.arange(self.shards + 1))
         for s in np.flatnonzero(np.diff(cuts)):
             if int(s) in self.files:
-                known, places, large, stored = self.shard(int(s))
+                known, places, stored = self.shard(int(s))
                 part = keys[cuts[s] : cuts[s + 1]]
                 at = np.minimum(np.searchsorted(known, part), len(known) - 1)
                 hit = known[at] == part
-                found = stored[at[hit]].astype(np.int64)
-                row, column = np.nonzero(found == LARGE)
-                found[row, column] = large[np.searchsorted(places, at[hit][row] * self.columns + column)]
                 where = np.flatnonzero(hit) + cuts[s]
-                numbers[where], values[where] = self.firsts[s] + at[hit], found
+                numbers[where], values[where] = self.firsts[s] + at[hit], stored[places[at[hit]]]
         return numbers, values

@@ -31,7 +31,7 @@ from accessweave.workspace import checkpoint_root
 
 FOLDS = 7
 ORDER = 3
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 8 << 20
 SEQUENCES_AT_ONCE = 1 << 20
 # Repeated documents can make the estimated discounts 0; then nothing would be left for unseen words.
 LEAST_DISCOUNT = 0.1
