@@ -77,7 +77,8 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Data
     ``results`` conv_id, call_id and content, ``schemas`` one row (name, field,
     type, required) for each argument, with a JSON type name.  ``step`` orders a
     conversation's calls: (step, turn, call_id).  ``linked`` is the call with its
-    result as JSON, keys sorted and without spaces.
+    result as JSON, keys sorted and without spaces; arguments that are no JSON
+    stand there as a string.
 
     A call and a result are linked when no other call and no other result of the
     conversation has their id; all others keep rows of their own.  ``status`` is
@@ -119,7 +120,9 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Data
     ):
         every = every.unionByName(more, allowMissingColumns=True)
     # Variant objects keep their keys sorted, so nested objects come out in one order too.
-    given = F.coalesce(F.to_json(F.try_parse_json("arguments")), F.lit("null"))
+    as_text = F.to_json(F.array("arguments"))
+    as_text = F.when(F.col("arguments").isNotNull(), F.substring(as_text, F.lit(2), F.length(as_text) - 2))
+    given = F.coalesce(F.to_json(F.try_parse_json("arguments")), as_text, F.lit("null"))
     text = F.to_json(F.struct(F.col("call_id").alias("id"), F.col("name"), F.col("content").alias("result")))
     linked = F.concat(F.lit('{"arguments":'), given, F.when(text == "{}", "}").otherwise(F.concat(F.lit(","), F.substring(text, F.lit(2), F.length(text)))))
     return every.select(*KEYS, "turn", "step", "status", F.coalesce("problems", F.array().cast("array<string>")).alias("problems"), linked.alias("linked"))

@@ -10,7 +10,7 @@ def test_made_up_calls(spark):
         (1, 2, "d", "add", '{"x": "two"}'),
         (1, 3, "e", "add", '{"x": {"$result_of": "f"}, "y": 1}'),
         (1, 3, "f", "add", '{"x": {"$result_of": "e"}, "y": 1}'),
-        (2, 0, "a", "gone", "no json"), (2, 1, None, "add", None), (2, 2, "g", "add", '{"x":1,"y":1.5}'), (2, 3, "h", "add", '{"x":1,"y":1}'), (2, 4, "h", "add", '{"x":1,"y":1}'),
+        (2, 0, "a", "gone", 'no "json'), (2, 1, None, "add", None), (2, 2, "g", "add", '{"x":1,"y":1.5}'), (2, 3, "h", "add", '{"x":1,"y":1}'), (2, 4, "h", "add", '{"x":1,"y":1}'),
     ], "conv_id long, turn int, call_id string, name string, arguments string")
     results = spark.createDataFrame([(1, "a", "7"), (1, "b", "9"), (1, "c", 'say "hi"'), (2, "z", "lost")], "conv_id long, call_id string, content string")
     schemas = spark.createDataFrame([("find", "text", "string", True), ("find", "limit", "integer", False), ("find", "deep", "object", False), ("add", "x", "number", True), ("add", "y", "number", True)],
@@ -22,6 +22,7 @@ def test_made_up_calls(spark):
     assert found[1, "c"].linked.endswith('"result":"say \\"hi\\""}')
     assert found[1, "d"].problems == ["missing y", "wrong type x"] and found[1, "d"].status == "invalid"
     assert found[1, "e"].status == found[1, "f"].status == "unordered"
+    assert found[2, "a"].linked == '{"arguments":"no \\"json","id":"a","name":"gone"}'
     assert found[2, "a"].status == "invalid" and found[2, "g"].status == "no_result" and found[2, "h"].status == "repeated_id"
     assert found[2, "z"].status == "orphan_result" and (2, None) in found
     assert link_calls(calls.limit(0), results.limit(0), schemas.limit(0)).count() == 0
