@@ -1,7 +1,8 @@
 """Point-in-time jobs: grants and decisions as they stood on past dates.
 
-All of them use interval-valued grants (see :mod:`accessweave.operators.temporal`),
-so one plan answers any number of dates.
+One plan answers any number of dates: grants carry one bit for each (see
+:mod:`accessweave.operators.date_sets`), and requests are decided by the edges in
+force at their own time.
 """
 
 from __future__ import annotations
@@ -11,19 +12,18 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessweave.functions import expressions as X
+from accessweave.operators import date_sets as DS
 from accessweave.operators import enforce as E
 from accessweave.operators import grants as G
 from accessweave.operators import questions as Q
-from accessweave.operators import temporal as TM
 from accessweave.plans.common import DEFAULT_AS_OF, Tables, as_date
 from accessweave.plans.quality_jobs import month_ends
 from accessweave.plans.request_jobs import DECISION_COLUMNS
 from accessweave.workspace import Scratch
 
 
-def _dated(t: Tables, principals: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    return TM.dated_grants(t.contacts(), t.relationships(), principals, first, last)
+def _by_date(t: Tables, dates: list[dt.date]) -> DataFrame:
+    return DS.grants_by_date(t.contacts(), t.relationships(), G.eligible_principals(t.principals()), dates)
 
 
 def grant_snapshot_diff(
@@ -33,25 +33,19 @@ def grant_snapshot_diff(
     new_as_of: dt.date | str = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Grants gained or lost between two dates."""
-    t = Tables(spark, root)
-    old, new = as_date(old_as_of), as_date(new_as_of)
-    dated = _dated(t, G.eligible_principals(t.principals()), min(old, new), max(old, new))
-    on = TM.grants_on(dated, [old, new])
-    before = on.filter(F.col("as_of") == X.as_date(old))
-    after = on.filter(F.col("as_of") == X.as_date(new))
-    return G.diff_grants(before, after)
+    dates = [as_date(old_as_of), as_date(new_as_of)]
+    before, after = (DS.holds_on(dates, day) for day in dates)
+    return _by_date(Tables(spark, root), dates).filter(before != after).select(
+        *G.GRANT_KEYS, F.when(after, "added").otherwise("revoked").alias("change")
+    )
 
 
 def grant_count_history(
     spark: SparkSession, root: str, dates: list[dt.date] | None = None
 ) -> DataFrame:
     """Each principal's set size per level at every month end of the first half of 2026."""
-    days = sorted(dates or month_ends(dt.date(2026, 1, 31), 6))
-    t = Tables(spark, root)
-    dated = _dated(t, G.eligible_principals(t.principals()), days[0], days[-1])
-    return TM.grants_on(dated, days).groupBy("as_of", "principal_id", "level").agg(
-        F.count(F.lit(1)).cast("long").alias("n_contacts")
-    )
+    days = sorted(set(dates) if dates else month_ends(dt.date(2026, 1, 31), 6))
+    return DS.counts_by_date(_by_date(Tables(spark, root), days), days)
 
 
 def authorize_requests_point_in_time(spark: SparkSession, root: str) -> DataFrame:
