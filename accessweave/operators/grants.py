@@ -23,9 +23,13 @@ from pyspark.sql import functions as F
 from accessweave.functions import expressions as X
 from accessweave.operators import skew
 from accessweave.operators.graph import AccessGraph, delegators
+from accessweave.operators.strong_components import strong_components
 from accessweave.workspace import materialize
 
 GRANT_KEYS = ["principal_id", "level", "contact_id"]
+# Within both bounds, delegators are followed one by one (see transitive_grants).
+FEW_RELAY_EDGES = 1_000_000
+FEW_ROUNDS = 20
 
 
 class RoundLimitReached(RuntimeError):
@@ -155,21 +159,52 @@ def closure(
     return result
 
 
-def transitive_grants(graph: AccessGraph, principals: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def _grouped_by_reach(among: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that replaces delegators which reach each other along ``among`` by one of them."""
+    vertex = lambda contact: F.struct("level", F.col(contact).alias("contact_id"))
+    groups = strong_components(among.select(vertex("contact_id").alias("src"), vertex("target").alias("dst")))
+    groups = groups.select("id.level", F.col("id.contact_id").alias("_member"), F.col("component.contact_id").alias("_group"))
+
+    def grouped(df: DataFrame, contact: str) -> DataFrame:
+        named = df.join(groups.withColumnRenamed("_member", contact), on=["level", contact], how="left")
+        return named.withColumn(contact, F.coalesce("_group", contact)).select(*df.columns).distinct()
+
+    return grouped
+
+
+def transitive_grants(
+    graph: AccessGraph, principals: DataFrame, max_rounds: int | None = None, few_edges: int = FEW_RELAY_EDGES, few_rounds: int = FEW_ROUNDS
+) -> DataFrame:
     """Grants with second degree on: inherited along chains of any length.
 
     Only delegators pass access on, so the rounds follow them alone: first all
     delegators each principal reaches are found, then one last step adds
     everyone these give access to.
+
+    Delegators that reach each other give the same access.  Following each such
+    group as one saves rows and, on long cycles, rounds, but finding the groups
+    takes rounds too.  So up to ``few_edges`` relay edges are first followed one
+    by one, for at most ``few_rounds`` rounds.  The grants are the same either way.
     """
     graph = replace(graph, relay=materialize(graph.relay, "relay-edges"))
-    direct = direct_grants(graph, principals)
+    relay, direct = graph.relay, direct_grants(graph, principals)
     carriers = delegators(graph.contacts).select("contact_id")
-    among = graph.relay.join(carriers.withColumnRenamed("contact_id", "target"), on="target", how="left_semi")
-    reached = closure(
-        replace(graph, relay=among.select(*graph.relay.columns)), direct.join(carriers, on="contact_id", how="left_semi"), max_rounds=max_rounds
-    )
-    return direct.unionByName(step(graph, reached).select(*GRANT_KEYS)).distinct()
+    held = direct.join(carriers, on="contact_id", how="left_semi")
+    among = relay.join(carriers.withColumnRenamed("contact_id", "target"), on="target", how="left_semi").select(*relay.columns)
+
+    def given(relay: DataFrame, among: DataFrame, held: DataFrame, rounds: int | None) -> DataFrame:
+        reached = closure(replace(graph, relay=among), held, max_rounds=rounds)
+        return direct.unionByName(step(replace(graph, relay=relay), reached).select(*GRANT_KEYS)).distinct()
+
+    if relay.count() <= few_edges:
+        try:
+            return given(relay, among, held, few_rounds if max_rounds is None else min(few_rounds, max_rounds))
+        except RoundLimitReached:
+            if max_rounds is not None and max_rounds <= few_rounds:
+                raise
+    grouped = _grouped_by_reach(among)
+    between = grouped(grouped(among, "contact_id"), "target").filter(F.col("contact_id") != F.col("target"))
+    return given(grouped(relay, "contact_id"), between, grouped(held, "contact_id"), max_rounds)
 
 
 def grants_with_hops(graph: AccessGraph, principals: DataFrame, max_rounds: int | None = None) -> DataFrame:
