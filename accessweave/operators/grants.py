@@ -118,6 +118,7 @@ def closure(
     max_rounds: int | None = None,
     dedupe: Callable[[DataFrame], DataFrame] | None = None,
     on_round: Callable[[DataFrame, int], DataFrame] | None = None,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Semi-naive fixpoint of :func:`step` from ``direct``.
 
@@ -130,13 +131,17 @@ def closure(
 
     ``dedupe`` reduces candidate rows to one per grant (default: distinct
     grants), and ``on_round`` decorates the new rows of round ``n`` (direct
-    grants are round 1).  The known set is the union of all rounds.
+    grants are round 1).  The known set is the union of all rounds and of
+    ``known``: grants that are followed already and not returned.
     """
     # All rounds read the relay edges; written once, they are not derived anew in each.
     graph = replace(graph, relay=materialize(graph.relay, "relay-edges"))
     dedupe = dedupe or (lambda df: df.select(*GRANT_KEYS).distinct())
     decorate = on_round or (lambda df, n: df)
-    first = _checkpoint(decorate(dedupe(direct), 1))
+    first = dedupe(direct)
+    if known is not None:
+        first = first.join(known, on=GRANT_KEYS, how="left_anti")
+    first = _checkpoint(decorate(first, 1))
     rounds = [first]
     frontier, frontier_rows = first, first.count()
     n = 1
@@ -145,10 +150,10 @@ def closure(
         if max_rounds is not None and n > max_rounds:
             raise RoundLimitReached(f"transitive grants did not converge within {max_rounds} rounds")
         candidates = dedupe(step(graph, frontier))
-        known = rounds[0].select(*GRANT_KEYS)
+        seen = rounds[0].select(*GRANT_KEYS) if known is None else known.select(*GRANT_KEYS).unionByName(rounds[0].select(*GRANT_KEYS))
         for r in rounds[1:]:
-            known = known.unionByName(r.select(*GRANT_KEYS))
-        new = _checkpoint(decorate(candidates.join(known, on=GRANT_KEYS, how="left_anti"), n))
+            seen = seen.unionByName(r.select(*GRANT_KEYS))
+        new = _checkpoint(decorate(candidates.join(seen, on=GRANT_KEYS, how="left_anti"), n))
         # Counting a written table reads file footers only.
         frontier, frontier_rows = new, new.count()
         if frontier_rows:

@@ -45,6 +45,17 @@ GRANTS_AFTER_WRITES_SQL = (
     + "\nSELECT principal_id, level, contact_id FROM effective"
 )
 
+_TRANSITIVE_SELECT = "SELECT DISTINCT principal_id, level, contact_id FROM hops"
+
+SECOND_DEGREE_CHANGES_AFTER_WRITES_SQL = (
+    f"WITH before AS (WITH RECURSIVE {GRAPH_CTES}, {TRANSITIVE_CTES} {_TRANSITIVE_SELECT}),\n"
+    + f"after AS (WITH RECURSIVE {POLICY_CTES},\n{MERGE_CTES},\n"
+    + GRAPH_CTES.replace("SELECT * FROM relationships", "SELECT * FROM merged", 1)
+    + f", {TRANSITIVE_CTES} {_TRANSITIVE_SELECT})\n"
+    + "SELECT *, 'added' AS change FROM (FROM after EXCEPT FROM before)\n"
+    + "UNION ALL SELECT *, 'revoked' AS change FROM (FROM before EXCEPT FROM after)"
+)
+
 AFFECTED_PRINCIPALS_SQL = f"""
 WITH RECURSIVE {GRAPH_CTES}, {TRANSITIVE_CTES},
 rw AS (SELECT * FROM relationship_writes WHERE entity = 'Relationship'),
