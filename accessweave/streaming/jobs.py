@@ -329,15 +329,6 @@ def stream_decision_counts_hourly(
     return result if result is not None else spark.createDataFrame([], HOURLY_SCHEMA)
 
 
-class _RelationshipState:
-    """Stored tables a relationship-write stream keeps up to date."""
-
-    def __init__(self, spark: SparkSession, where: str):
-        self.latest_writes = VersionedTable(spark, f"{where}/latest_writes")
-        self.relationships = VersionedTable(spark, f"{where}/relationships")
-        self.quarantine = VersionedTable(spark, f"{where}/quarantine")
-
-
 CHAIN_SCHEMA = T.StructType([*schemas.GRANTS, T.StructField(L.CHAINS, T.LongType(), True)])
 
 ALERT_SCHEMA = T.StructType(
@@ -350,59 +341,44 @@ ALERT_SCHEMA = T.StructType(
 )
 
 
-def _fold_writes(
-    spark: SparkSession,
-    t: Tables,
-    state: _RelationshipState,
-    policies: DataFrame,
-    base: DataFrame,
-    batch: DataFrame,
-    batch_id: int,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Fold one batch of writes into the stored relationships.
-
-    Returns (relationships before, relationships after, corrected batch
-    writes).  Only relationships the batch names are recomputed; the latest
-    write per relationship (deletes included) is kept as state, so a write
-    older than one already applied never wins.
+def merged_relationships(spark: SparkSession, location: str) -> M.MergeResult:
+    """The relationships that :func:`stream_merge_relationship_writes` keeps at ``location``, and the writes it can't use.
+
+    Other jobs may call this while the stream runs; they see every finished batch.
     """
-    corrected = M.relationship_writes_of(P.apply_write_policies(batch, policies)).drop("changed")
-    previous = state.latest_writes.read(before=batch_id)
-    candidates = corrected if previous is None else previous.unionByName(corrected.select(*previous.columns))
-    latest = M.last_writes(candidates)
-    state.latest_writes.write(latest, batch_id)
-    latest = state.latest_writes.read(before=batch_id + 1)
-
-    rel_before = state.relationships.read(schemas.RELATIONSHIPS, before=batch_id)
-    named = corrected.select("relationship_id").distinct()
-    touched_base = base.join(named, on="relationship_id", how="left_semi")
-    touched_latest = latest.join(named, on="relationship_id", how="left_semi")
-    redone = M.merge_writes(touched_base, touched_latest)
-    untouched = rel_before.join(named, on="relationship_id", how="left_anti")
-    rel_after = untouched.unionByName(redone.relationships.select(*untouched.columns))
-    state.relationships.write(rel_after, batch_id)
-    state.quarantine.write(M.quarantined(latest), batch_id)
-    return rel_before, state.relationships.read(schemas.RELATIONSHIPS, before=batch_id + 1), corrected
+    sink, _ = _folders(spark, location, "stream_merged_relationships")
+    first = VersionedTable(spark, f"{sink}/relationships").read(schemas.RELATIONSHIPS)
+    if first is None:
+        raise FileNotFoundError(f"no relationships stored at {location}")
+    last = M.last_writes(AppendTable(spark, f"{sink}/writes").read(schemas.TABLES["relationship_writes"]))
+    return M.MergeResult(M.merged_table(first, last), M.quarantined(last))
 
 
 def stream_merge_relationship_writes(
     spark: SparkSession, root: str, location: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Upsert arriving relationship writes into the stored relationship table; returns that table."""
+    """Upsert arriving relationship writes into the stored relationship table; returns that table.
+
+    The relationships are stored once, when the stream first starts.  A batch
+    then appends its writes and leaves all earlier files alone, so its cost
+    follows from the batch, not from the table.  Reading picks the last write
+    of each relationship, so a write that arrives late never wins.
+    """
     t = Tables(spark, root)
-    sink, checkpoint = _folders(spark, location, "stream_merged_relationships")
-    state = _RelationshipState(spark, sink)
+    where = location or new_folder(spark, "stream_merged_relationships")
+    sink, checkpoint = _folders(spark, where, "stream_merged_relationships")
+    first, saved = VersionedTable(spark, f"{sink}/relationships"), AppendTable(spark, f"{sink}/writes")
     policies = P.pivot_policies(t.read("type_attributes"), t.read("policy_fields"))
-    base = t.read("relationships").dropDuplicates(["relationship_id"])
-    if state.relationships.latest() is None:
-        state.relationships.write(base.select(*M.RELATIONSHIP_COLUMNS), -1)
+    if first.latest() is None:
+        first.write(t.read("relationships").dropDuplicates(["relationship_id"]).select(*M.RELATIONSHIP_COLUMNS), -1)
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        _fold_writes(spark, t, state, policies, base, batch, batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        corrected = M.relationship_writes_of(P.apply_write_policies(batch, policies))
+        saved.append(corrected.select(*schemas.TABLES["relationship_writes"].names), batch_id)
 
     writes = read_stream(spark, root, "relationship_writes", max_files_per_trigger)
-    _run(spark, writes.writeStream.foreachBatch(fold), checkpoint)
-    return state.relationships.read(schemas.RELATIONSHIPS).select(*M.RELATIONSHIP_COLUMNS)
+    _run(spark, writes.writeStream.foreachBatch(store), checkpoint)
+    return merged_relationships(spark, where).relationships
 
 
 def _refresh(

@@ -68,6 +68,38 @@ def test_write_streams_over_several_batches(spark, small_tables):
     assert normalize(spark_rows(live)) == normalize(spark_rows(write_jobs.grants_after_writes(spark, root)))
 
 
+def test_merge_leaves_stored_files_alone(spark, small_tables):
+    """A second run gets the last writes only; it adds data files and changes none."""
+    root, folder = staged(small_tables), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    partial, where = os.path.join(folder, "tables"), os.path.join(folder, "job")
+    arrived = os.path.join(partial, "relationship_writes.parquet")
+    os.makedirs(arrived)
+    for name in STATIC:
+        shutil.copy(os.path.join(root, f"{name}.parquet"), partial)
+
+    def arrive(part):
+        shutil.copy(os.path.join(root, "relationship_writes.parquet", part), arrived)
+
+    def stored():
+        paths = [os.path.join(at, f) for at, _, files in os.walk(os.path.join(where, "sink")) for f in files if f.endswith(".parquet")]
+        return {path: os.stat(path).st_mtime_ns for path in paths}
+
+    # The newest writes come first, so that the others are late.
+    arrive("part-2.parquet")
+    S.stream_merge_relationship_writes(spark, partial, location=where)
+    before = stored()
+    arrive("part-0.parquet")
+    arrive("part-1.parquet")
+    merged = S.stream_merge_relationship_writes(spark, partial, location=where)
+    after = stored()
+    assert before.items() <= after.items()
+    added = after.keys() - before.keys()
+    assert added and not any("/sink/relationships/" in path for path in added)
+    assert normalize(spark_rows(merged)) == normalize(spark_rows(write_jobs.merge_relationship_writes(spark, root)))
+    quarantine = write_jobs.merged_relationships(Tables(spark, root)).quarantine
+    assert S.merged_relationships(spark, where).quarantine.count() == quarantine.count() > 0
+
+
 def test_live_decisions_do_not_depend_on_the_batches(spark, small_tables):
     root = staged(small_tables)
     where = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "job")
