@@ -5,6 +5,7 @@ import datetime as dt
 from accessweave.operators import grants as G
 from accessweave.operators.graph import build_access_graph
 from accessweave.plans.common import Tables
+from accessweave.workspace import FEW_ROWS, materialize
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -40,3 +41,11 @@ def test_job_plans_prune_and_stay_in_the_jvm(spark, small_tables):
         for op in FORBIDDEN:
             assert op not in text, op
         assert "description" not in text and "created_date" not in text
+
+
+def test_large_stored_tables_are_not_broadcast(spark):
+    """Their files are small, but their rows would all pass through the driver."""
+    ids = spark.range(FEW_ROWS + 1)
+    large, small = materialize(ids, "many-ids"), materialize(spark.range(10), "few-ids")
+    assert "BroadcastHashJoin" not in plan_text(ids.join(large, on="id"))
+    assert "BroadcastHashJoin" in plan_text(ids.join(small, on="id"))
