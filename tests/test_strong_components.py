@@ -64,3 +64,13 @@ def test_grants_through_large_cycles(spark, limits):
             direct = {b for a, b in own if a == user}
             expected |= {(user, level, c) for c in direct.union(*(reachable(d, relay) for d in direct))}
     assert found == expected
+
+
+def test_delegators_that_reach_few_others_are_not_grouped(spark, monkeypatch):
+    """Finding groups takes far more work than following the few delegators a user reaches, however many there are."""
+    monkeypatch.setattr(G, "strong_components", lambda edges: pytest.fail("groups were sought"))
+    contacts = spark.createDataFrame([(i, "Organization", None, False, None, None, None) for i in range(40)], schemas.CONTACTS)
+    rows = [(i, i, i + 1, 1, True, None, None, 1, 0, None, None, None) for i in range(39) if i != 3]
+    graph = build_access_graph(contacts, spark.createDataFrame(rows, schemas.RELATIONSHIPS), AS_OF)
+    found = G.transitive_grants(graph, spark.createDataFrame([(0,)], "principal_id long"), few_edges=8)
+    assert {tuple(r) for r in found.collect()} == {(0, level, c) for level in ("VIEW", "EDIT") for c in (1, 2, 3)}
