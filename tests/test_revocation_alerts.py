@@ -16,3 +16,16 @@ def test_alerts_are_exactly_the_revoked_grants(spark, small_tables):
     want = {tuple(r) for r in revoked.select(*G.GRANT_KEYS).collect()}
     assert got == want
     assert alerts.select("batch_id").distinct().count() <= 1
+
+
+def test_relationships_are_searched_for_repeats_once(spark, small_tables, monkeypatch):
+    """Several joins of every batch read the relationships, so they must come from a plain stored table."""
+    count, plans = S.L.count_chains, []
+
+    def watched(contacts, relationships, *rest):
+        plans.append(relationships._jdf.queryExecution().executedPlan().toString())
+        return count(contacts, relationships, *rest)
+
+    monkeypatch.setattr(S.L, "count_chains", watched)
+    S.stream_grant_refresh(spark, small_tables)
+    assert len(plans) == 1 and "Exchange" not in plans[0]
