@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from accessweave.sources import schemas, snapshots
 from accessweave.sources.tables import empty_text_as_null, read_table
-from accessweave.workspace import new_folder
+from accessweave.workspace import new_folder, shuffled_if_large
 
 
 @dataclass
@@ -53,7 +53,7 @@ def _store(spark: SparkSession, result: Ingested, name: str, location: str | Non
     where = location or new_folder(spark, f"ingest_{name}")
     path = snapshots.save_version(result.clean, f"{where}/{name}")
     snapshots.save_version(result.quarantine, f"{where}/{name}_quarantine")
-    return spark.read.schema(result.clean.schema).parquet(path)
+    return shuffled_if_large(spark.read.schema(result.clean.schema).parquet(path))
 
 
 def ingest_contacts(spark: SparkSession, root: str, location: str | None = None, fmt: str = "parquet") -> DataFrame:

@@ -1,5 +1,7 @@
 """Tables with many rows are never sent whole through the driver, however small their files are."""
 
+import re
+
 import fixtures as fx
 import pytest
 
@@ -7,6 +9,7 @@ from accessweave import workspace
 from accessweave.operators import enforce as E
 from accessweave.operators import questions as Q
 from accessweave.plans.common import Tables
+from accessweave.sources import ingest, snapshots
 
 
 @pytest.fixture
@@ -32,3 +35,15 @@ def test_questions(spark, tables):
     ways = Q.ways(asked, Q.timed_edges(tables.relationships()), tables.contacts(), workspace.Scratch(spark, "ways"))
     broadcast, shuffled = joins(ways)
     assert broadcast == 0 and shuffled > 0
+
+
+def top_join(df):
+    return re.search(r"\w+Join", df._jdf.queryExecution().sparkPlan().toString())[0]
+
+
+def test_stored_grants_and_contacts(spark, tables, tmp_path):
+    few = tables.read("principals").select("principal_id")
+    snapshots.save_grants(spark.createDataFrame([(1, "VIEW", 3)], "principal_id long, level string, contact_id long"), f"{tmp_path}/grants")
+    assert top_join(few.join(snapshots.load_grants(spark, f"{tmp_path}/grants"), on="principal_id")) == "SortMergeJoin"
+    clean = ingest.ingest_contacts(spark, tables.root, f"{tmp_path}/clean")
+    assert top_join(few.join(clean, few.principal_id == clean.contact_id)) == "SortMergeJoin"
