@@ -4,10 +4,12 @@ import re
 
 import fixtures as fx
 import pytest
+from pyspark.sql import functions as F
 
 from accessweave import workspace
 from accessweave.operators import enforce as E
 from accessweave.operators import questions as Q
+from accessweave.operators import skew
 from accessweave.plans.common import Tables
 from accessweave.sources import ingest, snapshots
 
@@ -47,3 +49,10 @@ def test_stored_grants_and_contacts(spark, tables, tmp_path):
     assert top_join(few.join(snapshots.load_grants(spark, f"{tmp_path}/grants"), on="principal_id")) == "SortMergeJoin"
     clean = ingest.ingest_contacts(spark, tables.root, f"{tmp_path}/clean")
     assert top_join(few.join(clean, few.principal_id == clean.contact_id)) == "SortMergeJoin"
+
+
+def test_inherited_grants(tables):
+    # A few delegators held by many users: both sides look small to Spark.
+    held = tables.read("relationships").select("contact_id_a", F.col("contact_id_b").alias("target"))
+    users = tables.read("relationships").select("contact_id_a", F.col("contact_id_b").alias("user"))
+    assert top_join(skew.grid_join(held, users, ["contact_id_a"], F.col("target"), F.col("user"))) == "SortMergeJoin"
