@@ -10,6 +10,7 @@ from accessweave import workspace
 from accessweave.operators import enforce as E
 from accessweave.operators import questions as Q
 from accessweave.operators import skew
+from accessweave.operators.graph import build_access_graph
 from accessweave.plans.common import Tables
 from accessweave.sources import ingest, snapshots
 
@@ -56,3 +57,9 @@ def test_inherited_grants(tables):
     held = tables.read("relationships").select("contact_id_a", F.col("contact_id_b").alias("target"))
     users = tables.read("relationships").select("contact_id_a", F.col("contact_id_b").alias("user"))
     assert top_join(skew.grid_join(held, users, ["contact_id_a"], F.col("target"), F.col("user"))) == "SortMergeJoin"
+
+
+def test_access_graph(tables):
+    graph = build_access_graph(tables.contacts(), tables.relationships(), fx.AS_OF)
+    broadcast, shuffled = joins(graph.relay)
+    assert broadcast == 0 and shuffled > 0
