@@ -21,3 +21,12 @@ def test_grid_follows_the_rows_of_both_sides(spark):
     right = spark.createDataFrame([(0,)] * 25 + [(1,)], "k long")
     heavy = skew.heavy_keys(left, right, ["k"], cell_side=10)
     assert [tuple(r) for r in heavy.collect()] == [(0, 5, 3)]
+
+
+@pytest.mark.parametrize("keys", [1, 40])
+def test_small_inputs_that_make_many_rows_are_joined_by_several_tasks(spark, keys):
+    rows = lambda name: spark.range(0, 400 * min(keys, 4)).select((F.col("id") % keys).alias("k"), F.col("id").alias(name))
+    joined = skew.grid_join(rows("v"), rows("w"), ["k"], F.col("v"), F.col("w"), cell_side=50)
+    sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(sizes) == (400 * min(keys, 4)) ** 2 / keys
+    assert len(sizes) > 3 and max(sizes) < sum(sizes) / 2
